@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrears.concurrency import run_together
 from arrears.functions.arithmetic import excess
 from arrears.functions.columns import nan_to_null
 from arrears.operators.joins import join_lookup
@@ -82,7 +83,7 @@ class Statuses(NamedTuple):
     @classmethod
     def discover(cls, bureau: DataFrame, previous: DataFrame) -> "Statuses":
         """Every status that the two tables hold for some applicant."""
-        return cls(BUREAU.statuses(bureau), PREVIOUS.statuses(previous))
+        return cls(*run_together(bureau.sparkSession, lambda: BUREAU.statuses(bureau), lambda: PREVIOUS.statuses(previous)))
 
     @classmethod
     def named_by(cls, features: Sequence[str]) -> "Statuses":

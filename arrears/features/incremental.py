@@ -29,6 +29,7 @@ from arrears.operators.joins import join_lookup
 from arrears.operators.rollup import Rollup
 from arrears.schema import APPLICANT, CREDIT, History
 from arrears.sources.batches import BATCH, BatchLog, UpsertTable
+from arrears.sources.files import find_document, write_document
 
 FIRST_DELIVERY = 0
 
@@ -78,6 +79,7 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
+        self._started = f"{folder}/started_delivery.json"
         self._features = UpsertTable(spark, f"{folder}/features", [APPLICANT])
         self._bureau = BureauLedger(spark, f"{folder}/bureau")
         self._previous = RollupLedger(spark, f"{folder}/previous", PREVIOUS)
@@ -99,8 +101,7 @@ class FeatureStore:
         if self._features.has(number):
             return
         stored = self._features.read()
-        if number < self._features.last():
-            raise ValueError(f"delivery {number} is older than delivery {self._features.last()}")
+        self._begin(number)
         touched = self._record(number, delivery)
         applications = select_named(stored, _application_columns(stored)).join(touched, APPLICANT, "semi")
         self._features.write(number, with_profile_blocks(applications, self._profiles(touched)))
@@ -111,6 +112,16 @@ class FeatureStore:
         ordered = select_named(stored, [*_application_columns(stored), *_engineered_columns(stored), BATCH])
         return ordered.withColumnRenamed(BATCH, "last_delivery")
 
+    def _begin(self, number: int) -> None:
+        """Note that a delivery has started, since from now on the ledgers may hold a part of it."""
+        finished = self._features.last()
+        if number < finished:
+            raise ValueError(f"delivery {number} is older than delivery {finished}")
+        started = (find_document(self._spark, self._started) or {}).get("number", finished)
+        if started not in (finished, number):
+            raise ValueError(f"delivery {started} was interrupted; run it again before delivery {number}")
+        write_document(self._spark, self._started, {"number": number})
+
     def _record(self, number: int, history: History) -> DataFrame:
         touched = run_together(
             self._spark,

@@ -15,7 +15,7 @@ from arrears.model.training_set import TrainingSet
 from arrears.operators.folds import FOLD, FOLDS
 from arrears.schema import APPLICANT, TARGET
 from arrears.sources.tables import store
-from arrears.sources.workspace import new_folder
+from arrears.sources.workspace import checkpoint, new_folder
 
 _CATEGORY_SLOTS = 2**12
 _LARGEST = 1e300
@@ -23,11 +23,11 @@ _LARGEST = 1e300
 
 def logistic_scores(training: TrainingSet, penalty: float = 0.01, max_iterations: int = 50) -> DataFrame:
     """Each applicant's id, target, fold and the ``score`` from a ridge regression fitted on the other folds."""
+    vectors = checkpoint(_encoded(training.rows, training.manifest))
 
     def score_fold(fold: int) -> DataFrame:
-        others, held_out = training.split(fold)
         learner = LogisticRegression(labelCol=TARGET, regParam=penalty, maxIter=max_iterations, tol=1e-4)
-        scored = learner.fit(_encoded(others.rows, training.manifest)).transform(_encoded(held_out, training.manifest))
+        scored = learner.fit(vectors.where(F.col(FOLD) != fold)).transform(vectors.where(F.col(FOLD) == fold))
         return scored.select(APPLICANT, TARGET, FOLD, vector_to_array(F.col("probability"))[1].alias("score"))
 
     spark = training.rows.sparkSession
@@ -35,7 +35,7 @@ def logistic_scores(training: TrainingSet, penalty: float = 0.01, max_iterations
 
 
 def _encoded(rows: DataFrame, manifest: FeatureManifest) -> DataFrame:
-    """Add the ``features`` vector. Nothing in it is fitted, so held-out rows cannot leak into a model.
+    """Each row with a ``features`` vector. Nothing in it is fitted, so held-out rows cannot leak into a model.
 
     A number is log-scaled to tame outliers and comes with a flag for being missing, which lets the
     regression learn its own fill value. Categories are hashed to indicator slots.
@@ -49,7 +49,7 @@ def _encoded(rows: DataFrame, manifest: FeatureManifest) -> DataFrame:
         VectorAssembler(inputCols=["numbers", "categories"], outputCol="features"),
     ]
     parts = rows.select(APPLICANT, TARGET, FOLD, array_to_vector(numbers).alias("numbers", metadata=size), terms.alias("terms"))
-    return PipelineModel(stages).transform(parts)
+    return PipelineModel(stages).transform(parts).select(APPLICANT, TARGET, FOLD, "features")
 
 
 def _signed_log(value: Column) -> Column:

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrears.concurrency import run_together
 from arrears.features.manifest import FeatureManifest
 from arrears.features.table import feature_table
 from arrears.functions.columns import select_named
@@ -45,19 +46,23 @@ class TrainingSet:
         """
         spark = features.sparkSession
         manifest = FeatureManifest.of_table(features)
-        categories = frequent_categories(applications, manifest.categorical, MAX_CATEGORIES)
         tasks = _task_count(applications.count(), spark.sparkContext.defaultParallelism)
         rows = with_folds(features, applications) if folds else features
         laid_out = rows.repartition(tasks, APPLICANT).sortWithinPartitions(APPLICANT)
-        return cls(store(laid_out, new_folder(spark, "training-set")), manifest, categories)
+        stored, categories = run_together(
+            spark,
+            lambda: store(laid_out, new_folder(spark, "training-set")),
+            lambda: frequent_categories(applications, manifest.categorical, MAX_CATEGORIES),
+        )
+        return cls(stored, manifest, categories)
 
     def without(self, features: Container[str]) -> "TrainingSet":
         """The same rows and folds, with ``features`` hidden from the learner."""
         return replace(self, manifest=self.manifest.without(features))
 
-    def split(self, fold: int) -> tuple["TrainingSet", DataFrame]:
-        """The set without ``fold``, and the rows held out."""
-        return replace(self, rows=self.rows.where(F.col(FOLD) != fold)), self.rows.where(F.col(FOLD) == fold)
+    def held_out(self, fold: int) -> DataFrame:
+        """The rows of one fold."""
+        return self.rows.where(F.col(FOLD) == fold)
 
 
 def with_folds(features: DataFrame, applications: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """A boosted-tree model as plain data, whether it was fitted here or handed over as a table."""
 
+import json
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -43,11 +44,11 @@ class TreeEnsemble:
     @classmethod
     def from_table(cls, table: DataFrame, max_bytes: int = MAX_MODEL_BYTES) -> "TreeEnsemble":
         """Load rows of ``tree_no`` and ``nodes``. The features are those that the splits name, in code point order."""
-        size = table.agg(F.sum(F.octet_length(F.to_json("nodes")))).collect()[0][0] or 0
+        encoded = table.select("tree_no", F.to_json("nodes").alias("nodes"))
+        size = encoded.agg(F.sum(F.octet_length("nodes"))).collect()[0][0] or 0
         if size > max_bytes:
             raise ValueError(f"the trees take {size} bytes, more than the {max_bytes} that are sent to executors")
-        rows = table.select("tree_no", "nodes").toArrow().sort_by("tree_no")
-        trees = trees_from_nodes(rows["nodes"].to_pylist())
+        trees = trees_from_nodes(json.loads(nodes) for _, nodes in sorted(encoded.collect()))
         splits = list(_splits(trees))
         features = sorted({split["feature_name"] for split in splits})
         categorical = sorted({split["feature_name"] for split in splits if "threshold" not in split})

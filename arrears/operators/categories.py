@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions.columns import column, literal
 from arrears.operators.joins import join_lookup
-from arrears.operators.running import MAX_BUCKETS, range_bucket, with_running_totals
+from arrears.operators.running import MAX_BUCKETS, with_range_bucket, with_running_totals
 from arrears.sources.workspace import checkpoint
 
 # A feature's dictionary travels inside the plan only up to these sizes; larger ones are joined.
@@ -38,13 +38,12 @@ def build_dictionary(rows: DataFrame, features: Sequence[str], per_task: int = _
     counts = checkpoint(category_counts(rows, features))
     size = counts.count()
     if size <= per_task:
-        numbered = counts.withColumn("place", F.row_number().over(Window.partitionBy("feature_name").orderBy("category")))
+        in_order = Window.partitionBy("feature_name").orderBy("category")
+        numbered = counts.withColumn("place", F.row_number().over(in_order))
     else:
         bounds = counts.select("category").sample(min(1 / per_task, MAX_BUCKETS / size), seed=0).collect()
-        bucket = range_bucket(F.col("category"), [bound for (bound,) in bounds], "string")
-        numbered = with_running_totals(
-            counts, {"place": F.lit(1)}, bucket=bucket, order=["category"], by=["feature_name"]
-        )
+        bucketed = with_range_bucket(counts, "category", [bound for (bound,) in bounds])
+        numbered = with_running_totals(bucketed, {"place": F.lit(1)}, order=["category"], by=["feature_name"])
     return numbered.select("feature_name", "category", (F.col("place") - 1).cast("int").alias("code"), "n_rows")
 
 

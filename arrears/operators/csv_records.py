@@ -4,15 +4,14 @@ The input has the columns ``line_id``, ``file_name``, ``header_text`` and ``line
 record is bound to its own header, so exports may differ in column order and nothing is shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arrears.functions.columns import literal
 from arrears.functions.csv_text import has_open_quote, inferred_type, present, split_fields, typed
 
-BROKEN_LINE_COLUMNS = ("line_id", "file_name", "header_text", "line_text", "problem")
-
 
 def split_records(lines: DataFrame) -> DataFrame:
     """Append the header's ``names``, the record's ``fields`` and its ``problem`` to every non-empty line.
@@ -26,22 +25,27 @@ def split_records(lines: DataFrame) -> DataFrame:
     return lines.where(line != "").select("*", F.inline_outer(F.array(parts))).withColumn("problem", problem)
 
 
-def typed_rows(records: DataFrame, columns: Mapping[str, str], keep: Sequence[str | Column] = ()) -> DataFrame:
-    """The ``keep`` columns of split records, then the named fields in their types; null for a broken record."""
-    sound = records.withColumn("fields", F.when(F.col("problem").isNull(), F.col("fields")))
-    texts = {f"_field_{i}": F.get("fields", F.array_position("names", name).cast("int") - 1) for i, name in enumerate(columns)}
-    values = [typed(F.col(text), columns[name]).alias(name) for text, name in zip(texts, columns, strict=True)]
-    return sound.withColumns(texts).select(*keep, *values)
-
-
 def parse_file(lines: DataFrame, file_name: str, columns: Mapping[str, str]) -> DataFrame:
-    """The ``BROKEN_LINE_COLUMNS`` and the typed ``columns`` of one file's records.
+    """One file's records: the input columns, ``problem``, and ``columns``, which maps names to types.
 
     A sound record keeps only its values, and a broken one only its text.
     """
     records = split_records(lines.where(F.col("file_name") == file_name))
-    evidence = [F.when(F.col("problem").isNotNull(), F.col(name)).alias(name) for name in ("header_text", "line_text")]
-    return typed_rows(records, columns, ["line_id", "file_name", *evidence, "problem"])
+    is_sound = F.col("problem").isNull()
+    names_by_type = {kind: [name for name in columns if columns[name] == kind] for kind in columns.values()}
+
+    # One loop per type: an expression per column would outgrow the method size that the JVM still compiles.
+    def values_of(kind: str) -> Column:
+        texts = F.transform(literal(names_by_type[kind], "array<string>"), _field_named)
+        return F.when(is_sound, F.transform(texts, lambda text: typed(text, kind)))
+
+    return records.withColumns({f"_{kind}": values_of(kind) for kind in names_by_type}).select(
+        "line_id",
+        "file_name",
+        *[F.when(~is_sound, F.col(name)).alias(name) for name in ("header_text", "line_text")],
+        "problem",
+        *[F.get(f"_{kind}", names_by_type[kind].index(name)).alias(name) for name, kind in columns.items()],
+    )
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -61,3 +65,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     # Every record has exactly one leading cell, so these add up to the records of the file.
     n_records = F.sum("n_leading").over(Window.partitionBy("file_name"))
     return per_column.withColumn("n_missing", n_records - F.col("n_present")).drop("n_leading")
+
+
+def _field_named(name: Column) -> Column:
+    return F.get("fields", F.array_position("names", name).cast("int") - 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrears.operators.running import bucket_count, with_running_totals
+from arrears.operators.running import BUCKET, bucket_count, with_running_totals
 
 FOLD = "fold"
 N_FOLDS = 5
@@ -20,12 +20,8 @@ def assign_folds(rows: DataFrame, key: str, label: str, n_folds: int = N_FOLDS,
     """
     shuffled = F.xxhash64(F.lit(seed), key)
     leading_bits = F.shiftright(shuffled, 64 - bucket_count(rows.sparkSession).bit_length())
-    lined_up = with_running_totals(
-        rows.select(key, label),
-        {"turn": F.lit(1)},
-        bucket=F.struct(label, leading_bits),
-        order=[shuffled, key],
-    )
+    bucketed = rows.select(key, label, F.struct(label, leading_bits).alias(BUCKET))
+    lined_up = with_running_totals(bucketed, {"turn": F.lit(1)}, order=[shuffled, key])
     return lined_up.select(key, label, ((F.col("turn") - 1) % n_folds + 1).cast("int").alias(FOLD))
 
 

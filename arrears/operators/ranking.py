@@ -3,12 +3,13 @@
 All operators take rows with a 0/1 ``label`` and a ``score``, as ``labelled_scores`` returns them.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrears.operators.running import quantile_bucket, with_running_totals
+from arrears.operators.running import BUCKET, quantile_bounds, with_range_bucket, with_running_totals
 from arrears.sources.workspace import checkpoint
 
 # The grid of the estimates: equal steps in log-odds, which are finest where probabilities crowd.
@@ -26,10 +27,15 @@ def labelled_scores(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("label").isin(0, 1) & has_score())
 
 
+def class_indicators() -> dict[str, Column]:
+    """A single row's ``n_positive`` and ``n_negative``."""
+    label = F.col("label").cast("bigint")
+    return {"n_positive": label, "n_negative": 1 - label}
+
+
 def class_counts() -> list[Column]:
     """The aggregates ``n_positive`` and ``n_negative``."""
-    label = F.col("label")
-    return [F.count_if(label == 1).alias("n_positive"), F.count_if(label == 0).alias("n_negative")]
+    return [F.sum(indicator).alias(name) for name, indicator in class_indicators().items()]
 
 
 def curve_points(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -38,13 +44,16 @@ def curve_points(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``n_positive`` and ``n_negative`` count rows at the score, ``tp`` and ``fp`` those at or above
     it, and ``tp_overall`` and ``fp_overall`` the group's classes. Ties collapse before the first
     shuffle and every group is spread over ranges of scores, so neither can overload a task.
+    ``scores`` is read three times; store it first if it is expensive to compute.
     """
+    scores = scores.select(*by, "label", F.col("score").cast("double"))
+    highest_first = with_range_bucket(scores, "score", quantile_bounds(scores, "score")).withColumn(BUCKET, -F.col(BUCKET))
     return with_running_totals(
-        scores.groupBy(*by, "score").agg(*class_counts()),
+        highest_first.groupBy(*by, BUCKET, "score").agg(*class_counts()),
         {"tp": F.col("n_positive"), "fp": F.col("n_negative")},
-        bucket=-quantile_bucket(scores, "score"),
         order=[F.desc("score")],
         by=by,
+        unmerged=highest_first.withColumns(class_indicators()),
     )
 
 
@@ -57,6 +66,13 @@ def rank_quality(scores: DataFrame, by: Sequence[str] = (), extra: Sequence[Colu
     return curve_points(scores, by).groupBy(*by).agg(*_areas(), *extra)
 
 
+def log_loss() -> Column:
+    """The mean ``log_loss`` of scores that are probabilities, as an ``extra`` of ``rank_quality``."""
+    positive, negative, floor = F.col("n_positive"), F.col("n_negative"), F.lit(sys.float_info.epsilon)
+    likelihood = positive * F.log(F.greatest("score", floor)) + negative * F.log(F.greatest(1 - F.col("score"), floor))
+    return (-F.sum(likelihood) / F.sum(positive + negative)).alias("log_loss")
+
+
 def pooled_quality(scores: DataFrame) -> dict[str, Column]:
     """``roc_auc`` and ``pr_auc`` over all scores, as constants to be appended to another table."""
     quality = rank_quality(scores).collect()[0]

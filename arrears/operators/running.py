@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from arrears.functions.columns import literal
 
+BUCKET = "_bucket"
 MAX_BUCKETS = 2**15
+
 _BUCKETS_PER_TASK = 4
+_BOUNDS_SAMPLE = 0.05
 
 
 def bucket_count(spark: SparkSession) -> int:
@@ -22,49 +25,49 @@ def bucket_count(spark: SparkSession) -> int:
     return min(tasks * _BUCKETS_PER_TASK, MAX_BUCKETS)
 
 
-def range_bucket(value: Column, bounds: Sequence[float] | Sequence[str], value_type: str) -> Column:
-    """How many of ``bounds`` are at most ``value``, by binary search."""
-    bounds = sorted(set(bounds))
-    edges = literal(bounds, f"array<{value_type}>")
-    strides = literal([2**power for power in reversed(range(len(bounds).bit_length()))], "array<int>")
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(edges, passed + stride) <= value, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+def quantile_bounds(rows: DataFrame, name: str) -> list[float]:
+    """Values that split the numeric column ``name`` about evenly. Their error only affects the balance."""
+    buckets = bucket_count(rows.sparkSession)
+    sample = rows.select(name).sample(_BOUNDS_SAMPLE, seed=0)
+    return sample.approxQuantile(name, [i / buckets for i in range(1, buckets)], 0.25 / buckets)
 
 
-def quantile_bucket(rows: DataFrame, name: str) -> Column:
-    """A bucket number that rises with the numeric column ``name`` and splits ``rows`` evenly.
+def with_range_bucket(rows: DataFrame, name: str, bounds: Sequence[float] | Sequence[str]) -> DataFrame:
+    """Append ``BUCKET``: how many of ``bounds`` are at most the column ``name``.
 
-    This scans the column once. The quantiles are approximate, which only affects the balance.
+    This is a binary search with one projection per step, which keeps it inside generated code.
     """
-    buckets = bucket_count(rows.sparkSession)
-    bounds = rows.approxQuantile(name, [i / buckets for i in range(1, buckets)], 0.25 / buckets)
-    return range_bucket(F.col(name), bounds, "double")
+    bounds = sorted(set(bounds))
+    edges = literal(bounds, f"array<{rows.schema[name].dataType.simpleString()}>")
+    value, passed = F.col(name), F.col(BUCKET)
+    rows = rows.withColumn(BUCKET, F.lit(0))
+    for power in reversed(range(len(bounds).bit_length())):
+        further = passed + 2**power
+        rows = rows.withColumn(BUCKET, F.when(F.try_element_at(edges, further) <= value, further).otherwise(passed))
+    return rows
 
 
 def with_running_totals(
     rows: DataFrame,
     amounts: Mapping[str, Column],
-    *,
-    bucket: Column,
     order: Sequence[Column | str],
     by: Sequence[str] = (),
+    unmerged: DataFrame | None = None,
 ) -> DataFrame:
     """Append, for each ``name`` in ``amounts``, its running total and ``<name>_overall``, the group's total.
 
-    Totals run in ``order`` within each ``by`` group, null groups too, and include the current row.
-    ``bucket`` must never fall along that order, and must take a bounded number of values.
+    Totals run by ``BUCKET`` and then ``order`` within each ``by`` group, null groups too, and
+    include the current row. ``BUCKET`` must take a bounded number of values. If ``rows`` is an
+    aggregate, pass its input as ``unmerged``, from which buckets are summed without a large shuffle.
     """
-    bucketed = rows.withColumn("_bucket", bucket)
-    place = F.struct(*by, "_bucket").alias("_place")
+    place = F.struct(*by, BUCKET).alias("_place")
 
-    group = Window.partitionBy(*by).orderBy("_bucket")
+    group = Window.partitionBy(*by).orderBy(BUCKET)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
-        bucketed.groupBy(*by, "_bucket")
+        (rows if unmerged is None else unmerged)
+        .groupBy(*by, BUCKET)
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         .select(
             place,
@@ -76,9 +79,9 @@ def with_running_totals(
     # The window and the join both use the struct as their key, so the rows are shuffled only once.
     so_far = Window.partitionBy("_place").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        bucketed.select("*", place)
+        rows.select("*", place)
         .withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
         .join(offsets, "_place", "left")
         .withColumns({name: F.col(name) + F.col(f"_{name}_before") for name in amounts})
-        .drop("_place", "_bucket", *[f"_{name}_before" for name in amounts])
+        .drop("_place", BUCKET, *[f"_{name}_before" for name in amounts])
     )

@@ -16,6 +16,8 @@ from arrears.serving.scorer import Scorer, store_answers
 from arrears.sources.tables import read_history, read_table, spread, store
 from arrears.sources.workspace import new_folder
 
+__all__ = ["deployed_model_applicants", "deployed_model_backtest", "deployed_model_requests"]
+
 # Probabilities closer than this many decimals tie, so the order in which leaves are added does not matter.
 _RANKING_DECIMALS = 10
 

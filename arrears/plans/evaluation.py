@@ -20,6 +20,25 @@ from arrears.sources.files import document_as_table
 from arrears.sources.tables import read_table
 from arrears.sources.workspace import new_folder
 
+__all__ = [
+    "approx_ranking_metrics",
+    "approx_recall_threshold",
+    "approx_score_quantiles",
+    "baseline_comparison",
+    "cv_summary",
+    "decision_flags",
+    "fold_metrics",
+    "metrics_report",
+    "operating_point_report",
+    "ranking_curve",
+    "ranking_metrics",
+    "recall_floor_candidates",
+    "segment_metrics",
+    "select_thresholds",
+    "threshold_stability",
+    "threshold_sweep",
+]
+
 RECALL_PERCENTS = (50, 60, 70, 80, 90)
 SCORE_PERCENTS = (5, 25, 50, 75, 95, 99)
 

@@ -17,14 +17,29 @@ from arrears.features.history import (
 )
 from arrears.features.table import feature_overview, feature_table, main_status_overview
 from arrears.schema import APPLICANT, TARGET
-from arrears.sources.tables import read_history, read_table, store
+from arrears.sources.tables import read_history, read_table, spread, store
 from arrears.sources.workspace import new_folder
 
+__all__ = [
+    "application_features",
+    "balance_rollup",
+    "build_feature_table",
+    "bureau_rollup",
+    "bureau_status_counts",
+    "bureau_with_balance",
+    "installment_rollup",
+    "new_applicant_features",
+    "payment_behaviour",
+    "previous_credit_ratio",
+    "previous_rollup",
+    "previous_status_counts",
+]
+
 
 def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the feature table of the labelled applicants, with a column per status, and return its overview."""
     output_dir = output_dir or new_folder(spark, "feature-table")
-    applications = read_table(spark, data_dir, "application_train")
+    applications = spread(read_table(spark, data_dir, "application_train"))
     features = feature_table(applications, read_history(spark, data_dir), unique_ids=True)
     return feature_overview(store(features, f"{output_dir}/features"))
 

@@ -10,6 +10,8 @@ from arrears.schema import APPLICANT, TARGET, TRAINING_TABLES, History
 from arrears.sources.tables import read_table, spread, store
 from arrears.sources.workspace import new_folder
 
+__all__ = ["features_from_csv", "infer_csv_schema", "parse_application_csv"]
+
 
 def parse_application_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the delivered applications by header name, storing sound rows and broken lines apart."""

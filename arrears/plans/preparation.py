@@ -15,6 +15,16 @@ from arrears.schema import APPLICANT, TARGET
 from arrears.sources.tables import read_history, read_table, store
 from arrears.sources.workspace import new_folder
 
+__all__ = [
+    "category_dictionary",
+    "encode_new_applicants",
+    "feature_manifest",
+    "fold_splits",
+    "model_input",
+    "stratified_folds",
+    "training_set_size",
+]
+
 
 def training_manifest(spark: SparkSession, data_dir: str) -> FeatureManifest:
     """The features that a model trained on ``data_dir`` has; only the two status columns are scanned."""

@@ -15,6 +15,8 @@ from arrears.schema import APPLICANT, CREDIT, TARGET
 from arrears.sources.tables import read_history, read_table, spread, store
 from arrears.sources.workspace import new_folder
 
+__all__ = ["feature_ranking_power", "history_coverage", "key_integrity_report"]
+
 _COVERAGE_FLAGS = ("has_bureau", "has_balance", "has_previous", "has_installments")
 
 # Feature values closer than this many decimals tie, so the order of a floating-point sum does not matter.

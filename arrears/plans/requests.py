@@ -16,6 +16,14 @@ from arrears.serving.requests import (
 from arrears.sources.tables import read_history, read_table, spread, store
 from arrears.sources.workspace import new_folder
 
+__all__ = [
+    "align_request_features",
+    "export_request_payloads",
+    "missing_feature_report",
+    "parse_request_records",
+    "validate_requests",
+]
+
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``scoring_requests``, spread out for parsing."""

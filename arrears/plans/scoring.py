@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions.decisions import DECISION_COLUMNS, PROBABILITY, SERVICE_THRESHOLDS
-from arrears.model.boosting import SHORT_RUN, BoostingSettings, fit_trees
+from arrears.model.boosting import SHORT_RUN, Booster, BoostingSettings
 from arrears.model.bundle import Bundle
 from arrears.model.training_set import TrainingSet
 from arrears.model.trees import TreeEnsemble
@@ -21,6 +21,15 @@ from arrears.serving.scorer import Scorer, answer_requests
 from arrears.sources.tables import read_history, read_table, spread, store
 from arrears.sources.workspace import new_folder
 
+__all__ = [
+    "bundle_roundtrip",
+    "final_model_scores",
+    "request_responses",
+    "score_new_applicants",
+    "score_request_batch",
+    "scoring_parity",
+]
+
 _PARITY_TOLERANCE = 1e-9
 
 
@@ -116,6 +125,6 @@ def scoring_parity(spark: SparkSession, data_dir: str, bundle_dir: str | None =
 
 
 def _publish(training: TrainingSet, bundle_dir: str, settings: BoostingSettings) -> TreeEnsemble:
-    model = fit_trees(training, settings, settings.final_rounds)
+    model = Booster(training, settings).fit_final()
     Bundle(model, SERVICE_THRESHOLDS).save(training.rows.sparkSession, bundle_dir)
     return model

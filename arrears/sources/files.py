@@ -43,6 +43,14 @@ def read_document(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
+def find_document(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """``read_document``, or None if the file is absent or its writer was stopped halfway."""
+    try:
+        return read_document(spark, path)
+    except (FileNotFoundError, json.JSONDecodeError):
+        return None
+
+
 def document_as_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read one JSON file as a single row of the given schema."""
     return spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrears.concurrency import run_concurrently
 from arrears.schema import History
 
 
@@ -14,7 +15,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_history(spark: SparkSession, data_dir: str) -> History:
     """Read the four history tables."""
-    return History(*(read_table(spark, data_dir, name) for name in History._fields))
+    return History(*run_concurrently(spark, lambda name: read_table(spark, data_dir, name), History._fields))
 
 
 def spread(table: DataFrame) -> DataFrame:

@@ -3,6 +3,10 @@
 import os
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import settings
 from pyspark.sql import SparkSession
@@ -12,6 +16,20 @@ pytest.register_assert_rewrite("tests.support")
 settings.register_profile("spark", deadline=None, max_examples=8, database=None, derandomize=True)
 settings.load_profile("spark")
 
+# The columns of each table that are never null. A table that has any also has a unique id.
+_FILLED_COLUMNS = {
+    "application_train": ("sk_id_curr", "target"),
+    "application_new": (),
+    "bureau": (),
+    "bureau_balance": (),
+    "previous_application": (),
+    "installments_payments": (),
+    "scoring_requests": ("request_id", "received_at"),
+    "backtest_scores": ("loan_id",),
+    "csv_lines": ("line_id", "file_name", "header_text", "line_text"),
+    "deployed_trees": ("tree_no", "nodes"),
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -38,3 +56,21 @@ def tiny_dir() -> str:
 def data_dir() -> str:
     """Tables with 2,500 labelled applicants."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def rough_dir(tiny_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The tiny tables, deliberately damaged with more nulls, NaN and repeated rows wherever those are allowed."""
+    folder, random = tmp_path_factory.mktemp("rough"), np.random.default_rng(3)
+    for name, filled in _FILLED_COLUMNS.items():
+        rows = pq.read_table(f"{tiny_dir}/{name}.parquet")
+        for position, field in enumerate(rows.schema):
+            if field.name not in filled:
+                values = rows[field.name]
+                if pa.types.is_floating(field.type):
+                    values = pc.if_else(random.random(len(rows)) < 0.05, float("nan"), values)
+                rows = rows.set_column(position, field, pc.if_else(random.random(len(rows)) < 0.1, None, values))
+        if not filled:
+            rows = pa.concat_tables([rows, rows.filter(random.random(len(rows)) < 0.2)])
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
