@@ -4,6 +4,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrears.concurrency import run_together
 from arrears.features.manifest import FeatureManifest
 from arrears.functions.decisions import Thresholds
 from arrears.model.trees import TreeEnsemble, trees_as_nodes, trees_from_nodes
@@ -82,7 +83,8 @@ def write_metrics(
 ) -> DataFrame:
     """Write the metrics document from a ``fold_summary`` and a pooled ``rank_quality``, and read it back."""
     spark = summary.sparkSession
-    folds, overall = summary.collect()[0].asDict(recursive=True), pooled.collect()[0]
+    (by_fold,), (overall,) = run_together(spark, summary.collect, pooled.collect)
+    folds = by_fold.asDict(recursive=True)
     fold_results = folds.pop("fold_results")
     figures = {
         **folds,

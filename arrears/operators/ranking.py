@@ -1,20 +1,15 @@
-"""ROC-AUC and average precision, exact or within a guaranteed error.
+"""Exact ROC and precision-recall curves, and the metrics that summarise them.
 
-All operators take rows with a 0/1 ``label`` and a ``score``, as ``labelled_scores`` returns them.
+``scores`` are rows with a 0/1 ``label`` and a ``score``, as ``labelled_scores`` returns them.
 """
 
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.operators.running import BUCKET, quantile_bounds, with_range_bucket, with_running_totals
-from arrears.sources.workspace import checkpoint
-
-# The grid of the estimates: equal steps in log-odds, which are finest where probabilities crowd.
-_BINS_PER_LOG_ODDS = 256
-_MAX_LOG_ODDS = 20.0
 
 
 def has_score(name: str = "score") -> Column:
@@ -38,32 +33,46 @@ def class_counts() -> list[Column]:
     return [F.sum(indicator).alias(name) for name, indicator in class_indicators().items()]
 
 
-def curve_points(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and distinct score, with the counts behind the ROC and precision-recall curves.
+def curve_points(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and distinct score, from rows with a ``score``, ``n_positive`` and ``n_negative``.
 
-    ``n_positive`` and ``n_negative`` count rows at the score, ``tp`` and ``fp`` those at or above
-    it, and ``tp_overall`` and ``fp_overall`` the group's classes. Ties collapse before the first
-    shuffle and every group is spread over ranges of scores, so neither can overload a task.
-    ``scores`` is read three times; store it first if it is expensive to compute.
+    ``tp`` and ``fp`` count the classes at or above the score, ``tp_overall`` and ``fp_overall`` in
+    the whole group. Ties collapse before the first shuffle and every group is spread over ranges
+    of scores, so neither can overload a task. The input is read three times; store it first if it
+    is expensive to compute.
     """
-    scores = scores.select(*by, "label", F.col("score").cast("double"))
-    highest_first = with_range_bucket(scores, "score", quantile_bounds(scores, "score")).withColumn(BUCKET, -F.col(BUCKET))
+    counts = counts.select(*by, F.col("score").cast("double"), "n_positive", "n_negative")
+    bucketed = with_range_bucket(counts, "score", quantile_bounds(counts, "score"))
+    highest_first = bucketed.withColumn(BUCKET, -F.col(BUCKET))
+    sums = [F.sum(name).alias(name) for name in ("n_positive", "n_negative")]
     return with_running_totals(
-        highest_first.groupBy(*by, BUCKET, "score").agg(*class_counts()),
+        highest_first.groupBy(*by, BUCKET, "score").agg(*sums),
         {"tp": F.col("n_positive"), "fp": F.col("n_negative")},
         order=[F.desc("score")],
         by=by,
-        unmerged=highest_first.withColumns(class_indicators()),
+        unmerged=highest_first,
     )
 
 
+def curve_areas() -> list[Column]:
+    """The aggregates ``n_rows``, ``n_positive``, ``roc_auc`` and ``pr_auc`` over a group's ``curve_points``."""
+    positive, negative, tp, fp = (F.col(name).cast("double") for name in ("n_positive", "n_negative", "tp", "fp"))
+    pairs = F.sum(positive) * F.sum(negative)
+    return [
+        F.coalesce(F.max(F.col("tp") + F.col("fp")), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.max("tp"), F.lit(0)).alias("n_positive"),
+        F.try_divide(F.sum(negative * (tp - positive / 2)), pairs).alias("roc_auc"),
+        F.when(pairs > 0, F.try_divide(F.sum(positive * (tp / (tp + fp))), F.sum(positive))).alias("pr_auc"),
+    ]
+
+
 def rank_quality(scores: DataFrame, by: Sequence[str] = (), extra: Sequence[Column] = ()) -> DataFrame:
     """Exact ``n_rows``, ``n_positive``, ``roc_auc`` and ``pr_auc`` (average precision) per group.
 
     Both metrics are null for a group with one class. ``extra`` are further aggregates over the
     group's ``curve_points``.
     """
-    return curve_points(scores, by).groupBy(*by).agg(*_areas(), *extra)
+    return curve_points(scores.withColumns(class_indicators()), by).groupBy(*by).agg(*curve_areas(), *extra)
 
 
 def log_loss() -> Column:
@@ -79,31 +88,6 @@ def pooled_quality(scores: DataFrame) -> dict[str, Column]:
     return {metric: F.lit(quality[metric]).cast("double") for metric in ("roc_auc", "pr_auc")}
 
 
-def estimate_rank_quality(
-    scores: DataFrame, by: Sequence[str] = (), roc_error: float = 0.002, pr_error: float = 0.005
-) -> DataFrame:
-    """``rank_quality`` within the given absolute errors, normally from one scan and a tiny shuffle.
-
-    Scores are counted on a fixed grid, as if all rows of a bin were tied. The counts also show how
-    far the unknown order inside the bins could move each metric. A group for which that exceeds
-    the allowed error is computed exactly instead.
-    """
-    bins = scores.groupBy(*by, _log_odds_bin(F.col("score")).alias("bin")).agg(
-        *class_counts(), (F.min("score") < F.max("score")).alias("mixed")
-    )
-    # However large a group is, it has at most one row per bin of the grid.
-    falling = Window.partitionBy(*by).orderBy(F.desc("bin"))
-    so_far = falling.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    points = bins.withColumns({"tp": F.sum("n_positive").over(so_far), "fp": F.sum("n_negative").over(so_far)})
-    estimates = checkpoint(points.groupBy(*by).agg(*_areas(), _may_exceed(roc_error, pr_error).alias("uncertain")))
-
-    certain = estimates.where(~F.col("uncertain")).drop("uncertain")
-    uncertain = estimates.where("uncertain").select(F.struct(*by).alias("_group"))
-    if uncertain.isEmpty():
-        return certain
-    return certain.unionByName(rank_quality(scores.join(uncertain, F.struct(*by) == F.col("_group"), "semi"), by))
-
-
 def fold_summary(fold_quality: DataFrame, *details: str) -> DataFrame:
     """One row: mean and population deviation of both metrics, over the folds in which they are defined.
 
@@ -117,30 +101,3 @@ def fold_summary(fold_quality: DataFrame, *details: str) -> DataFrame:
         F.stddev_pop("pr_auc").alias("cv_pr_auc_std"),
         F.sort_array(F.collect_list(F.struct("fold", "roc_auc", "pr_auc", *details))).alias("fold_results"),
     )
-
-
-def _areas() -> list[Column]:
-    positive, negative, tp, fp = (F.col(name).cast("double") for name in ("n_positive", "n_negative", "tp", "fp"))
-    pairs = F.sum(positive) * F.sum(negative)
-    return [
-        F.coalesce(F.max(F.col("tp") + F.col("fp")), F.lit(0)).alias("n_rows"),
-        F.coalesce(F.max("tp"), F.lit(0)).alias("n_positive"),
-        F.try_divide(F.sum(negative * (tp - positive / 2)), pairs).alias("roc_auc"),
-        F.when(pairs > 0, F.try_divide(F.sum(positive * (tp / (tp + fp))), F.sum(positive))).alias("pr_auc"),
-    ]
-
-
-def _log_odds_bin(score: Column) -> Column:
-    log_odds = F.when(score <= 0, -_MAX_LOG_ODDS).when(score >= 1, _MAX_LOG_ODDS).otherwise(F.log(score / (1 - score)))
-    return F.floor(F.greatest(F.lit(-_MAX_LOG_ODDS), F.least(F.lit(_MAX_LOG_ODDS), log_odds)) * _BINS_PER_LOG_ODDS)
-
-
-def _may_exceed(roc_error: float, pr_error: float) -> Column:
-    """Whether some order inside the bins of mixed scores would move a metric by more than its error."""
-    positive, negative, tp, fp = (F.col(name).cast("double") for name in ("n_positive", "n_negative", "tp", "fp"))
-    unordered = F.when(F.col("mixed") & (positive > 0), positive)
-    best_precision = F.try_divide(tp, tp + fp - negative)
-    worst_precision = F.try_divide(tp - positive + 1, tp - positive + 1 + fp)
-    roc_slack = F.try_divide(F.sum(unordered * negative / 2), F.sum(positive) * F.sum(negative))
-    pr_slack = F.try_divide(F.sum(unordered * (best_precision - worst_precision)), F.sum(positive))
-    return F.coalesce((roc_slack > roc_error) | (pr_slack > pr_error), F.lit(False))

@@ -1,6 +1,6 @@
 """Jobs that evaluate the held-out scores in the table ``backtest_scores``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.concurrency import run_together
@@ -9,13 +9,14 @@ from arrears.functions.decisions import PROBABILITY, SERVICE_THRESHOLDS, confusi
 from arrears.model.bundle import THRESHOLD_CONFIG, THRESHOLD_SCHEMA, write_metrics, write_threshold_config
 from arrears.operators import thresholds
 from arrears.operators.ranking import (
+    class_indicators,
     curve_points,
-    estimate_rank_quality,
     fold_summary,
     has_score,
     labelled_scores,
     rank_quality,
 )
+from arrears.operators.ranking_estimate import estimate_rank_quality
 from arrears.sources.files import document_as_table
 from arrears.sources.tables import read_table
 from arrears.sources.workspace import new_folder
@@ -75,7 +76,7 @@ def metrics_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def ranking_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ROC and precision-recall curves, with one point per distinct score."""
-    return curve_points(_labelled(spark, data_dir)).select(
+    return curve_points(_labelled(spark, data_dir).withColumns(class_indicators())).select(
         "score",
         "n_positive",
         "n_negative",
@@ -96,19 +97,20 @@ def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both metrics for the model and its baseline on the loans that both scored, per fold and pooled."""
-    loans = _with_scope(_labelled(spark, data_dir).where(has_score("baseline_score")))
-    scores = loans.unpivot(["scope", "label"], ["score", "baseline_score"], "source", "score")
+    loans = _by_fold_and_pooled(_labelled(spark, data_dir).where(has_score("baseline_score")))
+    scores = loans.select("fold", "label", F.posexplode(F.array("score", "baseline_score")).alias("source", "score"))
     comparison = []
     for metric in ("roc_auc", "pr_auc"):
-        model, baseline = (F.max(F.when(F.col("source") == s, F.col(metric))) for s in ("score", "baseline_score"))
+        model, baseline = (F.max(F.when(F.col("source") == source, F.col(metric))) for source in (0, 1))
         gain = model - baseline
         comparison += [model.alias(metric), baseline.alias(f"baseline_{metric}"), gain.alias(f"{metric}_gain")]
-    return rank_quality(scores, ["scope", "source"]).groupBy("scope").agg(F.max("n_rows").alias("n_rows"), *comparison)
+    return rank_quality(scores, ["fold", "source"]).groupBy(_scope()).agg(F.max("n_rows").alias("n_rows"), *comparison)
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC-AUC within 0.002 and average precision within 0.005, per fold and pooled, without sorting."""
-    return estimate_rank_quality(_with_scope(_labelled(spark, data_dir)), ["scope"])
+    estimates = estimate_rank_quality(_by_fold_and_pooled(_labelled(spark, data_dir)), ["fold"])
+    return estimates.select(_scope(), "*").drop("fold")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +171,10 @@ def _fold_quality(scores: DataFrame) -> DataFrame:
     return rank_quality(scores.where(F.col("fold").isNotNull()), ["fold"])
 
 
-def _with_scope(scores: DataFrame) -> DataFrame:
-    """Each row under the ``scope`` 'all' and, if it has a fold, again under that fold's number."""
-    scopes = F.array(F.lit("all"), F.col("fold").cast("string"))
-    return scores.withColumn("scope", F.explode(scopes)).where(F.col("scope").isNotNull())
+def _by_fold_and_pooled(scores: DataFrame) -> DataFrame:
+    """Each row under its fold, if it has one, and again under a null fold that stands for all rows."""
+    return scores.where(F.col("fold").isNotNull()).union(scores.withColumn("fold", F.lit(None)))
+
+
+def _scope() -> Column:
+    return F.coalesce(F.col("fold").cast("string"), F.lit("all")).alias("scope")

@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from arrears.operators.ranking import estimate_rank_quality, fold_summary, labelled_scores, rank_quality
+from arrears.operators.ranking import fold_summary, labelled_scores, rank_quality
+from arrears.operators.ranking_estimate import estimate_rank_quality
 from arrears.plans.evaluation import approx_ranking_metrics, approx_score_quantiles, fold_metrics, ranking_metrics
 from tests.samples import NAN, table
 from tests.support import average_precision, keyed, records, roc_auc
