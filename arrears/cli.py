@@ -12,23 +12,28 @@ from arrears.model.training import train_from_csv
 from arrears.plans import deployed, evaluation, features, ingest, preparation, quality, requests, scoring, training
 from arrears.serving.scorer import answer_requests
 from arrears.sources.csv_folder import describe_csv_folder
+from arrears.sources.request_files import read_request_bodies, read_request_lines
 from arrears.sources.tables import spread, store
 from arrears.streaming.feed import Feed
 from arrears.streaming.scoring import follow_requests
 
 _JOB_MODULES = (features, ingest, preparation, quality, evaluation, requests, training, scoring, deployed)
 _REQUEST_SCHEMA = "request_id bigint, payload string"
+_REQUEST_READERS = {
+    "parquet": lambda spark, path: spark.read.parquet(path),
+    "json": read_request_bodies,
+    "jsonl": read_request_lines,
+}
 _REPORT_ROWS = 1000
 
 # The JVM does not compile methods beyond this size, so Spark should split the code of wide rows instead.
-_LARGEST_COMPILED_METHOD = 8000
+_SESSION_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": 8000}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the session that ``spark-submit`` or the defaults configure."""
     options = _parser().parse_args(arguments)
-    builder = SparkSession.builder.appName("arrears").config("spark.sql.codegen.hugeMethodLimit", _LARGEST_COMPILED_METHOD)
-    options.command(builder.getOrCreate(), options)
+    options.command(SparkSession.builder.appName("arrears").config(map=_SESSION_SETTINGS).getOrCreate(), options)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -48,8 +53,9 @@ def _describe_csv(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _score_requests(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Answer a Parquet table of JSON requests with a saved bundle."""
-    answers = answer_requests(options.bundle_dir, spread(spark.read.parquet(options.requests)), options.output_dir)
+    """Answer JSON requests with a saved bundle: a Parquet table of them, one per file, or one per line."""
+    calls = _REQUEST_READERS[options.format](spark, options.requests)
+    answers = answer_requests(options.bundle_dir, spread(calls), options.output_dir)
     answers.groupBy("outcome").count().show()
 
 
@@ -85,7 +91,8 @@ def _parser() -> argparse.ArgumentParser:
     train = add("train", _train, "--data-dir", "--artifact-dir")
     train.add_argument("--folds-dir", help="keep finished folds here, so that a stopped run can resume")
     add("describe-csv", _describe_csv, "--data-dir")
-    add("score-requests", _score_requests, "--bundle-dir", "--requests", "--output-dir")
+    score = add("score-requests", _score_requests, "--bundle-dir", "--requests", "--output-dir")
+    score.add_argument("--format", choices=_REQUEST_READERS, default="parquet")
     follow = add("follow-requests", _follow_requests, "--bundle-dir", "--input-dir", "--output-dir")
     follow.add_argument("--trigger", help="keep running with this interval, such as '1 minute'; default: drain and end")
     run = add("run", _run, "--data-dir", "--output-dir")

@@ -83,7 +83,8 @@ class Statuses(NamedTuple):
     @classmethod
     def discover(cls, bureau: DataFrame, previous: DataFrame) -> "Statuses":
         """Every status that the two tables hold for some applicant."""
-        return cls(*run_together(bureau.sparkSession, lambda: BUREAU.statuses(bureau), lambda: PREVIOUS.statuses(previous)))
+        spark = bureau.sparkSession
+        return cls(*run_together(spark, lambda: BUREAU.statuses(bureau), lambda: PREVIOUS.statuses(previous)))
 
     @classmethod
     def named_by(cls, features: Sequence[str]) -> "Statuses":

@@ -78,7 +78,8 @@ class FeatureManifest:
     def values(self, table: DataFrame) -> tuple[Column, Column]:
         """A row of a feature table as an array of its numbers and an array of its categories."""
         columns = self._columns_in(table)
-        return _array_of(map(columns.get, self.numeric), "double"), _array_of(map(columns.get, self.categorical), "string")
+        numeric, categorical = map(columns.get, self.numeric), map(columns.get, self.categorical)
+        return _array_of(numeric, "double"), _array_of(categorical, "string")
 
     def payload(self, table: DataFrame) -> Column:
         """A row of a feature table as the JSON record of a scoring request, with every key present."""

@@ -56,12 +56,12 @@ def with_profiles(applications: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def feature_overview(table: DataFrame, *extra: Column) -> DataFrame:
-    """A labelled feature table in a fixed schema: id, target, the inputs of the derived columns, and all that was added."""
+    """A labelled feature table in a fixed schema, without the application columns that are only passed on."""
     return table.select(APPLICANT, TARGET, *APPLICATION_INPUTS, *engineered_columns(table), *extra)
 
 
 def main_status_overview(table: DataFrame) -> DataFrame:
-    """The same for an unlabelled table built with ``MAIN_STATUSES``, whose counts get names like ``buro_active_count``."""
+    """The overview of an unlabelled table with ``MAIN_STATUSES``, counted under names like ``buro_active_count``."""
     profiles = profile_columns(MAIN_STATUSES).values()
     short = [F.col(name).alias(name.replace("_status_", "_").lower(), metadata={}) for name in profiles]
     return table.select(APPLICANT, *APPLICATION_INPUTS, *short, *APPLICATION_FEATURES)

@@ -1,4 +1,4 @@
-"""Safe references to columns, and the library's single notion of a missing value."""
+"""Columns with arbitrary names, constants, and the library's single notion of a missing value."""
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
@@ -47,5 +47,4 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     Spark treats NaN as the largest number: it would spoil sums, win maxima and pass any threshold.
     """
     floating = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType | FloatType)]
-    null = F.lit(None)
-    return rows.withColumns({name: F.nanvl(column(name), null) for name in floating})
+    return rows.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floating})

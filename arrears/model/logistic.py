@@ -48,7 +48,9 @@ def _encoded(rows: DataFrame, manifest: FeatureManifest) -> DataFrame:
         HashingTF(inputCol="terms", outputCol="categories", numFeatures=_CATEGORY_SLOTS),
         VectorAssembler(inputCols=["numbers", "categories"], outputCol="features"),
     ]
-    parts = rows.select(APPLICANT, TARGET, FOLD, array_to_vector(numbers).alias("numbers", metadata=size), terms.alias("terms"))
+    parts = rows.select(
+        APPLICANT, TARGET, FOLD, array_to_vector(numbers).alias("numbers", metadata=size), terms.alias("terms")
+    )
     return PipelineModel(stages).transform(parts).select(APPLICANT, TARGET, FOLD, "features")
 
 

@@ -9,9 +9,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrears.functions.columns import literal
+from arrears.functions.columns import literal, quoted
 from arrears.functions.csv_text import has_open_quote, inferred_type, present, split_fields, typed
 
+# The columns of a file, each with its type: bigint, double, boolean or string.
+Layout = Mapping[str, str]
+
+_LINE_COLUMNS = ("line_id", "file_name", "header_text", "line_text")
+
 
 def split_records(lines: DataFrame) -> DataFrame:
     """Append the header's ``names``, the record's ``fields`` and its ``problem`` to every non-empty line.
@@ -25,29 +30,42 @@ def split_records(lines: DataFrame) -> DataFrame:
     return lines.where(line != "").select("*", F.inline_outer(F.array(parts))).withColumn("problem", problem)
 
 
-def parse_file(lines: DataFrame, file_name: str, columns: Mapping[str, str]) -> DataFrame:
-    """One file's records: the input columns, ``problem``, and ``columns``, which maps names to types.
+def parse_files(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """Parse the records of the named files in one pass; ``typed_columns`` unpacks a file's values.
 
-    A sound record keeps only its values, and a broken one only its text.
+    The result has the input columns, ``problem``, and an array of values for each type. A sound
+    record keeps only its values, and a broken one only its text.
     """
-    records = split_records(lines.where(F.col("file_name") == file_name))
     is_sound = F.col("problem").isNull()
-    names_by_type = {kind: [name for name in columns if columns[name] == kind] for kind in columns.values()}
 
     # One loop per type: an expression per column would outgrow the method size that the JVM still compiles.
     def values_of(kind: str) -> Column:
-        texts = F.transform(literal(names_by_type[kind], "array<string>"), _field_named)
-        return F.when(is_sound, F.transform(texts, lambda text: typed(text, kind)))
+        names = {file_name: _names_of_type(layout, kind) for file_name, layout in layouts.items()}
+        texts = F.transform(literal(names, "map<string,array<string>>")[F.col("file_name")], _field_named)
+        return F.when(is_sound, F.transform(texts, lambda text: typed(text, kind))).alias(f"{kind}_values")
 
-    return records.withColumns({f"_{kind}": values_of(kind) for kind in names_by_type}).select(
+    return split_records(lines.where(F.col("file_name").isin(*layouts))).select(
         "line_id",
         "file_name",
         *[F.when(~is_sound, F.col(name)).alias(name) for name in ("header_text", "line_text")],
         "problem",
-        *[F.get(f"_{kind}", names_by_type[kind].index(name)).alias(name) for name, kind in columns.items()],
+        *map(values_of, sorted({kind for layout in layouts.values() for kind in layout.values()})),
     )
 
 
+def typed_columns(layout: Layout) -> list[Column]:
+    """The columns of one file, over the rows that ``parse_files`` gave for it."""
+    return [
+        F.expr(f"{kind}_values[{_names_of_type(layout, kind).index(name)}] AS {quoted(name)}")
+        for name, kind in layout.items()
+    ]
+
+
+def parse_file(lines: DataFrame, file_name: str, layout: Layout) -> DataFrame:
+    """``parse_files`` for a single file, with its values as columns."""
+    return parse_files(lines, {file_name: layout}).select(*_LINE_COLUMNS, "problem", *typed_columns(layout))
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """The type of every column of every file, judged on all sound records, and how often it has a value."""
     sound = split_records(lines).where(F.col("problem").isNull())
@@ -69,3 +87,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
 def _field_named(name: Column) -> Column:
     return F.get("fields", F.array_position("names", name).cast("int") - 1)
+
+
+def _names_of_type(layout: Layout, kind: str) -> list[str]:
+    return [name for name in layout if layout[name] == kind]

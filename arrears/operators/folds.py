@@ -29,8 +29,12 @@ def split_sizes(rows: DataFrame, label: str, n_folds: int = N_FOLDS) -> DataFram
     """``n_rows`` and ``n_defaults`` of every fold's ``train`` and ``valid`` set, even if it is empty."""
 
     def size(fold: int, role: str, member: Column) -> Column:
-        n_rows, n_defaults = F.count_if(member), F.count_if(member & (F.col(label) == 1))
-        return F.struct(F.lit(fold).alias(FOLD), F.lit(role).alias("role"), n_rows.alias("n_rows"), n_defaults.alias("n_defaults"))
+        return F.struct(
+            F.lit(fold).alias(FOLD),
+            F.lit(role).alias("role"),
+            F.count_if(member).alias("n_rows"),
+            F.count_if(member & (F.col(label) == 1)).alias("n_defaults"),
+        )
 
     sizes = []
     for fold in range(1, n_folds + 1):

@@ -7,19 +7,22 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arrears.functions.columns import quoted
 from arrears.operators.pivot import StatusPivot
 
 Statistic = Literal["count", "sum", "mean", "min", "max"]
 
 _ROWS = "n_rows"
 
-
-def _total(name: str) -> Column:
-    return F.coalesce(F.sum(F.col(name).cast("double")), F.lit(0.0))
-
-
-_OVER_ROWS = {"count": F.count, "sum": _total, "mean": F.avg, "min": F.min, "max": F.max}
-_OVER_SUBTOTALS = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+# Each statistic as an SQL aggregate over child rows, and over earlier results of that aggregate.
+_OVER_ROWS = {
+    "count": "count({})",
+    "sum": "coalesce(sum(double({})), 0)",
+    "mean": "avg({})",
+    "min": "min({})",
+    "max": "max({})",
+}
+_OVER_SUBTOTALS = {"count": "sum({})", "sum": "sum({})", "min": "min({})", "max": "max({})"}
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,7 @@ class Measure:
 
     def over_rows(self) -> Column:
         """The aggregate over child rows."""
-        return _OVER_ROWS[self.statistic](self.source).alias(self.name)
+        return self._named(_OVER_ROWS[self.statistic].format(quoted(self.source)))
 
     def parts(self) -> list["Measure"]:
         """The mergeable measures from which this one follows."""
@@ -41,8 +44,11 @@ class Measure:
 
     def over_subtotals(self) -> Column:
         """The aggregate over rows that hold this measure's ``parts``."""
-        merged = [_OVER_SUBTOTALS[part.statistic](part.name) for part in self.parts()]
-        return (F.try_divide(*merged) if self.statistic == "mean" else merged[0]).alias(self.name)
+        merged = ", ".join(_OVER_SUBTOTALS[part.statistic].format(quoted(part.name)) for part in self.parts())
+        return self._named(f"try_divide({merged})" if self.statistic == "mean" else merged)
+
+    def _named(self, aggregate: str) -> Column:
+        return F.expr(f"{aggregate} AS {quoted(self.name)}")
 
 
 @dataclass(frozen=True)

@@ -22,10 +22,14 @@ __all__ = ["deployed_model_applicants", "deployed_model_backtest", "deployed_mod
 _RANKING_DECIMALS = 10
 
 
+def deployed_model(spark: SparkSession, data_dir: str) -> TreeEnsemble:
+    """The handed-over trees."""
+    return TreeEnsemble.from_table(read_table(spark, data_dir, "deployed_trees"))
+
+
 def deployed_scorer(spark: SparkSession, data_dir: str) -> Scorer:
     """The handed-over trees with the service's thresholds."""
-    model = TreeEnsemble.from_table(read_table(spark, data_dir, "deployed_trees"))
-    return Scorer(spark, Bundle(model, SERVICE_THRESHOLDS))
+    return Scorer(spark, Bundle(deployed_model(spark, data_dir), SERVICE_THRESHOLDS))
 
 
 def deployed_model_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -90,9 +90,9 @@ def ranking_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking quality, and precision and recall at the high-recall threshold, in each sales channel."""
-    counts = confusion(F.col("score") >= SERVICE_THRESHOLDS.threshold_high_recall).alias("counts")
-    quality = rank_quality(_labelled(spark, data_dir), ["channel"], [counts])
-    return quality.withColumns({"precision": precision(F.col("counts")), "recall": recall(F.col("counts"))}).drop("counts")
+    counts = confusion(F.col("score") >= SERVICE_THRESHOLDS.threshold_high_recall)
+    rates = [precision(counts).alias("precision"), recall(counts).alias("recall")]
+    return rank_quality(_labelled(spark, data_dir), ["channel"], rates)
 
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

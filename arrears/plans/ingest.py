@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.concurrency import run_concurrently
 from arrears.features.table import engineered_columns, feature_table
-from arrears.operators.csv_records import infer_column_types, parse_file
+from arrears.operators.csv_records import infer_column_types, parse_file, parse_files, typed_columns
 from arrears.schema import APPLICANT, TARGET, TRAINING_TABLES, History
 from arrears.sources.tables import read_table, spread, store
 from arrears.sources.workspace import new_folder
@@ -16,8 +15,10 @@ __all__ = ["features_from_csv", "infer_csv_schema", "parse_application_csv"]
 def parse_application_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the delivered applications by header name, storing sound rows and broken lines apart."""
     output_dir = output_dir or new_folder(spark, "delivery")
-    parsed = _store_parsed(_read_lines(spark, data_dir), "application_train", output_dir)
-    return parsed.select("line_id", "problem", *TRAINING_TABLES["application_train"])
+    layout = TRAINING_TABLES["application_train"]
+    parsed = parse_file(_read_lines(spark, data_dir), "application_train.csv", layout)
+    stored = store(_with_status(parsed), f"{output_dir}/application_train", ["status"])
+    return stored.select("line_id", "problem", *layout)
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,23 +29,23 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse all five delivered files, set their broken lines aside, and store the feature table of the rest."""
     output_dir = output_dir or new_folder(spark, "delivery")
-    lines = _read_lines(spark, data_dir)
+    layouts = {f"{table}.csv": layout for table, layout in TRAINING_TABLES.items()}
+    parsed = parse_files(_read_lines(spark, data_dir), layouts)
+    records = store(_with_status(parsed), f"{output_dir}/records", ["status", "file_name"])
 
     def sound_rows(table: str) -> DataFrame:
-        parsed = _store_parsed(lines, table, output_dir)
-        return parsed.where(F.col("status") == "sound").select("line_id", *TRAINING_TABLES[table])
+        own = records.where((F.col("status") == "sound") & (F.col("file_name") == f"{table}.csv"))
+        return own.select("line_id", *typed_columns(TRAINING_TABLES[table]))
 
-    applications, *history = run_concurrently(spark, sound_rows, ["application_train", *History._fields])
-    features = store(feature_table(applications, History(*history)), f"{output_dir}/features")
-    return features.select("line_id", APPLICANT, TARGET, *engineered_columns(features))
+    features = feature_table(sound_rows("application_train"), History(*map(sound_rows, History._fields)))
+    stored = store(features, f"{output_dir}/features")
+    return stored.select("line_id", APPLICANT, TARGET, *engineered_columns(stored))
 
 
 def _read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "csv_lines"))
 
 
-def _store_parsed(lines: DataFrame, table: str, output_dir: str) -> DataFrame:
-    """Parse one file a single time, into ``<table>/status=sound`` and ``<table>/status=broken``."""
-    parsed = parse_file(lines, f"{table}.csv", TRAINING_TABLES[table])
-    status = F.when(F.col("problem").isNull(), "sound").otherwise("broken")
-    return store(parsed.withColumn("status", status), f"{output_dir}/{table}", ["status"])
+def _with_status(parsed: DataFrame) -> DataFrame:
+    """Writing by ``status`` puts sound and broken records into separate folders with a single parse."""
+    return parsed.withColumn("status", F.when(F.col("problem").isNull(), "sound").otherwise("broken"))

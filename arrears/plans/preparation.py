@@ -12,7 +12,7 @@ from arrears.model.training_set import with_folds
 from arrears.operators.categories import build_dictionary, with_category_codes
 from arrears.operators.folds import FOLD, assign_folds, split_sizes
 from arrears.schema import APPLICANT, TARGET
-from arrears.sources.tables import read_history, read_table, store
+from arrears.sources.tables import read_history, read_table, spread, store
 from arrears.sources.workspace import new_folder
 
 __all__ = [
@@ -68,11 +68,11 @@ def encode_new_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     features = FeatureManifest.of_table(known).categorical
     applications = read_table(spark, data_dir, "application_new")
     encoded = with_category_codes(applications, build_dictionary(known, features), features)
-    codes = [F.col("category_codes")[i] for i in range(len(features))]
-    unseen = [(column(name).isNotNull() & code.isNull()).cast("int") for name, code in zip(features, codes, strict=True)]
+    codes = {name: F.get("category_codes", i) for i, name in enumerate(features)}
+    unseen = [(column(name).isNotNull() & code.isNull()).cast("int") for name, code in codes.items()]
     return encoded.select(
         APPLICANT,
-        *[code.alias(f"{name}_code") for name, code in zip(features, codes, strict=True)],
+        *[code.alias(f"{name}_code") for name, code in codes.items()],
         sum(unseen, F.lit(0)).alias("n_unseen"),
     )
 
@@ -80,11 +80,12 @@ def encode_new_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled applicant's target, numbers and category codes in feature order, for any learner."""
     applications = read_table(spark, data_dir, "application_train")
-    features = feature_table(applications, read_history(spark, data_dir), unique_ids=True)
+    features = feature_table(spread(applications), read_history(spark, data_dir), unique_ids=True)
     manifest = FeatureManifest.of_table(features)
     encoded = with_category_codes(features, build_dictionary(applications, manifest.categorical), manifest.categorical)
     numbers, _ = manifest.values(encoded)
-    return encoded.select(APPLICANT, TARGET, numbers.alias("numeric_values"), "category_codes")
+    without_nan = F.transform(numbers, lambda number: F.nanvl(number, F.lit(None)))
+    return encoded.select(APPLICANT, TARGET, without_nan.alias("numeric_values"), "category_codes")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +100,5 @@ def fold_splits(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     output_dir = output_dir or new_folder(spark, "fold-splits")
     applications = read_table(spark, data_dir, "application_train")
-    features = feature_table(applications, read_history(spark, data_dir), unique_ids=True)
+    features = feature_table(spread(applications), read_history(spark, data_dir), unique_ids=True)
     return split_sizes(store(with_folds(features, applications), f"{output_dir}/features", [FOLD]), TARGET)

@@ -5,4 +5,5 @@ FROM (
     SELECT *, unnest((SELECT list(manifest) FROM manifest), recursive := true)
     FROM (SELECT request_id, unnest(range(1, n_records + 1)) AS record_no FROM ${request_verdicts} WHERE outcome = 'ok')
 )
-LEFT JOIN (SELECT *, field_name AS feature_name FROM ${parse_request_records}) USING (request_id, record_no, feature_name)
+LEFT JOIN (SELECT *, field_name AS feature_name FROM ${parse_request_records})
+    USING (request_id, record_no, feature_name)

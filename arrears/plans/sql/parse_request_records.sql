@@ -14,6 +14,9 @@ FROM (
         unnest(json_keys(record)) AS field_name,
         unnest(json_extract(record, '$.*')) AS value,
         generate_subscripts(json_keys(record), 1) AS field_no
-    FROM (SELECT request_id, unnest(records) AS record, generate_subscripts(records, 1) AS record_no FROM ${request_bodies})
+    FROM (
+        SELECT request_id, unnest(records) AS record, generate_subscripts(records, 1) AS record_no
+        FROM ${request_bodies}
+    )
 )
 QUALIFY field_no = max(field_no) OVER (PARTITION BY request_id, record_no, field_name)

@@ -6,6 +6,7 @@ and either lose the difference between ``1`` and ``"1"`` or reject bare ``NaN``
 
 import json
 import sys
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
@@ -87,8 +88,7 @@ def aligned_values(records: list[Record], numeric: Sequence[str], categorical: S
 
 def empty_counts(records: list[Record], features: Sequence[str]) -> list[tuple[str, int]]:
     """The features that some of the records leave empty, each with the number of such records."""
-    values_by_feature = zip(*[map(record.get, features) for record in records], strict=True)
-    return [(name, values.count(None)) for name, values in zip(features, values_by_feature, strict=False) if None in values]
+    return list(Counter(name for record in records for name in features if record.get(name) is None).items())
 
 
 def field_batches(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -86,10 +86,14 @@ def feature_problems(requests: DataFrame, manifest: FeatureManifest) -> DataFram
     """For every feature: the requests that lack it, those that garble it, and the accepted records without a value."""
     judged = _with_verdicts(requests, manifest, partial(empty_counts, features=manifest.features), _EMPTY_COUNTS)
     reasons = F.transform(
-        F.concat("missing_features", "bad_features"), lambda name: F.struct(name.alias("feature_name"), F.lit(1).alias("n"))
+        F.concat("missing_features", "bad_features"),
+        lambda name: F.struct(name.alias("feature_name"), F.lit(1).alias("n")),
     )
     counts = {"n_requests_lacking": MISSING_FEATURES, "n_requests_bad": BAD_VALUE, "n_records_empty": OK}
-    totals = [F.sum(F.when(F.col("outcome") == outcome, F.col("n")).otherwise(0)).alias(n) for n, outcome in counts.items()]
+    totals = [
+        F.sum(F.when(F.col("outcome") == outcome, F.col("n")).otherwise(0)).alias(name)
+        for name, outcome in counts.items()
+    ]
     return (
         judged.select("outcome", F.inline(F.coalesce("content", reasons)))
         .unionByName(manifest.as_table(requests.sparkSession).select("feature_name"), allowMissingColumns=True)
@@ -111,7 +115,8 @@ def response_bodies(answers: DataFrame) -> DataFrame:
         literal(ERRORS, "map<string,string>")[F.col("outcome")].alias("error"),
         F.when(F.col("outcome") == MISSING_FEATURES, F.col("missing_features")).alias("missing_features"),
     )
-    body = F.when(is_accepted(), F.to_json("records.decision")).otherwise(F.to_json(refusal, {"ignoreNullFields": "true"}))
+    decisions, error = F.to_json("records.decision"), F.to_json(refusal, {"ignoreNullFields": "true"})
+    body = F.when(is_accepted(), decisions).otherwise(error)
     return per_request.select("request_id", status_code(), body.alias("body"))
 
 

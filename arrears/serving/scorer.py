@@ -11,6 +11,10 @@ from arrears.serving.requests import align_records, is_accepted
 from arrears.sources.tables import store
 
 ANSWER_COLUMNS = ("request_id", "record_no", "outcome", "missing_features", *DECISION_COLUMNS)
+ANSWER_SCHEMA = (
+    "request_id bigint, record_no int, outcome string, missing_features array<string>,"
+    " default_probability double, prediction_f1 int, prediction_high_recall int"
+)
 
 # Stored answers are split into the folders status=scored and status=refused.
 ANSWER_STATUS = "status"

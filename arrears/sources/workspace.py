@@ -12,13 +12,12 @@ def shared_root(spark: SparkSession) -> str:
 
     Only a single-process session without that setting falls back to a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="arrears-"))
-    return context.getCheckpointDir()
+    return configured or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -27,6 +26,6 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them under ``shared_root``; meant for small aggregates."""
+    """Compute ``rows`` once and keep them on shared storage, for the rest of the session."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()

@@ -12,14 +12,18 @@ from arrears.sources.batches import UpsertTable
 from arrears.streaming.feed import Feed, start
 
 
-def follow_installments(spark: SparkSession, payments: Feed, output_dir: str, trigger: str | None = None) -> StreamingQuery:
+def follow_installments(
+    spark: SparkSession, payments: Feed, output_dir: str, trigger: str | None = None
+) -> StreamingQuery:
     """Upsert the repayment profile of everyone who pays. The state is a few running figures per applicant."""
     profiles = _profiles(spark, output_dir)
     changes = installment_profile(payments.read(spark)).writeStream.outputMode("update")
     return start(changes.foreachBatch(lambda rows, number: profiles.write(number, rows)), output_dir, trigger)
 
 
-def follow_previous(spark: SparkSession, decisions: Feed, output_dir: str, trigger: str | None = None) -> StreamingQuery:
+def follow_previous(
+    spark: SparkSession, decisions: Feed, output_dir: str, trigger: str | None = None
+) -> StreamingQuery:
     """Upsert the profile of everyone whose application is decided.
 
     A new status adds a column, which the fixed schema of streaming state cannot take, so the

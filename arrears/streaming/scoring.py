@@ -9,7 +9,7 @@ from arrears.features.history import Statuses
 from arrears.features.table import history_profiles, with_profiles
 from arrears.functions.decisions import DECISION_COLUMNS
 from arrears.schema import APPLICANT, History
-from arrears.serving.scorer import ANSWER_COLUMNS, ANSWER_STATUS, Scorer
+from arrears.serving.scorer import ANSWER_COLUMNS, ANSWER_SCHEMA, ANSWER_STATUS, Scorer
 from arrears.sources.tables import spread, store
 from arrears.streaming.feed import Feed, start
 
@@ -30,7 +30,7 @@ def follow_requests(
 
 def read_answers(spark: SparkSession, output_dir: str) -> DataFrame:
     """Everything that ``follow_requests`` has answered."""
-    return spark.read.parquet(f"{output_dir}/{ANSWERS}").select(*ANSWER_COLUMNS)
+    return spark.read.schema(ANSWER_SCHEMA).parquet(f"{output_dir}/{ANSWERS}").select(*ANSWER_COLUMNS)
 
 
 def store_profiles(history: History, statuses: Statuses, output_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ def keyed(table: DataFrame, key: str) -> dict[Any, dict[str, Any]]:
 def run_sql(sql: str, data_dir: str) -> list[dict[str, Any]]:
     """Run DuckDB SQL over the tables in a data folder."""
     with duckdb.connect() as connection:
+        # Parquet statistics leave NaN out, so DuckDB would wrongly conclude that a column has none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.sql(sql)

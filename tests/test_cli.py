@@ -12,6 +12,7 @@ from arrears.schema import TRAINING_TABLES
 from arrears.sources.csv_folder import write_csv_folder
 from arrears.sources.tables import read_table
 from arrears.streaming.scoring import read_answers
+from tests.samples import TOY_BUNDLE
 from tests.support import assert_same_rows, session_settings
 
 
@@ -44,6 +45,21 @@ def test_train_and_then_score(spark, run, tiny_dir, tmp_path, capsys):
     assert_same_rows(read_answers(spark, f"{tmp_path}/stream"), read_answers(spark, f"{tmp_path}/batch"))
 
 
+@pytest.mark.parametrize(
+    ("file_format", "text", "record_numbers"),
+    [
+        ("json", '[\n {"a": 0, "c": "x"},\n {"a": 5}\n]\n', [1, 2]),
+        ("jsonl", '{"a": 0, "c": "x"}\n\n{"a": 5}\n', [0, 1]),
+    ],
+)
+def test_requests_from_text_files(spark, run, tmp_path, file_format, text, record_numbers):
+    calls = tmp_path / "calls.txt"
+    calls.write_text(text)
+    TOY_BUNDLE.save(spark, str(tmp_path))
+    run(f"score-requests --format {file_format} --bundle-dir {tmp_path} --requests {calls} --output-dir {tmp_path}")
+    assert sorted(row.record_no for row in spark.read.parquet(str(tmp_path / "answers")).collect()) == record_numbers
+
+
 def test_run_stores_the_result_beside_the_job_output(spark, run, tiny_dir, tmp_path):
     run(f"run select_thresholds --data-dir {tiny_dir} --output-dir {tmp_path}")
     document = json.loads((tmp_path / THRESHOLD_CONFIG).read_text())

@@ -85,8 +85,8 @@ def test_types_are_inferred_from_every_sound_record(spark):
 
 
 def test_broken_lines_are_set_aside_with_their_text(spark, tmp_path):
-    lines = delivery(spark, ("sk_id_curr", "1"), ("sk_id_curr", '"2')).withColumn("file_name", F.lit("application_train.csv"))
-    lines.write.parquet(str(tmp_path / "csv_lines.parquet"))
+    lines = delivery(spark, ("sk_id_curr", "1"), ("sk_id_curr", '"2'))
+    lines.withColumn("file_name", F.lit("application_train.csv")).write.parquet(str(tmp_path / "csv_lines.parquet"))
     parse_application_csv(spark, str(tmp_path), str(tmp_path))
 
     sound, broken = (spark.read.parquet(f"{tmp_path}/application_train/status={s}") for s in ("sound", "broken"))

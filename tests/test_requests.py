@@ -55,7 +55,7 @@ def test_every_request_gets_its_verdict(spark):
 
 
 def test_bytes_that_are_not_utf8_are_malformed(spark):
-    garbled = spark.range(1).select(F.col("id").alias("request_id"), F.unhex(F.lit("7BFF7D")).cast("string").alias("payload"))
+    garbled = spark.range(1).select(F.unhex(F.lit("7BFF7D")).cast("string").alias("payload"))
     assert judge_requests(garbled, MANIFEST).select("outcome").collect() == [("malformed",)]
 
 
@@ -85,7 +85,12 @@ def test_records_are_aligned_in_payload_order(spark):
 
 def test_problems_are_counted_per_feature(spark):
     manifest = FeatureManifest(("a", "fine", "c"), ("c",))
-    bodies = ['{"a":"x","fine":1}', '[{"a":"x","c":null,"fine":1},{"a":"y"}]', '[{"c":5,"fine":1},{"a":null,"fine":0}]', "{"]
+    bodies = [
+        '{"a":"x","fine":1}',
+        '[{"a":"x","c":null,"fine":1},{"a":"y"}]',
+        '[{"c":5,"fine":1},{"a":null,"fine":0}]',
+        "{",
+    ]
     problems = feature_problems(requests(spark, bodies), manifest)
     assert sorted(problems.collect()) == [("a", 0, 1, 2), ("c", 1, 0, 1), ("fine", 0, 0, 0)]
 

@@ -63,7 +63,8 @@ def test_answering_parses_once_and_never_shuffles(spark):
 
 
 def test_working_folders_lie_in_the_checkpoint_folder(spark):
-    assert new_folder(spark, "job").startswith(spark.sparkContext.getCheckpointDir())
+    assert new_folder(spark, "job").startswith(shared_root(spark))
+    assert shared_root(spark) in spark.sparkContext.getCheckpointDir()
 
 
 def test_a_cluster_must_name_a_shared_folder():

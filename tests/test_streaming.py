@@ -1,6 +1,6 @@
 """Streaming jobs: each delivery is followed by a stop, a replayed batch and a restart."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 
@@ -116,7 +116,7 @@ def test_late_requests_count_in_their_own_hour(spark, deliver, output_dir):
     manifest = TOY_BUNDLE.model.manifest
     deliver(lambda feed: monitoring.follow_request_outcomes(spark, feed, manifest, output_dir), *deliveries)
     hourly = monitoring.read_counts(spark, output_dir, monitoring.REQUEST_OUTCOMES)
-    assert sorted(hourly.collect()) == [(date(2024, 1, 1), 23, 3, 1, 1, 1, 0, 2), (date(2024, 3, 1), 0, 1, 0, 0, 0, 1, 0)]
+    assert sorted(hourly.collect()) == [(MONDAY.date(), 23, 3, 1, 1, 1, 0, 2), (FRIDAY.date(), 0, 1, 0, 0, 0, 1, 0)]
 
 
 def test_every_request_is_answered_once(spark, deliver, output_dir, tmp_path):
@@ -139,11 +139,14 @@ def test_applications_are_enriched_once_each(spark, deliver, output_dir):
 def test_applications_are_decided_once_each(spark, deliver, output_dir):
     feature = "buro_status_never seen_count"
     split = {"feature_name": feature, "threshold": 0.5, "missing_left": False}
-    model = TreeEnsemble(({1: split, 2: {"leaf_value": -3.0}, 3: {"leaf_value": 0.0}},), FeatureManifest((feature,), ()))
+    tree = {1: split, 2: {"leaf_value": -3.0}, 3: {"leaf_value": 0.0}}
+    model = TreeEnsemble((tree,), FeatureManifest((feature,), ()))
     scorer = Scorer(spark, Bundle(model, SERVICE_THRESHOLDS))
     past, early, late = history(spark, **GAPPY_HISTORY), applicants(spark, 1, 1, None), applicants(spark, 2, 3)
     stored = scoring.store_profiles(past, scorer.manifest.statuses, output_dir)
-    deliver(lambda feed: scoring.follow_application_decisions(spark, feed, stored, scorer, output_dir), (early,), (late,))
+    deliver(
+        lambda feed: scoring.follow_application_decisions(spark, feed, stored, scorer, output_dir), (early,), (late,)
+    )
 
     decided = scoring.read_appended(spark, output_dir, scoring.DECISIONS)
     in_one_batch = scorer.with_decisions(scorer.features_of(early.union(late), past))

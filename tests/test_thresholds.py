@@ -27,7 +27,8 @@ SCORES = [0.9, 0.6, 0.405, 0.405, 0.255, 0.205, 0.155, 0.105, 0.055, 0.025]
 
 
 def scored(spark, labels, scores):
-    return table(spark, "fold int, label bigint, score double", [(1, *pair) for pair in zip(labels, scores, strict=True)])
+    rows = [(1, label, score) for label, score in zip(labels, scores, strict=True)]
+    return table(spark, "fold int, label bigint, score double", rows)
 
 
 def test_ties_go_to_the_lowest_threshold(spark):
