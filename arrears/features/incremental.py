@@ -1,13 +1,15 @@
 """Keeping profiles and the feature table current as more history is delivered.
 
-Each delivery is reduced to mergeable subtotals and added to a ledger. Profiles are then rebuilt
-from the ledger for the touched applicants only, so old raw history is never read again.
+Each delivery is reduced to mergeable subtotals and added to a ledger; only bureau credits stay
+single, because later reports refer to them. Profiles are then rebuilt from the ledger for the
+touched applicants alone, and earlier deliveries are never needed again.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrears.concurrency import run_concurrently, run_together
 from arrears.features.application import APPLICATION_FEATURES
@@ -33,6 +35,9 @@ from arrears.sources.files import find_document, write_document
 
 FIRST_DELIVERY = 0
 
+# The columns of the bureau table that its profile is built from.
+CREDIT_COLUMNS = tuple(name for name in BUREAU.inputs if name not in BALANCE.measure_names)
+
 
 class RollupLedger:
     """The subtotals of one rollup over all deliveries so far."""
@@ -55,16 +60,19 @@ class BureauLedger:
     """Credits and the subtotals of their monthly reports, which may arrive in either order."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._credits = BatchLog(spark, f"{path}/credits")
         self._reports = RollupLedger(spark, f"{path}/reports", BALANCE)
 
     def add(self, number: int, bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:
         """Record delivery ``number`` and return the holders of its credits and of the credits it reports on."""
-        sources = dict.fromkeys(m.source for m in BUREAU.measures if m.source not in BALANCE.measure_names)
-        held = nan_to_null(bureau).select(APPLICANT, CREDIT_STATUS.source, *sources).dropna(subset=APPLICANT)
-        opened = self._credits.write(number, held)
-        reported = _restricted(self._credits.read(), self._reports.add(number, nan_to_null(bureau_balance)))
-        return opened.unionByName(reported).select(APPLICANT).distinct()
+        held = nan_to_null(bureau.select(*CREDIT_COLUMNS)).where(F.col(APPLICANT).isNotNull())
+        opened, reported = run_together(
+            self._spark,
+            lambda: self._credits.write(number, held),
+            lambda: self._reports.add(number, nan_to_null(bureau_balance)),
+        )
+        return opened.unionByName(_restricted(self._credits.read(), reported)).select(APPLICANT).distinct()
 
     def profile(self, keys: DataFrame | None = None) -> DataFrame:
         """The current bureau profile of ``keys``, or of all holders, with a count for every status seen so far."""
@@ -137,6 +145,7 @@ class FeatureStore:
 
 
 def _restricted(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The rows that match the one-column table ``keys``, or all rows without one."""
     return rows if keys is None else join_lookup(rows, keys, keys.columns[0], "semi")
 
 

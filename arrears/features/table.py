@@ -40,6 +40,7 @@ def feature_table(
 def with_profile_blocks(applications: DataFrame, blocks: Sequence[DataFrame]) -> DataFrame:
     """The feature table of applications with unique ids, from their separate profiles."""
     joined = join_unique(applications, blocks, APPLICANT)
+    # The join has moved the id to the front.
     own = applications.columns
     return with_application_features(select_named(joined, own + joined.columns[len(own) :]))
 

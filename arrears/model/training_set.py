@@ -46,7 +46,7 @@ class TrainingSet:
         """
         spark = features.sparkSession
         manifest = FeatureManifest.of_table(features)
-        tasks = _task_count(applications.count(), spark.sparkContext.defaultParallelism)
+        tasks = _task_count(_checked_count(applications), spark.sparkContext.defaultParallelism)
         rows = with_folds(features, applications) if folds else features
         laid_out = rows.repartition(tasks, APPLICANT).sortWithinPartitions(APPLICANT)
         stored, categories = run_together(
@@ -71,6 +71,19 @@ def with_folds(features: DataFrame, applications: DataFrame) -> DataFrame:
     return select_named(features.join(folds, APPLICANT, "left"), [*features.columns, FOLD])
 
 
+def _checked_count(applications: DataFrame) -> int:
+    """The number of applicants. One who came twice could end up on both sides of a fold, so that is refused."""
+    n_rows, n_ids, n_labelled = applications.agg(
+        F.count("*"), F.count_distinct(APPLICANT), F.count_if(F.col(TARGET).isin(0, 1))
+    ).collect()[0]
+    if not 0 < n_rows == n_ids == n_labelled:
+        raise ValueError(
+            f"training needs rows with a unique {APPLICANT} and a {TARGET} of 0 or 1, "
+            f"but {n_rows} rows have {n_ids} ids and {n_labelled} such targets"
+        )
+    return n_rows
+
+
 def _task_count(n_rows: int, cores: int) -> int:
     """Use every core, unless that makes tasks too short to be worth starting or too large to cache."""
     return max(1, min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))

@@ -68,6 +68,11 @@ class Rollup:
         """Names of the measures, in output order."""
         return [measure.name for measure in self.measures]
 
+    @property
+    def inputs(self) -> list[str]:
+        """The columns that child rows must have."""
+        return list(dict.fromkeys([*self._grain(), *(measure.source for measure in self.measures)]))
+
     def statuses(self, rows: DataFrame) -> tuple[str, ...]:
         """The statuses that occur together with a key."""
         return self.pivot.discover(self._keyed(rows)) if self.pivot else ()
@@ -79,8 +84,8 @@ class Rollup:
 
     def status_cells(self, rows: DataFrame) -> DataFrame:
         """The status counts in long form, zeros included: ``key``, ``status``, ``feature_name`` and ``n``."""
-        counts = Rollup(self.key, (Measure(_ROWS, "count", self.key),), self.pivot).apply(rows, self.statuses(rows))
-        return self.pivot.as_rows(counts, self.key)
+        counts = self.pivot.counts(self.statuses(rows), F.lit(1))
+        return self.pivot.as_rows(self._keyed(rows).groupBy(self.key).agg(F.count("*"), *counts), self.key)
 
     def subtotals(self, rows: DataFrame) -> DataFrame:
         """Reduce child rows to mergeable figures per key and status."""

@@ -62,6 +62,7 @@ def with_running_totals(
     """
     place = F.struct(*by, BUCKET).alias("_place")
 
+    # This window sees one row per bucket, however large the group is.
     group = Window.partitionBy(*by).orderBy(BUCKET)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

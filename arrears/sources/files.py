@@ -3,6 +3,7 @@
 import json
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -58,4 +59,8 @@ def document_as_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    # On a local disk Hadoop keeps hidden checksum files, which would make a hand-edited document unreadable.
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        file_system = file_system.getRawFileSystem()
+    return file_system, location

@@ -13,12 +13,14 @@ from arrears.operators.ranking import has_score, labelled_scores
 from arrears.operators.thresholds import step_histogram, sweep_report
 from arrears.serving.requests import STATUS_CODES, is_accepted, judge_requests
 from arrears.sources.batches import BATCH, UpsertTable
-from arrears.streaming.feed import Feed, start
+from arrears.streaming.feed import Feed, start, state_partitions
 
 # The tables that these jobs keep, each with its key.
 REQUEST_OUTCOMES, DAILY_DECISIONS, SWEEP = "request_outcomes", "daily_decisions", "sweep"
 _KEYS = {REQUEST_OUTCOMES: ["request_date", "request_hour"], DAILY_DECISIONS: ["score_date"], SWEEP: ["step"]}
 
+_STATE_STORES = 2
+
 
 def follow_request_outcomes(
     spark: SparkSession, requests: Feed, manifest: FeatureManifest, output_dir: str, trigger: str | None = None
@@ -64,7 +66,8 @@ def follow_sweep(spark: SparkSession, scores: Feed, output_dir: str, trigger: st
     table = _table(spark, output_dir, SWEEP)
     histograms = step_histogram(labelled_scores(scores.read(spark))).writeStream.outputMode("complete")
     writer = histograms.foreachBatch(lambda histogram, number: table.write(number, sweep_report(histogram)))
-    return start(writer, output_dir, trigger)
+    with state_partitions(spark, _STATE_STORES):
+        return start(writer, output_dir, trigger)
 
 
 def read_counts(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
@@ -73,9 +76,11 @@ def read_counts(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
 
 
 def _upsert_changes(counts: DataFrame, name: str, output_dir: str, trigger: str | None) -> StreamingQuery:
-    table = _table(counts.sparkSession, output_dir, name)
+    spark = counts.sparkSession
+    table = _table(spark, output_dir, name)
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda rows, number: table.write(number, rows))
-    return start(writer, output_dir, trigger)
+    with state_partitions(spark, _STATE_STORES):
+        return start(writer, output_dir, trigger)
 
 
 def _table(spark: SparkSession, output_dir: str, name: str) -> UpsertTable:

@@ -5,20 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from arrears.features.history import PREVIOUS, installment_profile, with_credit_ratio
-from arrears.features.incremental import BureauLedger, RollupLedger
+from arrears.features.incremental import CREDIT_COLUMNS, BureauLedger, RollupLedger
 from arrears.operators.rollup import Rollup
 from arrears.schema import APPLICANT
 from arrears.sources.batches import UpsertTable
-from arrears.streaming.feed import Feed, start
+from arrears.streaming.feed import Feed, start, state_partitions
 
 
 def follow_installments(
-    spark: SparkSession, payments: Feed, output_dir: str, trigger: str | None = None
+    spark: SparkSession, payments: Feed, output_dir: str, trigger: str | None = None, state_stores: int | None = None
 ) -> StreamingQuery:
-    """Upsert the repayment profile of everyone who pays. The state is a few running figures per applicant."""
+    """Upsert the repayment profile of everyone who pays.
+
+    The state is a few running figures per applicant. The first start fixes the number of
+    ``state_stores`` that share it, by default the session's shuffle partitions.
+    """
     profiles = _profiles(spark, output_dir)
     changes = installment_profile(payments.read(spark)).writeStream.outputMode("update")
-    return start(changes.foreachBatch(lambda rows, number: profiles.write(number, rows)), output_dir, trigger)
+    with state_partitions(spark, state_stores):
+        return start(changes.foreachBatch(lambda rows, number: profiles.write(number, rows)), output_dir, trigger)
 
 
 def follow_previous(
@@ -53,7 +58,7 @@ def follow_bureau(
 
     arrivals = (
         credits.read(spark)
-        .withColumn("is_credit", F.lit(True))
+        .select(*CREDIT_COLUMNS, F.lit(True).alias("is_credit"))
         .unionByName(reports.read(spark).withColumn("is_credit", F.lit(False)), allowMissingColumns=True)
     )
     return start(arrivals.writeStream.foreachBatch(merge), output_dir, trigger)

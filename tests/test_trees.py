@@ -92,6 +92,13 @@ def test_a_bundle_replaces_an_older_one_and_loads_back(spark, tmp_path):
     }
 
 
+def test_thresholds_can_be_edited_by_hand(spark, tmp_path):
+    TOY_BUNDLE.save(spark, str(tmp_path))
+    document = tmp_path / THRESHOLD_CONFIG
+    document.write_text(document.read_text().replace("0.16", "0.2"))
+    assert Bundle.load(spark, str(tmp_path)).thresholds == Thresholds(0.2, 0.1)
+
+
 def test_an_absent_or_mixed_bundle_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Bundle.load(spark, str(tmp_path))
