@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DoubleType, NumericType, StringType, StructType
 
 from arrears.features.application import APPLICATION_FEATURES, APPLICATION_INPUTS
 from arrears.features.history import Statuses, profile_columns
@@ -83,11 +83,11 @@ class FeatureManifest:
 
     def payload(self, table: DataFrame) -> Column:
         """A row of a feature table as the JSON record of a scoring request, with every key present."""
-        values = [
-            f"{_json_text(source) if name in self.categorical else _json_number(source)} AS {quoted(name)}"
-            for name, source in self._columns_in(table).items()
-        ]
-        return F.to_json(F.expr(f"struct({', '.join(values)})"), {"ignoreNullFields": "false"})
+        columns, record = self._columns_in(table), StructType()
+        for name in self.features:
+            record.add(name, StringType() if name in self.categorical else DoubleType())
+        values = ", ".join(source if name in self.categorical else _finite(source) for name, source in columns.items())
+        return F.to_json(F.expr(f"struct({values})").cast(record), {"ignoreNullFields": "false"})
 
     def _columns_in(self, table: DataFrame) -> dict[str, str]:
         """The quoted column of each feature, matched exactly: two features may differ only by case."""
@@ -102,11 +102,7 @@ def _array_of(columns: Iterable[str], element_type: str) -> Column:
     return F.expr(f"cast(array({elements}) AS array<{element_type}>)")
 
 
-def _json_text(column: str) -> str:
-    return f"cast({column} AS string)"
-
-
-def _json_number(column: str) -> str:
-    """JSON has no infinity; the largest finite number falls on the same side of any split."""
+def _finite(column: str) -> str:
+    """JSON has neither NaN nor infinity; null and the largest finite numbers take the same branch at any split."""
     value, largest = f"cast({column} AS double)", f"{sys.float_info.max}D"
     return f"if(abs({value}) > {largest}, nanvl(signum({value}), NULL) * {largest}, {value})"

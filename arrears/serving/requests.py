@@ -94,6 +94,7 @@ def feature_problems(requests: DataFrame, manifest: FeatureManifest) -> DataFram
         F.sum(F.when(F.col("outcome") == outcome, F.col("n")).otherwise(0)).alias(name)
         for name, outcome in counts.items()
     ]
+    # The manifest's own rows have no outcome; they keep a feature without any problem in the report.
     return (
         judged.select("outcome", F.inline(F.coalesce("content", reasons)))
         .unionByName(manifest.as_table(requests.sparkSession).select("feature_name"), allowMissingColumns=True)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from arrears.functions.csv_text import MISSING_TOKENS, split_fields
 from arrears.operators.csv_records import infer_column_types, parse_file
+from arrears.operators.describe import describe_tables
 from arrears.plans.ingest import parse_application_csv
-from arrears.sources.csv_folder import describe_columns, read_csv, read_csv_folder, write_csv_folder
+from arrears.sources.csv_folder import read_csv, read_csv_folder, write_csv_folder
 from tests.samples import NAN, table
 from tests.support import keyed, records, session_settings
 
@@ -111,7 +112,7 @@ def test_loaded_columns_are_typed_and_described(spark, tmp_path):
     loaded = read_csv(spark, f"{tmp_path}/loans.csv")
 
     assert [kind for _, kind in loaded.dtypes] == ["bigint", "double", "boolean", "string", "double", "bigint"]
-    assert describe_columns(loaded).collect() == [
+    assert describe_tables(spark, {"loans": loaded}).drop("table_name").orderBy("position").collect() == [
         ("id", 1, "numeric", 21, 1, -1.0, 2.0**40, None),
         ("amount", 2, "numeric", 21, 19, 1e-7, math.inf, None),
         ("flag", 3, "boolean", 21, 1, None, None, None),
@@ -119,7 +120,7 @@ def test_loaded_columns_are_typed_and_described(spark, tmp_path):
         ("gaps", 5, "numeric", 21, 21, None, None, None),
         ("code", 6, "numeric", 21, 1, 7.0, 12.0, None),
     ]
-    empty = describe_columns(read_csv(spark, f"{tmp_path}/none.csv"))
+    empty = describe_tables(spark, {"none": read_csv(spark, f"{tmp_path}/none.csv")})
     assert empty.select("kind", "n_rows").collect() == [("numeric", 0)] * 6
 
 

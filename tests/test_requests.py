@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arrears.features.manifest import FeatureManifest
+from arrears.functions.columns import FEATURE_NAME
 from arrears.plans.preparation import training_manifest
 from arrears.plans.requests import export_request_payloads
 from arrears.serving.requests import align_records, feature_problems, judge_requests, request_fields, response_bodies
@@ -129,6 +130,13 @@ def test_payloads_carry_odd_values_unchanged(spark):
     assert [payload["a"] for payload in payloads] == [0.1 + 0.2, None, None, math.nextafter(-math.inf, 0)]
 
 
+def test_payload_keys_are_spelled_like_the_features(spark):
+    names = ("n_Active", "n_active", 'n_${a}.`b` "c"')
+    rows = spark.range(1).select(*[F.lit(i).alias(f"c{i}", metadata={FEATURE_NAME: n}) for i, n in enumerate(names)])
+    (payload,) = rows.select(FeatureManifest(names, ()).payload(rows)).first()
+    assert json.loads(payload) == {name: value for value, name in enumerate(names)}
+
+
 def test_exported_payloads_are_accepted(spark, rough_dir, tmp_path):
     manifest = training_manifest(spark, rough_dir)
     exported = export_request_payloads(spark, rough_dir, str(tmp_path))
