@@ -60,29 +60,30 @@ def with_running_totals(
     include the current row. ``BUCKET`` must take a bounded number of values. If ``rows`` is an
     aggregate, pass its input as ``unmerged``, from which buckets are summed without a large shuffle.
     """
-    place = F.struct(*by, BUCKET).alias("_place")
+    summed = rows if unmerged is None else unmerged
+    per_bucket = summed.groupBy(*by, BUCKET).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
 
-    # This window sees one row per bucket, however large the group is.
+    # These windows see one row per bucket, however large the group is.
     group = Window.partitionBy(*by).orderBy(BUCKET)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        (rows if unmerged is None else unmerged)
-        .groupBy(*by, BUCKET)
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select(
-            place,
-            *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}_before") for name in amounts],
-            *[F.sum(name).over(whole).alias(f"{name}_overall") for name in amounts],
-        )
+    carried = per_bucket.select(
+        *by,
+        BUCKET,
+        F.lit(True).alias("_carried"),
+        *[F.sum(name).over(earlier).alias(name) for name in amounts],
+        *[F.sum(name).over(whole).alias(f"{name}_overall") for name in amounts],
     )
 
-    # The window and the join both use the struct as their key, so the rows are shuffled only once.
-    so_far = Window.partitionBy("_place").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # What is carried forward becomes the first row of its bucket, so no join is needed.
+    bucket = Window.partitionBy(BUCKET, *by).orderBy(F.desc("_carried"), *order)
+    so_far = bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {name: F.sum(name).over(so_far) for name in amounts}
+    totals |= {f"{name}_overall": F.first(f"{name}_overall").over(so_far) for name in amounts}
     return (
-        rows.select("*", place)
-        .withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-        .join(offsets, "_place", "left")
-        .withColumns({name: F.col(name) + F.col(f"_{name}_before") for name in amounts})
-        .drop("_place", BUCKET, *[f"_{name}_before" for name in amounts])
+        rows.withColumns({**amounts, "_carried": F.lit(False)})
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumns(totals)
+        .where(~F.col("_carried"))
+        .drop(BUCKET, "_carried")
     )
