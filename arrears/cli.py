@@ -70,6 +70,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = jobs()[options.job]
     offered = {"output_dir": options.output_dir, "bundle_dir": options.bundle_dir, "settings": _settings(options)}
     taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    if "bundle_dir" in taken and not options.bundle_dir:
+        raise SystemExit(f"{options.job} scores with a saved model; name it with --bundle-dir")
     store(job(spark, options.data_dir, **taken), f"{options.output_dir}/result").show()
 
 

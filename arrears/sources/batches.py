@@ -2,7 +2,7 @@
 
 Each batch has its own folder and counts only once it is complete. A write therefore costs as much
 as the batch, not the table. From time to time the batches are merged into a snapshot, which keeps
-reads short. Nothing is ever deleted; folders numbered below the newest snapshot are no longer read.
+reads short. Folders numbered below the newest snapshot stay in place but are no longer read.
 """
 
 from collections.abc import Callable, Sequence

@@ -64,3 +64,8 @@ def test_run_stores_the_result_beside_the_job_output(spark, run, tiny_dir, tmp_p
     run(f"run select_thresholds --data-dir {tiny_dir} --output-dir {tmp_path}")
     document = json.loads((tmp_path / THRESHOLD_CONFIG).read_text())
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), [document])
+
+
+def test_scoring_never_falls_back_to_a_trial_model(run, tiny_dir, tmp_path):
+    with pytest.raises(SystemExit, match="--bundle-dir"):
+        run(f"run score_new_applicants --data-dir {tiny_dir} --output-dir {tmp_path}")
