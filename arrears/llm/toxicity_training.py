@@ -14,6 +14,7 @@ from arrears.llm.fuzzy_trie import ANY_ENDING, MAX_EDITS, MAX_TERM_LENGTH, Lexic
 from arrears.llm.labels import MAX_LABELLED, labelled_sample
 from arrears.llm.shingles import Similarity
 from arrears.llm.toxicity import EDIT_DISCOUNT, SIGNALS, Tokens, ToxicityModel, with_toxicity
+from arrears.operators.joins import join_lookup
 
 MAX_TERMS = 2000
 MAX_INNOCENT = 100_000
@@ -21,6 +22,8 @@ MAX_INNOCENT = 100_000
 _MIN_TERM_LENGTH = 3
 _STEM_LENGTHS = range(4, 9)
 _CONFIDENCE = 2.5
+# Trust in a term grows as its least plausible toxic share gets this far from the base rate towards 1.
+_SOME_TRUST, _FULL_TRUST = 0.2, 0.4
 _SKETCH_SIZE = 8
 _BATCH_BYTES = 2**22
 _RIDGE = 0.05
@@ -57,17 +60,18 @@ def _summed(uses: DataFrame, *keys: str) -> DataFrame:
 
 def _without_copies(examples: DataFrame) -> DataFrame:
     """Drop the examples that share half of their smallest shingles with earlier ones of the same label."""
-    sketches = stored(map_batches(examples, _sketch, "doc_id long, label boolean, shingle long"), "label-sketches")
-    firsts = sketches.groupBy("shingle", "label").agg(F.min("doc_id").alias("first_id"))
+    sketches = stored(map_batches(examples, _sketch, "doc_id long, shingle long"), "label-sketches")
+    firsts = sketches.groupBy("shingle").agg(F.min("doc_id").alias("first_id"))
     shared = F.avg((F.col("first_id") < F.col("doc_id")).cast("int")).alias("shared")
-    copies = sketches.join(firsts, ["shingle", "label"]).groupBy("doc_id").agg(shared).where(F.col("shared") >= 0.5)
+    copies = join_lookup(sketches, firsts, "shingle").groupBy("doc_id").agg(shared).where(F.col("shared") >= 0.5)
     return examples.join(F.broadcast(stored(copies.select("doc_id"), "label-copies")), "doc_id", "left_anti")
 
 
 def _sketch(batch: pa.RecordBatch) -> tuple:
     smallest = [shingles[:_SKETCH_SIZE] for shingles in Similarity().sets(batch["text"])]
     row = np.repeat(np.arange(len(batch)), [len(shingles) for shingles in smallest])
-    return batch["doc_id"].take(row), batch["label"].take(row), np.concatenate(smallest).view(np.int64)
+    labels = batch["label"].to_numpy(zero_copy_only=False)
+    return batch["doc_id"].take(row), np.concatenate(smallest).view(np.int64) ^ labels[row]
 
 
 def _count_uses(batch: pa.RecordBatch) -> tuple:
@@ -86,7 +90,8 @@ def _least_toxic_share() -> Column:
     return (toxic + spread / 2 - margin) / (toxic + clean + spread)
 
 
-def _select_terms(uses: DataFrame, base_rate: float, max_terms: int) -> list[str]:
+def _select_terms(uses: DataFrame, base_rate: float, max_terms: int) -> dict[str, float]:
+    """The best words and stems, each with the trust, up to 1, that the number of its uses allows."""
     word = F.col("word")
     whole = F.when(F.length(word).between(_MIN_TERM_LENGTH, MAX_TERM_LENGTH), word)
     stems = [F.when(F.length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit(ANY_ENDING))) for n in _STEM_LENGTHS]
@@ -95,15 +100,16 @@ def _select_terms(uses: DataFrame, base_rate: float, max_terms: int) -> list[str
     # A stem must be convincing without its most toxic word, which is a candidate of its own.
     leading = F.when(F.col("term").endswith(ANY_ENDING), F.max("toxic")).otherwise(0)
     terms = candidates.groupBy("term").agg((F.sum("toxic") - leading).alias("toxic"), F.sum("clean").alias("clean"))
-    terms = terms.withColumn("share", F.when(F.col("toxic") > 0, _least_toxic_share()))
-    chosen = terms.where(F.col("share") >= base_rate + (1 - base_rate) / 3).orderBy(F.desc("share"), "term")
-    return [row["term"] for row in chosen.limit(max_terms).collect()]
+    lead = F.when(F.col("toxic") > 0, (_least_toxic_share() - base_rate) / (1 - base_rate))
+    terms = terms.select("term", ((lead - _SOME_TRUST) / (_FULL_TRUST - _SOME_TRUST)).alias("trust"))
+    chosen = terms.where(F.col("trust") > 0).orderBy(F.desc("trust"), "term").limit(max_terms)
+    return {term: min(trust, 1.0) for term, trust in chosen.collect()}
 
 
-def _weigh_spellings(uses: DataFrame, terms: list[str], base_rate: float) -> ToxicityModel:
+def _weigh_spellings(uses: DataFrame, terms: dict[str, float], base_rate: float) -> ToxicityModel:
     """Weigh each term at each number of edits by how toxic the words that spell it so have been."""
     schema = "word string, toxic long, clean long, term long, edits long"
-    spellings = stored(map_batches(uses, partial(_spell, LexiconTrie(terms)), schema, iter), "spellings")
+    spellings = stored(map_batches(uses, partial(_spell, LexiconTrie(list(terms))), schema, iter), "spellings")
     is_innocent = (F.col("edits") > 0) & (F.col("clean") > F.greatest("toxic", F.lit(1)))
     innocent = spellings.where(is_innocent & (F.length("word") <= 2 * MAX_TERM_LENGTH)).select("word", "clean").distinct()
     innocent = innocent.orderBy(F.desc("clean"), "word").limit(MAX_INNOCENT)
@@ -113,6 +119,7 @@ def _weigh_spellings(uses: DataFrame, terms: list[str], base_rate: float) -> Tox
         shares[row["term"], row["edits"]] = (row["toxic"] + 1) / (row["toxic"] + row["clean"] + 1)
     doubt = base_rate + (1 - base_rate) / 4
     weights = np.maximum(shares - doubt, 0) / (1 - doubt) * EDIT_DISCOUNT ** np.arange(MAX_EDITS + 1)
+    weights *= np.array(list(terms.values()))[:, None]
     return ToxicityModel(dict(zip(terms, weights.tolist())), frozenset(innocent.toArrow()["word"].to_pylist()))
 
 
