@@ -1,4 +1,4 @@
-"""One count column per status, for statuses that are only known from the data."""
+"""Counts per status, as columns or as one list, for statuses that are only known from the data."""
 
 import hashlib
 import re
@@ -42,10 +42,14 @@ class StatusPivot:
         readable = re.sub("[^a-z0-9]+", "_", status.lower()).strip("_")[:40]
         return self.feature_name(f"{readable}_{hashlib.sha256(status.encode()).hexdigest()[:10]}")
 
+    def seen(self, rows: DataFrame) -> DataFrame:
+        """The statuses in ``rows``, however many, as a table."""
+        return rows.select(self._status().alias(self.source)).dropna().distinct()
+
     def discover(self, rows: DataFrame) -> tuple[str, ...]:
         """The statuses in ``rows``, in code point order; fails if they are too many to be columns."""
         limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-        found = rows.select(self._status()).dropna().distinct().limit(limit + 1).collect()
+        found = self.seen(rows).limit(limit + 1).collect()
         if len(found) > limit:
             raise ValueError(f"{self.source} has more than {limit} statuses (spark.sql.pivotMaxValues)")
         return tuple(sorted(status for (status,) in found))
@@ -86,10 +90,27 @@ class StatusPivot:
         has_status = F.col(self.column_name(statuses[0])).isNotNull()
         return F.when(has_status, F.array(*entries)).alias(self.list_name)
 
+    def own_counts(self, count: Column) -> Column:
+        """Aggregate over one row per status: a map from just the statuses that a group has to their ``count``."""
+        entry = F.when(self._status().isNotNull(), F.struct(self._status(), count))
+        return F.map_from_entries(F.collect_list(entry)).alias(self.list_name)
+
+    def completed(self, table: DataFrame, seen: DataFrame) -> DataFrame:
+        """Turn the ``own_counts`` in ``table`` into what ``as_list`` gives, with a 0 for every other status ``seen``.
+
+        The plan does not depend on the statuses, and their list is no larger than each row of the result.
+        """
+        statuses = F.sort_array(F.collect_list(F.struct(self.source, F.lit(0).cast("bigint"))))
+        zeros, own = seen.agg(F.map_from_entries(statuses)).scalar(), F.col(self.list_name)
+        filled = F.map_zip_with("_zeros", own, lambda _, zero, count: F.coalesce(count, zero))
+        listed = F.when(F.size(own) > 0, F.map_entries(filled).cast(_LIST_TYPE))
+        return table.withColumn("_zeros", zeros).withColumn(self.list_name, listed).drop("_zeros")
+
     def as_rows(self, table: DataFrame, key: str) -> DataFrame:
-        """One row per count in ``table``: ``key``, ``status``, ``feature_name`` and ``n``."""
+        """One row per entry of the lists in ``table``: ``key``, ``status``, ``feature_name`` and ``n``."""
         name = F.concat(F.lit(self.prefix), "status", F.lit(_SUFFIX)).alias("feature_name")
-        return table.select(key, F.inline(self.as_list(table))).select(key, "status", name, "n")
+        entries = table.select(key, F.inline_outer(self.list_name)).dropna(subset="status")
+        return entries.select(key, "status", name, "n")
 
     def _status(self) -> Column:
         return F.col(self.source).cast("string")

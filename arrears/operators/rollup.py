@@ -1,7 +1,7 @@
 """Child-to-parent aggregation, in one go or from subtotals that arrive over time."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -68,40 +68,58 @@ class Rollup:
         """Names of the measures, in output order."""
         return [measure.name for measure in self.measures]
 
+    @property
+    def grain(self) -> list[str]:
+        """The columns that identify a row of subtotals."""
+        return [self.key, self.pivot.source] if self.pivot else [self.key]
+
     @property
     def inputs(self) -> list[str]:
         """The columns that child rows must have."""
-        return list(dict.fromkeys([*self._grain(), *(measure.source for measure in self.measures)]))
+        return list(dict.fromkeys([*self.grain, *(measure.source for measure in self.measures)]))
 
     def statuses(self, rows: DataFrame) -> tuple[str, ...]:
         """The statuses that occur together with a key."""
         return self.pivot.discover(self._keyed(rows)) if self.pivot else ()
 
+    def seen(self, rows: DataFrame) -> DataFrame:
+        """``statuses`` as a table, which has no limit."""
+        return self.pivot.seen(self._keyed(rows))
+
     def apply(self, rows: DataFrame, statuses: Sequence[str] = ()) -> DataFrame:
         """Aggregate child rows, batch or streaming, with one count column for each of ``statuses``."""
         counts = self.pivot.counts(statuses, F.lit(1)) if self.pivot else []
         return self._keyed(rows).groupBy(self.key).agg(*[m.over_rows() for m in self.measures], *counts)
 
+    def apply_listed(self, rows: DataFrame, seen: DataFrame) -> DataFrame:
+        """Aggregate child rows with one list of counts for the statuses ``seen``, however many those are."""
+        return self.pivot.completed(self.finish_sparse(self.subtotals(rows)), seen)
+
     def status_cells(self, rows: DataFrame) -> DataFrame:
         """The status counts in long form, zeros included: ``key``, ``status``, ``feature_name`` and ``n``."""
-        counts = self.pivot.counts(self.statuses(rows), F.lit(1))
-        return self.pivot.as_rows(self._keyed(rows).groupBy(self.key).agg(F.count("*"), *counts), self.key)
+        counted = replace(self, measures=())
+        return self.pivot.as_rows(counted.apply_listed(rows, self.seen(rows)), self.key)
 
     def subtotals(self, rows: DataFrame) -> DataFrame:
         """Reduce child rows to mergeable figures per key and status."""
         figures = [part.over_rows() for part in self._parts()]
-        return self._keyed(rows).groupBy(*self._grain()).agg(F.count("*").alias(_ROWS), *figures)
+        return self._keyed(rows).groupBy(*self.grain).agg(F.count("*").alias(_ROWS), *figures)
 
     def merge(self, subtotals: DataFrame) -> DataFrame:
         """Reduce the subtotals of several deliveries to one row per key and status again."""
         figures = [part.over_subtotals() for part in self._parts()]
-        return subtotals.groupBy(*self._grain()).agg(F.sum(_ROWS).alias(_ROWS), *figures)
+        return subtotals.groupBy(*self.grain).agg(F.sum(_ROWS).alias(_ROWS), *figures)
 
     def finish(self, subtotals: DataFrame, statuses: Sequence[str] = ()) -> DataFrame:
         """What ``apply`` gives for all the rows behind ``subtotals``."""
         counts = self.pivot.counts(statuses, F.col(_ROWS)) if self.pivot else []
         return subtotals.groupBy(self.key).agg(*[m.over_subtotals() for m in self.measures], *counts)
 
+    def finish_sparse(self, subtotals: DataFrame) -> DataFrame:
+        """The measures and the pivot's ``own_counts``, from subtotals with one row per key and status."""
+        measures = [measure.over_subtotals() for measure in self.measures]
+        return subtotals.groupBy(self.key).agg(*measures, self.pivot.own_counts(F.col(_ROWS)))
+
     def listed(self, table: DataFrame) -> list[Column | str]:
         """This rollup's columns of ``table``, with the status counts folded into one list."""
         return [*self.measure_names, *([self.pivot.as_list(table)] if self.pivot else [])]
@@ -109,8 +127,5 @@ class Rollup:
     def _keyed(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(self.key).isNotNull())
 
-    def _grain(self) -> list[str]:
-        return [self.key, self.pivot.source] if self.pivot else [self.key]
-
     def _parts(self) -> list[Measure]:
         return list(dict.fromkeys(part for measure in self.measures for part in measure.parts()))

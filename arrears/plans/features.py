@@ -8,9 +8,7 @@ from arrears.features.history import (
     BUREAU,
     MAIN_STATUSES,
     PREVIOUS,
-    bureau_profile,
     installment_profile,
-    previous_profile,
     with_balance,
     with_credit_ratio,
     with_payment_behaviour,
@@ -79,8 +77,7 @@ def bureau_with_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def bureau_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bureau profile of every credit holder, with a count for each status in the data."""
     bureau = read_table(spark, data_dir, "bureau")
-    profile = bureau_profile(bureau, read_table(spark, data_dir, "bureau_balance"), BUREAU.statuses(bureau))
-    return profile.select(APPLICANT, *BUREAU.listed(profile))
+    return BUREAU.apply_listed(with_balance(bureau, read_table(spark, data_dir, "bureau_balance")), BUREAU.seen(bureau))
 
 
 def bureau_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +88,7 @@ def bureau_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def previous_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of every applicant's earlier applications, with a count for each status in the data."""
     previous = read_table(spark, data_dir, "previous_application")
-    profile = previous_profile(previous, PREVIOUS.statuses(previous))
-    return profile.select(APPLICANT, *PREVIOUS.listed(profile))
+    return PREVIOUS.apply_listed(with_credit_ratio(previous), PREVIOUS.seen(previous))
 
 
 def previous_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,14 @@
 import pytest
 
 from arrears.features.application import APPLICATION_FEATURES, with_application_features
-from arrears.features.history import BUREAU, CREDIT_STATUS, Statuses, profile_columns, with_payment_behaviour
+from arrears.features.history import (
+    BUREAU,
+    CREDIT_STATUS,
+    Statuses,
+    profile_columns,
+    with_balance,
+    with_payment_behaviour,
+)
 from arrears.features.manifest import FeatureManifest, MissingColumnsError
 from arrears.features.table import feature_overview, feature_table, history_profiles, with_profiles
 from arrears.plans.features import build_feature_table
@@ -118,7 +125,16 @@ def test_frozen_statuses_ignore_the_data(spark):
     assert "buro_status_Sold_count" not in rows[1]
 
 
-def test_too_many_statuses_fail_clearly(spark):
+def test_status_lists_and_cells_have_no_limit(spark):
+    statuses = sorted(f"status {number}" for number in range(10_500))
+    past = history(spark, bureau=[*(credit(1, status) for status in statuses), credit(2, statuses[7]), credit(3, None)])
+    listed = keyed(BUREAU.apply_listed(with_balance(*past[:2]), BUREAU.seen(past.bureau)), "sk_id_curr")
+    assert listed[2]["buro_status_counts"] == [{"status": status, "n": status == statuses[7]} for status in statuses]
+    assert listed[3]["buro_status_counts"] is None
+    assert BUREAU.status_cells(past.bureau).selectExpr("count(*)", "sum(n)").first() == (21_000, 10_501)
+
+
+def test_too_many_statuses_for_columns_fail_clearly(spark):
     past = history(spark, bureau=[credit(1, status) for status in ODD_STATUSES])
     with session_settings(spark, {"spark.sql.pivotMaxValues": 3}), pytest.raises(ValueError, match="credit_active"):
         BUREAU.statuses(past.bureau)
