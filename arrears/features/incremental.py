@@ -44,42 +44,60 @@ class RollupLedger:
 
     def __init__(self, spark: SparkSession, path: str, rollup: Rollup) -> None:
         self._rollup = rollup
-        self._subtotals = BatchLog(spark, path, rollup.merge)
+        self._subtotals = BatchLog(spark, path, rollup.merge, key=rollup.key)
+        self._statuses = _status_log(spark, path)
 
     def add(self, number: int, rows: DataFrame) -> DataFrame:
         """Record delivery ``number`` and return the keys that it touches."""
-        return self._subtotals.write(number, self._rollup.subtotals(rows)).select(self._rollup.key).distinct()
+        subtotals = self._subtotals.write(number, self._rollup.subtotals(rows))
+        if self._rollup.pivot:
+            self._statuses.write(number, self._rollup.seen(subtotals))
+        return subtotals.select(self._rollup.key).distinct()
 
     def profile(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rollup of ``keys``, or of all keys, with a count for every status seen so far."""
-        subtotals = self._subtotals.read()
-        return self._rollup.finish(_restricted(subtotals, keys), self._rollup.statuses(subtotals))
+        statuses = self._rollup.pivot.discover(self._statuses.read()) if self._rollup.pivot else ()
+        return self._rollup.finish(self._subtotals.lookup(keys), statuses)
 
 
 class BureauLedger:
-    """Credits and the subtotals of their monthly reports, which may arrive in either order."""
+    """Credits and the subtotals of their monthly reports, which may arrive in either order.
+
+    Credits are laid out by holder, and their holders and reports by credit, so a delivery reads only what it touches.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._credits = BatchLog(spark, f"{path}/credits")
+        self._credits = BatchLog(spark, f"{path}/credits", key=APPLICANT)
+        self._holders = BatchLog(spark, f"{path}/holders", DataFrame.distinct, key=CREDIT)
         self._reports = RollupLedger(spark, f"{path}/reports", BALANCE)
+        self._statuses = _status_log(spark, path)
 
     def add(self, number: int, bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:
         """Record delivery ``number`` and return the holders of its credits and of the credits it reports on."""
         held = nan_to_null(bureau.select(*CREDIT_COLUMNS)).where(F.col(APPLICANT).isNotNull())
-        opened, reported = run_together(
+        opened, reported, *_ = run_together(
             self._spark,
-            lambda: self._credits.write(number, held),
+            lambda: self._holders.write(number, held.select(CREDIT, APPLICANT)),
             lambda: self._reports.add(number, nan_to_null(bureau_balance)),
+            lambda: self._credits.write(number, held),
+            lambda: self._statuses.write(number, BUREAU.seen(held)),
         )
-        return opened.unionByName(_restricted(self._credits.read(), reported)).select(APPLICANT).distinct()
+        return opened.unionByName(self._holders.lookup(reported)).select(APPLICANT).distinct()
+
+    def credits(self, keys: DataFrame | None = None) -> DataFrame:
+        """The credits of the holders ``keys``, or of all, with the current statistics of their reports."""
+        credits = self._credits.lookup(keys)
+        balance = self._reports.profile(None if keys is None else credits.select(CREDIT).distinct())
+        return join_lookup(credits, balance, CREDIT)
+
+    def statuses(self) -> DataFrame:
+        """Every status seen so far."""
+        return self._statuses.read().distinct()
 
     def profile(self, keys: DataFrame | None = None) -> DataFrame:
         """The current bureau profile of ``keys``, or of all holders, with a count for every status seen so far."""
-        all_credits = self._credits.read()
-        credits = _restricted(all_credits, keys)
-        balance = self._reports.profile(None if keys is None else credits.select(CREDIT).distinct())
-        return BUREAU.apply(join_lookup(credits, balance, CREDIT), BUREAU.statuses(all_credits))
+        return BUREAU.apply(self.credits(keys), CREDIT_STATUS.discover(self.statuses()))
 
 
 class FeatureStore:
@@ -144,9 +162,8 @@ class FeatureStore:
         return run_concurrently(self._spark, lambda ledger: ledger.profile(keys), ledgers)
 
 
-def _restricted(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    """The rows that match the one-column table ``keys``, or all rows without one."""
-    return rows if keys is None else join_lookup(rows, keys, keys.columns[0], "semi")
+def _status_log(spark: SparkSession, ledger_path: str) -> BatchLog:
+    return BatchLog(spark, f"{ledger_path}/statuses", DataFrame.distinct)
 
 
 def _engineered_columns(stored: DataFrame) -> list[str]:

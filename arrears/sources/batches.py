@@ -2,7 +2,8 @@
 
 Each batch has its own folder and counts only once it is complete. A write therefore costs as much
 as the batch, not the table. From time to time the batches are merged into a snapshot, which keeps
-reads short. Folders numbered below the newest snapshot stay in place but are no longer read.
+reads short. Folders numbered below the newest snapshot are no longer read. Of the snapshots that a
+log has written itself, it keeps the last two, so that a read in progress can finish.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,16 +11,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arrears.operators.joins import join_lookup
 from arrears.sources import files
 
 BATCH = "batch"
 SNAPSHOT_EVERY = 16
+MAX_PUSHED_KEYS = 10_000
 
 _SNAPSHOT = "snapshot"
 
 
 class BatchLog:
-    """Rows appended batch by batch; ``merge`` may shrink them whenever a snapshot is taken."""
+    """Rows appended batch by batch; ``merge`` may shrink them whenever a snapshot is taken.
+
+    With an integer ``key``, every file is sorted by it, so that ``lookup`` reads only the pages that it needs.
+    """
 
     def __init__(
         self,
@@ -27,24 +33,39 @@ class BatchLog:
         path: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         snapshot_every: int = SNAPSHOT_EVERY,
+        key: str | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
         self._merge = merge
         self._snapshot_every = snapshot_every
+        self._key = key
+        self._own_snapshots: list[str] = []
 
     def write(self, number: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as batch ``number``, replacing an earlier attempt at it, and return them as stored."""
         folder = self._folder(BATCH, number)
-        _write_with_marker(rows, folder)
+        self._write_with_marker(rows, folder)
         if len(self._live_folders()) > self._snapshot_every:
-            _write_with_marker(self._merge(self.read()), self._folder(_SNAPSHOT, number))
+            self._take_snapshot(self._folder(_SNAPSHOT, number))
         return self._spark.read.schema(rows.schema).parquet(folder)
 
     def read(self) -> DataFrame:
         """The rows of all complete batches. Columns that a batch lacks are null in its rows."""
         return self._read(self._live_folders())
 
+    def lookup(self, keys: DataFrame | None) -> DataFrame:
+        """The rows whose key is in the one-column table ``keys``, or all rows without one.
+
+        Up to ``MAX_PUSHED_KEYS`` keys become a filter of the scan; more are joined.
+        """
+        if keys is None:
+            return self.read()
+        few = keys.dropna().limit(MAX_PUSHED_KEYS + 1).collect()
+        if len(few) > MAX_PUSHED_KEYS:
+            return join_lookup(self.read(), keys, self._key, "semi")
+        return self.read().where(f"{self._key} IN ({', '.join(f'{key:d}' for (key,) in few) or 'NULL'})")
+
     def has(self, number: int) -> bool:
         """Whether batch ``number`` is complete."""
         return self._is_complete(BATCH, number)
@@ -53,6 +74,17 @@ class BatchLog:
         """The highest complete batch number."""
         return self._newest(BATCH)
 
+    def _take_snapshot(self, folder: str) -> None:
+        merged = self._merge(self.read())
+        self._write_with_marker(merged.repartitionByRange(self._key) if self._key else merged, folder)
+        self._own_snapshots.append(folder)
+        if len(self._own_snapshots) > 2:
+            files.remove_own_folder(self._spark, self._own_snapshots.pop(0))
+
+    def _write_with_marker(self, rows: DataFrame, folder: str) -> None:
+        writer = (rows.sortWithinPartitions(self._key) if self._key else rows).write.mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+
     def _live_folders(self) -> list[str]:
         snapshot = self._newest(_SNAPSHOT)
         later = [n for n in self._numbers(BATCH) if (snapshot is None or n > snapshot) and self.has(n)]
@@ -79,7 +111,7 @@ class BatchLog:
 
 
 class UpsertTable(BatchLog):
-    """One row per non-null key: the one from the highest batch, whose number is in the column ``BATCH``."""
+    """One row per key, null or not: the one from the highest batch, whose number is in the column ``BATCH``."""
 
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
@@ -101,8 +133,5 @@ class UpsertTable(BatchLog):
         oldest, changes = reader.parquet(folders[0]), reader.parquet(*folders[1:])
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(BATCH)))
         newest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return newest.unionByName(oldest.join(changes.select(*self._keys), self._keys, "anti"))
-
-
-def _write_with_marker(rows: DataFrame, folder: str) -> None:
-    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        is_changed = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self._keys]
+        return newest.unionByName(oldest.alias("old").join(changes.alias("new"), is_changed, "anti"))

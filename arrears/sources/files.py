@@ -27,6 +27,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has itself written during this run and no longer needs."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def write_document(spark: SparkSession, path: str, document: dict[str, Any], indent: int | None = 2) -> None:
     """Write one JSON file, creating its folder and replacing an older version."""
     content = json.dumps(document, indent=indent, ensure_ascii=False, allow_nan=False).encode()

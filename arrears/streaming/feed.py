@@ -6,8 +6,6 @@ folder continues where it stopped, and every sink ignores or overwrites a replay
 No job has a watermark, because late rows must still count.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,16 +35,15 @@ def start(writer: DataStreamWriter, output_dir: str, trigger: str | None) -> Str
     return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**timing).start()
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Give a query that first starts in this block ``count`` state stores, not one per shuffle partition.
+def stateful_session(spark: SparkSession, state_stores: int | None) -> SparkSession:
+    """A copy of the session in which a query first starts with that many state stores, not one per shuffle partition.
 
     Every store is committed in every batch, even if it is empty, and Spark never merges them.
     """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count or usual)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    if state_stores is None:
+        return spark
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", state_stores)
+    return own

@@ -13,7 +13,7 @@ from arrears.operators.ranking import has_score, labelled_scores
 from arrears.operators.thresholds import step_histogram, sweep_report
 from arrears.serving.requests import STATUS_CODES, is_accepted, judge_requests
 from arrears.sources.batches import BATCH, UpsertTable
-from arrears.streaming.feed import Feed, start, state_partitions
+from arrears.streaming.feed import Feed, start, stateful_session
 
 # The tables that these jobs keep, each with its key.
 REQUEST_OUTCOMES, DAILY_DECISIONS, SWEEP = "request_outcomes", "daily_decisions", "sweep"
@@ -27,7 +27,7 @@ def follow_request_outcomes(
 ) -> StreamingQuery:
     """Keep ``REQUEST_OUTCOMES``: calls by outcome, and accepted records, for each hour of receipt."""
     hourly = (
-        judge_requests(requests.read(spark), manifest)
+        judge_requests(_read(spark, requests), manifest)
         .groupBy(F.to_date("received_at").alias("request_date"), F.hour("received_at").alias("request_hour"))
         .agg(
             F.count("*").alias("n_requests"),
@@ -48,7 +48,7 @@ def follow_daily_decisions(
     """Keep ``DAILY_DECISIONS``: the loans scored, their mean probability and those flagged, for each date."""
     score = F.col("score")
     daily = (
-        scores.read(spark)
+        _read(spark, scores)
         .where(F.col("scored_at").isNotNull() & has_score())
         .groupBy(F.to_date("scored_at").alias("score_date"))
         .agg(
@@ -64,10 +64,9 @@ def follow_daily_decisions(
 def follow_sweep(spark: SparkSession, scores: Feed, output_dir: str, trigger: str | None = None) -> StreamingQuery:
     """Keep ``SWEEP``: precision, recall and F1 at every candidate threshold, over all labelled scores so far."""
     table = _table(spark, output_dir, SWEEP)
-    histograms = step_histogram(labelled_scores(scores.read(spark))).writeStream.outputMode("complete")
+    histograms = step_histogram(labelled_scores(_read(spark, scores))).writeStream.outputMode("complete")
     writer = histograms.foreachBatch(lambda histogram, number: table.write(number, sweep_report(histogram)))
-    with state_partitions(spark, _STATE_STORES):
-        return start(writer, output_dir, trigger)
+    return start(writer, output_dir, trigger)
 
 
 def read_counts(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
@@ -75,12 +74,14 @@ def read_counts(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     return _table(spark, output_dir, name).read().drop(BATCH)
 
 
+def _read(spark: SparkSession, feed: Feed) -> DataFrame:
+    return feed.read(stateful_session(spark, _STATE_STORES))
+
+
 def _upsert_changes(counts: DataFrame, name: str, output_dir: str, trigger: str | None) -> StreamingQuery:
-    spark = counts.sparkSession
-    table = _table(spark, output_dir, name)
+    table = _table(counts.sparkSession, output_dir, name)
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda rows, number: table.write(number, rows))
-    with state_partitions(spark, _STATE_STORES):
-        return start(writer, output_dir, trigger)
+    return start(writer, output_dir, trigger)
 
 
 def _table(spark: SparkSession, output_dir: str, name: str) -> UpsertTable:

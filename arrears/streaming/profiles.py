@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from arrears.features.history import PREVIOUS, installment_profile, with_credit_ratio
-from arrears.features.incremental import CREDIT_COLUMNS, BureauLedger, RollupLedger
+from arrears.features.history import BUREAU, PREVIOUS, installment_profile, with_credit_ratio
+from arrears.features.incremental import CREDIT_COLUMNS, BureauLedger
 from arrears.operators.rollup import Rollup
 from arrears.schema import APPLICANT
-from arrears.sources.batches import UpsertTable
-from arrears.streaming.feed import Feed, start, state_partitions
+from arrears.sources.batches import BATCH, UpsertTable
+from arrears.streaming.feed import Feed, start, stateful_session
 
 
 def follow_installments(
@@ -20,26 +20,19 @@ def follow_installments(
     The state is a few running figures per applicant. The first start fixes the number of
     ``state_stores`` that share it, by default the session's shuffle partitions.
     """
-    profiles = _profiles(spark, output_dir)
-    changes = installment_profile(payments.read(spark)).writeStream.outputMode("update")
-    with state_partitions(spark, state_stores):
-        return start(changes.foreachBatch(lambda rows, number: profiles.write(number, rows)), output_dir, trigger)
+    changes = installment_profile(payments.read(stateful_session(spark, state_stores)))
+    return _upsert_changes(changes, _profiles(spark, output_dir), output_dir, trigger)
 
 
 def follow_previous(
-    spark: SparkSession, decisions: Feed, output_dir: str, trigger: str | None = None
+    spark: SparkSession, decisions: Feed, output_dir: str, trigger: str | None = None, state_stores: int | None = None
 ) -> StreamingQuery:
-    """Upsert the profile of everyone whose application is decided.
+    """Upsert the subtotals of everyone whose application is decided.
 
-    A new status adds a column, which the fixed schema of streaming state cannot take, so the
-    subtotals are kept in a ledger instead.
+    Spark's state and the stored table have a row per applicant and status, so a new status changes no schema.
     """
-    ledger, profiles = RollupLedger(spark, f"{output_dir}/ledger", PREVIOUS), _profiles(spark, output_dir)
-
-    def merge(batch: DataFrame, number: int) -> None:
-        profiles.write(number, ledger.profile(ledger.add(number, with_credit_ratio(batch))))
-
-    return start(decisions.read(spark).writeStream.foreachBatch(merge), output_dir, trigger)
+    changes = PREVIOUS.subtotals(with_credit_ratio(decisions.read(stateful_session(spark, state_stores))))
+    return _upsert_changes(changes, _subtotals(spark, output_dir), output_dir, trigger)
 
 
 def follow_bureau(
@@ -50,11 +43,12 @@ def follow_bureau(
     Reports are reduced to a row per credit as they come and wait in a ledger, however long their
     credit takes. A stream-to-stream join would have to keep every report in state for ever.
     """
-    ledger, profiles = BureauLedger(spark, f"{output_dir}/ledger"), _profiles(spark, output_dir)
+    ledger, profiles = _ledger(spark, output_dir), _profiles(spark, output_dir)
     is_credit = F.col("is_credit")
 
     def merge(batch: DataFrame, number: int) -> None:
-        profiles.write(number, ledger.profile(ledger.add(number, batch.where(is_credit), batch.where(~is_credit))))
+        touched = ledger.add(number, batch.where(is_credit), batch.where(~is_credit))
+        profiles.write(number, BUREAU.finish_sparse(BUREAU.subtotals(ledger.credits(touched))))
 
     arrivals = (
         credits.read(spark)
@@ -66,10 +60,24 @@ def follow_bureau(
 
 def read_profiles(spark: SparkSession, output_dir: str, rollup: Rollup) -> DataFrame:
     """The current table of the job that follows ``rollup``, with a list entry for every status seen so far."""
-    stored = _profiles(spark, output_dir).read()
-    if rollup.pivot:
-        stored = rollup.pivot.fill_later_statuses(stored)
-    return stored.select(APPLICANT, *rollup.listed(stored))
+    if rollup == PREVIOUS:
+        subtotals = _subtotals(spark, output_dir).read()
+        return rollup.pivot.completed(rollup.finish_sparse(subtotals), rollup.seen(subtotals))
+    stored = _profiles(spark, output_dir).read().drop(BATCH)
+    return rollup.pivot.completed(stored, _ledger(spark, output_dir).statuses()) if rollup == BUREAU else stored
+
+
+def _upsert_changes(changes: DataFrame, table: UpsertTable, output_dir: str, trigger: str | None) -> StreamingQuery:
+    writer = changes.writeStream.outputMode("update").foreachBatch(lambda rows, number: table.write(number, rows))
+    return start(writer, output_dir, trigger)
+
+
+def _ledger(spark: SparkSession, output_dir: str) -> BureauLedger:
+    return BureauLedger(spark, f"{output_dir}/ledger")
+
+
+def _subtotals(spark: SparkSession, output_dir: str) -> UpsertTable:
+    return UpsertTable(spark, f"{output_dir}/subtotals", PREVIOUS.grain)
 
 
 def _profiles(spark: SparkSession, output_dir: str) -> UpsertTable:

@@ -5,7 +5,7 @@ import pytest
 from arrears.features.history import PREVIOUS, previous_profile, with_credit_ratio
 from arrears.features.incremental import FeatureStore
 from arrears.features.table import feature_table
-from arrears.sources.batches import BatchLog, UpsertTable
+from arrears.sources.batches import MAX_PUSHED_KEYS, BatchLog, UpsertTable
 from tests.samples import GAPPY_HISTORY, applicants, history, table
 from tests.support import assert_same_rows, keyed
 
@@ -70,6 +70,25 @@ def test_upserts_keep_the_newest_row_across_snapshots(spark, tmp_path):
     assert (tmp_path / "snapshot-10").exists()
 
 
+def test_a_log_retires_only_the_snapshots_that_it_wrote(spark, tmp_path):
+    for numbers in (range(2), range(2, 7)):
+        log = BatchLog(spark, str(tmp_path), snapshot_every=1)
+        for number in numbers:
+            log.write(number, spark.range(number, number + 1))
+    assert sorted(path.name for path in tmp_path.glob("snapshot-*")) == ["snapshot-1", "snapshot-5", "snapshot-6"]
+    assert log.read().count() == 7
+
+
+def test_one_key_reads_a_small_part_of_a_large_ledger(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), key="key")
+    log.write(0, spark.range(0, 2_000_000, numPartitions=2).selectExpr("id * 7919 % 500000 AS key"))
+    found = log.lookup(spark.range(77, 78).toDF("key"))
+    assert found.collect() == [(77,)] * 4
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 0.05 * 2_000_000
+    assert log.lookup(spark.range(2 * MAX_PUSHED_KEYS).toDF("key")).count() == 8 * MAX_PUSHED_KEYS
+
+
 def test_an_unfinished_batch_is_not_read(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -22,7 +22,7 @@ from arrears.operators.ranking import labelled_scores
 from arrears.operators.thresholds import step_histogram, sweep_report
 from arrears.serving.scorer import ANSWER_COLUMNS, Scorer
 from arrears.streaming import monitoring, profiles, scoring
-from arrears.streaming.feed import Feed
+from arrears.streaming.feed import Feed, stateful_session
 from tests.samples import GAPPY_HISTORY, NAN, TOY_BUNDLE, applicants, history, requests, table
 from tests.support import assert_same_rows, session_settings
 
@@ -62,6 +62,13 @@ def listed(profile, rollup):
     return profile.select("sk_id_curr", *rollup.listed(profile))
 
 
+def test_state_stores_are_set_in_a_copy_of_the_session(spark):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        own = stateful_session(spark, 2)
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (spark, own)] == ["8", "2"]
+    assert own.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
 def test_repayment_profiles(spark, deliver, output_dir):
     rows = GAPPY_HISTORY["installments_payments"]
     early, late = (history(spark, installments_payments=part).installments_payments for part in (rows, rows[:2]))
