@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import random
 
 import pytest
 from hypothesis import given
@@ -13,10 +14,12 @@ from arrears.functions.csv_text import MISSING_TOKENS, split_fields
 from arrears.operators.csv_records import infer_column_types, parse_file
 from arrears.operators.describe import describe_tables
 from arrears.plans.ingest import parse_application_csv
+from arrears.sources.csv_files import DamagedCsvError, admit_csv_files
 from arrears.sources.csv_folder import read_csv, read_csv_folder, write_csv_folder
 from tests.samples import NAN, table
 from tests.support import keyed, records, session_settings
 
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
 AWKWARD_TEXT = st.text(alphabet='ab ,"\n\r\t\\#é霧', max_size=8)
 
 
@@ -124,14 +127,49 @@ def test_loaded_columns_are_typed_and_described(spark, tmp_path):
     assert empty.select("kind", "n_rows").collect() == [("numeric", 0)] * 6
 
 
-@pytest.mark.parametrize(("note", "is_split"), [("one line", True), ("two\nlines", False)])
-def test_a_large_file_is_split_only_where_that_is_safe(spark, tmp_path, note, is_split):
+@pytest.mark.parametrize("note", ["one line", "two\nlines", '\r\n""\n' * 300], ids=["plain", "break", "long"])
+def test_a_large_file_is_shared_between_tasks_whatever_its_fields_hold(spark, tmp_path, note):
     path = tmp_path / "notes.csv"
-    path.write_text("id,note\r\n" + "".join(f'{number},"{note}"\r\n' for number in range(500)), newline="")
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+    lines = ["id,size,note", *(f'{n},5","{note * (n % 50 == 0)}\n"' for n in range(200)), ""]
+    path.write_text("\r\n".join(lines), newline="")
+    with session_settings(spark, SMALL_SPLITS):
         loaded = read_csv(spark, str(path))
-        assert (loaded.rdd.getNumPartitions() > 1) == is_split
-        assert sorted(loaded.collect()) == [(number, note) for number in range(500)]
+    assert len(loaded.inputFiles()) > 2
+    assert sorted(loaded.collect()) == [(n, '5"', note.replace('""', '"') * (n % 50 == 0) + "\n") for n in range(200)]
+
+
+@pytest.mark.parametrize("damage", ['11,"never closed,7', "11,b,c,7", '11,"b"c,7'])
+def test_a_damaged_file_is_refused_with_its_line(spark, tmp_path, damage):
+    lines = ["id,note,x", '1,"two\nlines",3', damage, *(f"{n},a,{n}" for n in range(300))]
+    (tmp_path / "loans.csv").write_text("\n".join(lines))
+    with session_settings(spark, SMALL_SPLITS), pytest.raises(DamagedCsvError, match="loans.csv at line 4"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_files_are_admitted_or_refused_like_by_a_strict_reader(spark, tmp_path):
+    draw, folder, expected = random.Random(0), tmp_path / "files", {}
+    fields = ["a", "", "NA", 'é"', '"a,b"', '"\n\n"', '"""\n,"', '""'] * 15 + ['"open', '"a"b', "1,2,3"]
+    folder.mkdir()
+    for number in range(60):
+        text = "x,y,z\n" + "".join(",".join(draw.choices(fields, k=draw.randrange(4))) + "\n" for _ in range(number))
+        (folder / f"{number}.csv").write_text(text)
+        reader, values, line, error_line = csv.reader(io.StringIO(text), strict=True), [], 1, None
+        try:
+            for record in reader:
+                if len(record) > 3:
+                    raise csv.Error
+                values += [*record, "", ""][:3] if record and line > 1 else []
+                line = reader.line_num + 1
+        except csv.Error:
+            error_line = line
+        known = [value for value in values if value not in MISSING_TOKENS]
+        counts = [None] * 3 if error_line else [len(values) // 3, len(values) - len(known), sum(map(len, known))]
+        expected[f"{number}.csv"] = ("x,y,z", error_line is None, error_line, *counts)
+
+    with session_settings(spark, SMALL_SPLITS | {"spark.sql.files.maxPartitionBytes": 200}):
+        report = admit_csv_files(spark, str(folder), str(tmp_path / "out")).collect()
+    assert {row.file.rpartition("/")[2]: row[1:] for row in report} == expected
+    assert spark.read.parquet(str(tmp_path / "out" / "rows")).count() == sum(row.n_rows or 0 for row in report) > 0
 
 
 def test_parts_in_different_column_orders_bind_by_name(spark, tmp_path):
