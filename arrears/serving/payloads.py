@@ -22,7 +22,6 @@ OK, MISSING_FEATURES, BAD_VALUE, MALFORMED = "ok", "missing_features", "bad_valu
 
 FIELD_SCHEMA = pa.schema(
     {
-        "request_id": pa.int64(),
         "record_no": pa.int32(),
         "field_name": pa.string(),
         "value_kind": pa.string(),
@@ -92,21 +91,22 @@ def empty_counts(records: list[Record], features: Sequence[str]) -> list[tuple[s
 
 
 def field_batches(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of request ids and payloads into batches of ``FIELD_SCHEMA``."""
+    """Turn batches of request ids and payloads into batches of those ids and ``FIELD_SCHEMA``."""
     rows: list[tuple] = []
     for batch in requests:
+        schema = FIELD_SCHEMA.insert(0, batch.schema[0])
         for request_id, payload in zip(*batch.to_pydict().values(), strict=True):
             for record_no, record in enumerate(parse_records(payload) or (), start=1):
                 rows += [(request_id, record_no, _text(name), *_describe(value)) for name, value in record.items()]
             if len(rows) >= _FIELDS_PER_BATCH:
-                yield _field_batch(rows)
+                yield _field_batch(rows, schema)
                 rows = []
     if rows:
-        yield _field_batch(rows)
+        yield _field_batch(rows, schema)
 
 
-def _field_batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(FIELD_SCHEMA)))
+def _field_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
 def _describe(value: Any) -> tuple[str, float | None, str | None]:

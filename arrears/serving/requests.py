@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.types import StructType
 
 from arrears.features.manifest import FeatureManifest
 from arrears.functions.columns import literal
@@ -55,7 +56,7 @@ def status_code() -> Column:
 def request_fields(requests: DataFrame) -> DataFrame:
     """One row per record and top-level key of every well-formed request, whatever the keys are."""
     bodies = requests.select("request_id", F.col("payload").cast("binary"))
-    return bodies.mapInArrow(field_batches, from_arrow_schema(FIELD_SCHEMA))
+    return bodies.mapInArrow(field_batches, StructType([bodies.schema[0], *from_arrow_schema(FIELD_SCHEMA)]))
 
 
 def judge_requests(requests: DataFrame, manifest: FeatureManifest) -> DataFrame:

@@ -8,6 +8,7 @@ from arrears.functions.decisions import DECISION_COLUMNS, PROBABILITY
 from arrears.model.bundle import Bundle
 from arrears.schema import History
 from arrears.serving.requests import align_records, is_accepted
+from arrears.sources.request_files import read_request_folder
 from arrears.sources.tables import store
 
 ANSWER_COLUMNS = ("request_id", "record_no", "outcome", "missing_features", *DECISION_COLUMNS)
@@ -65,3 +66,9 @@ def store_answers(scorer: Scorer, requests: DataFrame, output_dir: str) -> DataF
 def answer_requests(bundle_dir: str, requests: DataFrame, output_dir: str) -> DataFrame:
     """``store_answers`` with the bundle saved in ``bundle_dir``."""
     return store_answers(Scorer.load(requests.sparkSession, bundle_dir), requests, output_dir)
+
+
+def answer_request_files(spark: SparkSession, scorer: Scorer, request_dir: str, output_dir: str) -> DataFrame:
+    """``store_answers`` for a folder of ``.json`` and ``.jsonl`` files, tracing each answer to its file and line."""
+    answers = store_answers(scorer, read_request_folder(spark, request_dir), output_dir)
+    return answers.select("request_id.*", *ANSWER_COLUMNS[1:])

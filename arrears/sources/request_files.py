@@ -1,16 +1,47 @@
-"""Scoring requests that come as JSON text files instead of a table."""
+"""Scoring requests that come as JSON text files instead of a table.
 
-from pyspark.sql import DataFrame, SparkSession
+A request's id is a struct of its ``file_name`` and ``line_no``, so equal bodies stay separate requests.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arrears.operators.joins import join_lookup
+from arrears.sources.tables import store
+from arrears.sources.workspace import new_folder
+
+
+def read_request_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One request per ``.json`` file and per line of each ``.jsonl`` file in a folder."""
+    return read_request_bodies(spark, folder, "*.json").union(read_request_lines(spark, folder, "*.jsonl"))
+
+
+def read_request_bodies(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """One request per file that has any content, with ``line_no`` 1."""
+    bodies = spark.read.text(path, wholetext=True, pathGlobFilter=names)
+    return _as_requests(bodies, _file_name(), F.lit(1))
+
+
+def read_request_lines(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """One request per line, empty ones too, counted from 1.
+
+    A large file is read in splits. Each numbers its own lines, and then adds those of the splits before it.
+    """
+    split = F.struct(_file_name().alias("file_name"), "_metadata.file_path", "_metadata.file_block_start")
+    lines = spark.read.text(path, lineSep="\n", pathGlobFilter=names)
+    lines = lines.select(split.alias("split"), F.monotonically_increasing_id().alias("row"), "value")
+    lines = store(lines, new_folder(spark, "request-lines"))
+
+    splits = lines.groupBy("split").agg(F.count("*").alias("n_lines"), F.max("row").alias("last_row"))
+    last_line = F.sum("n_lines").over(Window.partitionBy("split.file_path").orderBy("split.file_block_start"))
+    numbered = join_lookup(lines, splits.select("split", (last_line - F.col("last_row")).alias("shift")), "split")
+    return _as_requests(numbered, F.col("split.file_name"), F.col("row") + F.col("shift"))
+
 
-def read_request_bodies(spark: SparkSession, path: str) -> DataFrame:
-    """One request per file, with the file's path as its ``request_id``."""
-    bodies = spark.read.text(path, wholetext=True)
-    return bodies.select(F.col("_metadata.file_path").alias("request_id"), F.col("value").alias("payload"))
+def _file_name() -> Column:
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
-def read_request_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One request per non-empty line. Split files have no line numbers, so the ``request_id`` is the line's SHA-256."""
-    lines = spark.read.text(path).where(F.col("value") != "")
-    return lines.select(F.sha2("value", 256).alias("request_id"), F.col("value").alias("payload"))
+def _as_requests(texts: DataFrame, file_name: Column, line_no: Column) -> DataFrame:
+    request_id = F.struct(file_name.alias("file_name"), line_no.cast("bigint").alias("line_no"))
+    return texts.select(request_id.alias("request_id"), F.col("value").alias("payload"))

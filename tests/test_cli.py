@@ -49,7 +49,7 @@ def test_train_and_then_score(spark, run, tiny_dir, tmp_path, capsys):
     ("file_format", "text", "record_numbers"),
     [
         ("json", '[\n {"a": 0, "c": "x"},\n {"a": 5}\n]\n', [1, 2]),
-        ("jsonl", '{"a": 0, "c": "x"}\n\n{"a": 5}\n', [0, 1]),
+        ("jsonl", '{"a": 0, "c": "x"}\n\n{"a": 5}\n', [0, 0, 1]),
     ],
 )
 def test_requests_from_text_files(spark, run, tmp_path, file_format, text, record_numbers):
