@@ -11,9 +11,11 @@ from arrears.model.boosting import BoostingSettings
 from arrears.model.training import train_from_csv
 from arrears.plans import deployed, evaluation, features, ingest, preparation, quality, requests, scoring, training
 from arrears.serving.scorer import answer_requests
+from arrears.sources.csv_files import admit_csv_files
 from arrears.sources.csv_folder import describe_csv_folder
-from arrears.sources.request_files import read_request_bodies, read_request_lines
+from arrears.sources.request_files import read_request_bodies, read_request_folder, read_request_lines
 from arrears.sources.tables import spread, store
+from arrears.sources.workspace import new_folder
 from arrears.streaming.feed import Feed
 from arrears.streaming.scoring import follow_requests
 
@@ -23,8 +25,8 @@ _REQUEST_READERS = {
     "parquet": lambda spark, path: spark.read.parquet(path),
     "json": read_request_bodies,
     "jsonl": read_request_lines,
+    "folder": read_request_folder,
 }
-_REPORT_ROWS = 1000
 
 # The JVM does not compile methods beyond this size, so Spark should split the code of wide rows instead.
 _SESSION_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": 8000}
@@ -43,17 +45,24 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train on the five CSV files of a data folder, and publish the bundle with its metrics."""
-    metrics = train_from_csv(spark, options.data_dir, options.artifact_dir, _settings(options), options.folds_dir)
-    metrics.show(truncate=False, vertical=True)
+    run = train_from_csv(spark, options.data_dir, options.artifact_dir, _settings(options), options.folds_dir)
+    run.metrics.show(truncate=False, vertical=True)
 
 
 def _describe_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     """Report the kind, gaps and range of every column in the five CSV files of a data folder."""
-    describe_csv_folder(spark, options.data_dir).show(_REPORT_ROWS, truncate=False)
+    output_dir = options.output_dir or new_folder(spark, "csv-report")
+    report = store(describe_csv_folder(spark, options.data_dir), f"{output_dir}/report")
+    report.orderBy("table_name", "position").show(report.count(), truncate=False)
+
+
+def _admit_csv(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the rows of every sound CSV file under a folder, and a report that names the damaged ones."""
+    admit_csv_files(spark, options.data_dir, options.output_dir).groupBy("accepted").count().show()
 
 
 def _score_requests(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Answer JSON requests with a saved bundle: a Parquet table of them, one per file, or one per line."""
+    """Answer JSON requests with a saved bundle: a Parquet table of them, one per file, one per line, or both."""
     calls = _REQUEST_READERS[options.format](spark, options.requests)
     answers = answer_requests(options.bundle_dir, spread(calls), options.output_dir)
     answers.groupBy("outcome").count().show()
@@ -92,7 +101,8 @@ def _parser() -> argparse.ArgumentParser:
 
     train = add("train", _train, "--data-dir", "--artifact-dir")
     train.add_argument("--folds-dir", help="keep finished folds here, so that a stopped run can resume")
-    add("describe-csv", _describe_csv, "--data-dir")
+    add("describe-csv", _describe_csv, "--data-dir").add_argument("--output-dir", help="store the report here")
+    add("admit-csv", _admit_csv, "--data-dir", "--output-dir")
     score = add("score-requests", _score_requests, "--bundle-dir", "--requests", "--output-dir")
     score.add_argument("--format", choices=_REQUEST_READERS, default="parquet")
     follow = add("follow-requests", _follow_requests, "--bundle-dir", "--input-dir", "--output-dir")

@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Container, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ class FeatureManifest:
         own = cls.of_table(applications)
         return cls((*own.numeric, *profile_columns(statuses), *APPLICATION_FEATURES, *own.categorical), own.categorical)
 
-    @property
+    @cached_property
     def numeric(self) -> tuple[str, ...]:
         """The features that are not categorical, in order."""
         return tuple(name for name in self.features if name not in self.categorical)

@@ -1,6 +1,11 @@
 """The folder that carries a model from training to scoring."""
 
+import hashlib
+import json
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +13,7 @@ from arrears.concurrency import run_together
 from arrears.features.manifest import FeatureManifest
 from arrears.functions.decisions import Thresholds
 from arrears.model.trees import TreeEnsemble, trees_as_nodes, trees_from_nodes
-from arrears.sources.files import document_as_table, read_document, write_document
+from arrears.sources.files import document_as_table, exists, find_document, read_document, write_document
 
 # The version stamped on every document, and the documents' file names.
 MODEL_VERSION = "v2_multitable"
@@ -19,69 +24,90 @@ METRICS = "metrics.json"
 
 THRESHOLD_SCHEMA = "model_version string, threshold_f1 double, threshold_high_recall double, high_recall_target double"
 
+_STAMP = "bundle_digest"
+
+
+class MixedBundleError(ValueError):
+    """The files in a bundle's folder do not belong together, as after a save that was interrupted."""
+
 
 @dataclass(frozen=True)
 class Bundle:
-    """Everything needed to decide on new rows: the trees, their feature list and two thresholds."""
+    """Everything needed to decide on new rows: the trees, their feature list and two thresholds.
+
+    ``settings`` records how the trees were fitted, if that is known.
+    """
 
     model: TreeEnsemble
     thresholds: Thresholds
     version: str = MODEL_VERSION
+    settings: Mapping[str, Any] | None = None
+
+    @cached_property
+    def stamp(self) -> dict[str, str]:
+        """The entry that marks each of this bundle's documents: a digest of them all."""
+        return {_STAMP: hashlib.sha256(json.dumps(self._documents(), sort_keys=True).encode()).hexdigest()}
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the bundle's three files, creating ``folder`` or replacing an older bundle in it."""
-        write_model(spark, folder, self.model)
-        write_feature_config(spark, folder, self.model.manifest, self.version)
-        write_threshold_config(spark, folder, self.thresholds, self.version)
+        """Write the bundle's three files, creating ``folder`` or replacing an older bundle in it.
+
+        The metrics of another bundle are withdrawn first: their file is left without any figures.
+        """
+        metrics = f"{folder}/{METRICS}"
+        if exists(spark, metrics) and (find_document(spark, metrics) or {}).get(_STAMP) != self.stamp[_STAMP]:
+            write_document(spark, metrics, {"model_version": self.version, **self.stamp})
+        for name, document in self._documents().items():
+            write_document(spark, f"{folder}/{name}", document | self.stamp, indent=None if name == MODEL_FILE else 2)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Bundle":
-        """Read a bundle from its folder alone."""
-        model, features, thresholds = (
-            read_document(spark, f"{folder}/{name}") for name in (MODEL_FILE, FEATURE_CONFIG, THRESHOLD_CONFIG)
-        )
+        """Read a bundle from its folder alone; raises ``MixedBundleError`` unless all its files carry one stamp."""
+        documents = {}
+        for name in (MODEL_FILE, FEATURE_CONFIG, THRESHOLD_CONFIG):
+            try:
+                documents[name] = read_document(spark, f"{folder}/{name}")
+            except ValueError as error:
+                raise MixedBundleError(f"{name} in {folder} was not written to its end") from error
+            if documents[name].get(_STAMP) != documents[MODEL_FILE].get(_STAMP):
+                raise MixedBundleError(f"{name} in {folder} does not belong to the model beside it")
+        model, features, thresholds = documents.values()
         if model["feature_columns"] != features["feature_columns"]:
-            raise ValueError(f"{FEATURE_CONFIG} in {folder} does not belong to the model beside it")
+            raise MixedBundleError(f"{FEATURE_CONFIG} in {folder} does not belong to the model beside it")
         manifest = FeatureManifest(tuple(features["feature_columns"]), tuple(features["categorical_columns"]))
-        version = thresholds.pop("model_version")
+        version, _ = thresholds.pop("model_version"), thresholds.pop(_STAMP, None)
         ensemble = TreeEnsemble(trees_from_nodes(model["trees"]), manifest, model["known_categories"])
-        return cls(ensemble, Thresholds(**thresholds), version)
+        return cls(ensemble, Thresholds(**thresholds), version, model.get("settings"))
+
+    def _documents(self) -> dict[str, dict[str, Any]]:
+        return {
+            MODEL_FILE: {"settings": self.settings, **_model_document(self.model)},
+            FEATURE_CONFIG: _feature_config(self.model.manifest, self.version),
+            THRESHOLD_CONFIG: _threshold_config(self.thresholds, self.version),
+        }
 
 
 def write_model(spark: SparkSession, folder: str, model: TreeEnsemble) -> None:
-    """Write the trees, with the features and categories that they were fitted on."""
-    document = {
-        "feature_columns": model.manifest.features,
-        "known_categories": model.known_categories,
-        "trees": trees_as_nodes(model.trees),
-    }
-    write_document(spark, f"{folder}/{MODEL_FILE}", document, indent=None)
+    """Write the trees alone, with the features and categories that they were fitted on."""
+    write_document(spark, f"{folder}/{MODEL_FILE}", _model_document(model), indent=None)
 
 
-def write_feature_config(
-    spark: SparkSession, folder: str, manifest: FeatureManifest, version: str = MODEL_VERSION
-) -> None:
-    """Write the ordered feature list."""
-    document = {
-        "model_version": version,
-        "n_features": len(manifest.features),
-        "feature_columns": manifest.features,
-        "categorical_columns": manifest.categorical,
-    }
-    write_document(spark, f"{folder}/{FEATURE_CONFIG}", document)
+def write_feature_config(spark: SparkSession, folder: str, manifest: FeatureManifest) -> None:
+    """Write the ordered feature list alone."""
+    write_document(spark, f"{folder}/{FEATURE_CONFIG}", _feature_config(manifest, MODEL_VERSION))
 
 
-def write_threshold_config(
-    spark: SparkSession, folder: str, thresholds: Thresholds, version: str = MODEL_VERSION
-) -> None:
-    """Write both thresholds and the recall target."""
-    write_document(spark, f"{folder}/{THRESHOLD_CONFIG}", {"model_version": version, **asdict(thresholds)})
+def write_threshold_config(spark: SparkSession, folder: str, thresholds: Thresholds) -> None:
+    """Write both thresholds and the recall target alone."""
+    write_document(spark, f"{folder}/{THRESHOLD_CONFIG}", _threshold_config(thresholds, MODEL_VERSION))
 
 
 def write_metrics(
-    folder: str, summary: DataFrame, pooled: DataFrame, thresholds: Thresholds, version: str = MODEL_VERSION
+    folder: str, summary: DataFrame, pooled: DataFrame, thresholds: Thresholds, bundle: Bundle | None = None
 ) -> DataFrame:
-    """Write the metrics document from a ``fold_summary`` and a pooled ``rank_quality``, and read it back."""
+    """Write the metrics document from a ``fold_summary`` and a pooled ``rank_quality``, and read it back.
+
+    If they measure a ``bundle``, the document carries its version and stamp.
+    """
     spark = summary.sparkSession
     (by_fold,), (overall,) = run_together(spark, summary.collect, pooled.collect)
     folds = by_fold.asDict(recursive=True)
@@ -93,8 +119,29 @@ def write_metrics(
         "threshold_f1": thresholds.threshold_f1,
         "threshold_high_recall": thresholds.threshold_high_recall,
     }
-    document = {"model_version": version, **figures, "fold_results": fold_results}
-    write_document(spark, f"{folder}/{METRICS}", document)
+    document = {"model_version": bundle.version if bundle else MODEL_VERSION, **figures, "fold_results": fold_results}
+    write_document(spark, f"{folder}/{METRICS}", document | (bundle.stamp if bundle else {}))
     types = {"model_version": "string", **dict(summary.dtypes)}
     schema = ", ".join(f"{name} {types.get(name, 'double')}" for name in document)
     return document_as_table(spark, f"{folder}/{METRICS}", schema)
+
+
+def _model_document(model: TreeEnsemble) -> dict[str, Any]:
+    return {
+        "feature_columns": model.manifest.features,
+        "known_categories": model.known_categories,
+        "trees": trees_as_nodes(model.trees),
+    }
+
+
+def _feature_config(manifest: FeatureManifest, version: str) -> dict[str, Any]:
+    return {
+        "model_version": version,
+        "n_features": len(manifest.features),
+        "feature_columns": manifest.features,
+        "categorical_columns": manifest.categorical,
+    }
+
+
+def _threshold_config(thresholds: Thresholds, version: str) -> dict[str, Any]:
+    return {"model_version": version, **asdict(thresholds)}

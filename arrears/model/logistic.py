@@ -1,29 +1,28 @@
 """A logistic-regression baseline on the raw application columns."""
 
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.concurrency import run_concurrently
-from arrears.features.manifest import FeatureManifest
 from arrears.model.training_set import TrainingSet
 from arrears.operators.folds import FOLD, FOLDS
 from arrears.schema import APPLICANT, TARGET
 from arrears.sources.tables import store
 from arrears.sources.workspace import checkpoint, new_folder
 
-_CATEGORY_SLOTS = 2**12
 _LARGEST = 1e300
 
 
 def logistic_scores(training: TrainingSet, penalty: float = 0.01, max_iterations: int = 50) -> DataFrame:
     """Each applicant's id, target, fold and the ``score`` from a ridge regression fitted on the other folds."""
-    vectors = checkpoint(_encoded(training.rows, training.manifest))
+    vectors = checkpoint(_encoded(training))
 
     def score_fold(fold: int) -> DataFrame:
         learner = LogisticRegression(labelCol=TARGET, regParam=penalty, maxIter=max_iterations, tol=1e-4)
@@ -34,18 +33,22 @@ def logistic_scores(training: TrainingSet, penalty: float = 0.01, max_iterations
     return store(reduce(DataFrame.union, run_concurrently(spark, score_fold, FOLDS)), new_folder(spark, "baseline"))
 
 
-def _encoded(rows: DataFrame, manifest: FeatureManifest) -> DataFrame:
-    """Each row with a ``features`` vector. Nothing in it is fitted, so held-out rows cannot leak into a model.
+def _encoded(training: TrainingSet) -> DataFrame:
+    """Each row with a ``features`` vector, through which held-out rows cannot affect a model.
 
     A number is log-scaled to tame outliers and comes with a flag for being missing, which lets the
-    regression learn its own fill value. Categories are hashed to indicator slots.
+    regression learn its own fill value. Every category, and each feature's missing value, has an
+    indicator of its own; one that a fit never sees keeps a weight of 0.
     """
-    numeric, categorical = manifest.values(rows)
+    rows, manifest = training.rows, training.manifest
+    numeric, _ = manifest.values(rows)
     numbers = F.concat(F.transform(numeric, _signed_log), F.transform(numeric, lambda x: x.isNull().cast("double")))
-    terms = F.transform(categorical, lambda value, i: F.concat_ws("=", i.cast("string"), value))
+    firsts = list(accumulate((len(training.categories[name]) + 1 for name in manifest.categorical), initial=0))
+    slots = [F.coalesce(training.code(name) + 1, F.lit(0)) + first for name, first in zip(manifest.categorical, firsts)]
+    terms, vocabulary = F.array(*slots).cast("array<string>"), [str(slot) for slot in range(max(firsts[-1], 1))]
     size = {"ml_attr": {"num_attrs": 2 * len(manifest.numeric)}}
     stages = [
-        HashingTF(inputCol="terms", outputCol="categories", numFeatures=_CATEGORY_SLOTS),
+        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="categories"),
         VectorAssembler(inputCols=["numbers", "categories"], outputCol="features"),
     ]
     parts = rows.select(

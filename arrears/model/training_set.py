@@ -4,31 +4,30 @@ import math
 from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.concurrency import run_together
 from arrears.features.manifest import FeatureManifest
 from arrears.features.table import feature_table
 from arrears.functions.columns import select_named
-from arrears.operators.categories import frequent_categories
+from arrears.model.trees import MAX_MODEL_BYTES
+from arrears.operators.categories import build_dictionary, known_categories, with_category_codes
 from arrears.operators.folds import FOLD, assign_folds
 from arrears.schema import APPLICANT, TARGET, History
-from arrears.sources.tables import store
-from arrears.sources.workspace import new_folder
+from arrears.sources.workspace import checkpoint
 
-# Trees tell this many categories of a feature apart. Rarer ones share the branch of missing values.
-MAX_CATEGORIES = 255
-
-_MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 500_000
+_MIN_ROWS_PER_TASK = 750
+_MAX_ROWS_PER_TASK = 100_000
+_USUAL_TASKS = 8
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored feature rows with their target, the features to learn from, and the categories seen."""
+    """Stored feature rows with their target, the features to learn from, and every category seen."""
 
     rows: DataFrame
+    n_rows: int
     manifest: FeatureManifest
     categories: Mapping[str, Sequence[str]]
 
@@ -46,15 +45,20 @@ class TrainingSet:
         """
         spark = features.sparkSession
         manifest = FeatureManifest.of_table(features)
-        tasks = _task_count(_checked_count(applications), spark.sparkContext.defaultParallelism)
-        rows = with_folds(features, applications) if folds else features
-        laid_out = rows.repartition(tasks, APPLICANT).sortWithinPartitions(APPLICANT)
-        stored, categories = run_together(
+        n_rows, dictionary = run_together(
             spark,
-            lambda: store(laid_out, new_folder(spark, "training-set")),
-            lambda: frequent_categories(applications, manifest.categorical, MAX_CATEGORIES),
+            lambda: _checked_count(applications),
+            lambda: checkpoint(build_dictionary(applications, manifest.categorical)),
         )
-        return cls(stored, manifest, categories)
+        categories = known_categories(dictionary, manifest.categorical, MAX_MODEL_BYTES)
+        rows = with_folds(features, applications) if folds else features
+        coded = with_category_codes(rows, dictionary, manifest.categorical)
+        laid_out = coded.repartition(_task_count(n_rows), F.xxhash64(APPLICANT)).sortWithinPartitions(APPLICANT)
+        return cls(checkpoint(laid_out), n_rows, manifest, categories)
+
+    def code(self, feature: str) -> Column:
+        """The place of each row's value among the ``categories`` of a feature; null if it is missing."""
+        return F.col("category_codes")[list(self.categories).index(feature)]
 
     def without(self, features: Container[str]) -> "TrainingSet":
         """The same rows and folds, with ``features`` hidden from the learner."""
@@ -84,6 +88,6 @@ def _checked_count(applications: DataFrame) -> int:
     return n_rows
 
 
-def _task_count(n_rows: int, cores: int) -> int:
-    """Use every core, unless that makes tasks too short to be worth starting or too large to cache."""
-    return max(1, min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+def _task_count(n_rows: int) -> int:
+    """MLlib draws its samples task by task, so their number follows the rows and never the cluster."""
+    return max(min(_USUAL_TASKS, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))

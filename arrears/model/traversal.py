@@ -66,9 +66,10 @@ class RowBatch:
             return number_type(len(leaves) - 1)
         left = self._leaf_numbers(tree, 2 * number, leaves, number_type)
         right = self._leaf_numbers(tree, 2 * number + 1, leaves, number_type)
-        return right - self._goes_left(node).view(np.uint8) * (right - left)
+        return right - self.goes_left(node).view(np.uint8) * (right - left)
 
-    def _goes_left(self, node: Node) -> np.ndarray:
+    def goes_left(self, node: Node) -> np.ndarray:
+        """Which rows take the left child of a split."""
         values = self._columns[node["feature_name"]]
         if "threshold" in node:
             # A missing number is NaN, for which both comparisons are false.

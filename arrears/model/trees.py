@@ -1,6 +1,7 @@
 """A boosted-tree model as plain data, whether it was fitted here or handed over as a table."""
 
 import json
+import pickle
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from arrears.features.manifest import FeatureManifest
 from arrears.model.traversal import Node, RowBatch, Tree
 
-# Every executor holds the whole model, so a table of trees is only loaded up to this size.
+# Every executor holds the whole model, so no larger one is loaded from a table or broadcast.
 MAX_MODEL_BYTES = 256 * 1024 * 1024
 
 # Maps the arrays of a row's numeric and categorical values to a result for that row.
@@ -46,8 +47,7 @@ class TreeEnsemble:
         """Load rows of ``tree_no`` and ``nodes``. The features are those that the splits name, in code point order."""
         encoded = table.select("tree_no", F.to_json("nodes").alias("nodes"))
         size = encoded.agg(F.sum(F.octet_length("nodes"))).collect()[0][0] or 0
-        if size > max_bytes:
-            raise ValueError(f"the trees take {size} bytes, more than the {max_bytes} that are sent to executors")
+        _check_size(size, max_bytes)
         trees = trees_from_nodes(json.loads(nodes) for _, nodes in sorted(encoded.collect()))
         splits = list(_splits(trees))
         features = sorted({split["feature_name"] for split in splits})
@@ -86,13 +86,24 @@ class TreeEnsemble:
 
         return tree_margins
 
-    def _margins(self, spark: SparkSession) -> Callable[[pa.Array, pa.Array], Iterator[np.ndarray]]:
+    def on_executors(self, spark: SparkSession) -> Callable[[pa.Array, pa.Array], tuple[Sequence[Tree], RowBatch]]:
+        """Broadcast the model if its size allows. The result gives a task the trees, and its rows ready for them."""
         layout = (self.manifest.numeric, self._vocabularies(), self.known_categories is not None)
+        _check_size(len(pickle.dumps((self.trees, layout))), MAX_MODEL_BYTES)
         shared = spark.sparkContext.broadcast((self.trees, layout))
 
-        def margins(numeric: pa.Array, categorical: pa.Array) -> Iterator[np.ndarray]:
+        def prepare(numeric: pa.Array, categorical: pa.Array) -> tuple[Sequence[Tree], RowBatch]:
             trees, layout = shared.value
-            return RowBatch(numeric, categorical, *layout).margins(trees)
+            return trees, RowBatch(numeric, categorical, *layout)
+
+        return prepare
+
+    def _margins(self, spark: SparkSession) -> Callable[[pa.Array, pa.Array], Iterator[np.ndarray]]:
+        prepare = self.on_executors(spark)
+
+        def margins(numeric: pa.Array, categorical: pa.Array) -> Iterator[np.ndarray]:
+            trees, rows = prepare(numeric, categorical)
+            return rows.margins(trees)
 
         return margins
 
@@ -119,5 +130,10 @@ def trees_as_nodes(trees: Iterable[Tree]) -> list[list[Node]]:
     return [[{"node_no": number, **node} for number, node in sorted(tree.items())] for tree in trees]
 
 
+def _check_size(size: int, max_bytes: int) -> None:
+    if size > max_bytes:
+        raise ValueError(f"the trees take {size} bytes, more than the {max_bytes} that are sent to executors")
+
+
 def _splits(trees: Iterable[Tree]) -> Iterator[Node]:
     return (node for tree in trees for node in tree.values() if "leaf_value" not in node)

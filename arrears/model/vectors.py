@@ -1,0 +1,64 @@
+"""The features as MLlib's trees see them, and their splits as a ``TreeEnsemble`` needs them."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from arrears.model.training_set import TrainingSet
+from arrears.model.traversal import Node
+
+# MLlib takes only finite numbers. A missing one is placed below all others, where a split can isolate it.
+_LOWEST, _HIGHEST = -1e300, 1e300
+_USUAL_BINS = 32
+
+
+class VectorLayout:
+    """One slot per numeric feature, and one per page of a categorical feature's values.
+
+    MLlib gives every feature as many bins as the largest one has categories. A feature's values, with the
+    missing one first, are therefore dealt into pages that fit the ``bins``. A page's slot numbers its own
+    values from 1 and is 0 for all others, so every category can still be told from every other.
+    """
+
+    def __init__(self, training: TrainingSet) -> None:
+        self._training = training
+        values = {name: [None, *training.categories[name]] for name in training.manifest.categorical}
+        wanted = max(_USUAL_BINS, math.isqrt(sum(map(len, values.values()))))
+        self.bins = max(2, min(wanted, training.n_rows // 2))
+        size = self.bins - 1
+        self._pages = [(name, own[at : at + size]) for name, own in values.items() for at in range(0, len(own), size)]
+
+    def vector(self) -> Column:
+        """The ``features`` of the training rows, with the pages marked as unordered in the metadata."""
+        training, size = self._training, self.bins - 1
+        numeric, _ = training.manifest.values(training.rows)
+        lowest, highest = F.lit(_LOWEST), F.lit(_HIGHEST)
+        numbers = F.transform(numeric, lambda value: F.least(F.greatest(F.nanvl(value, lowest), lowest), highest))
+
+        def page_slots(name: str) -> Column:
+            place = F.coalesce(training.code(name) + 2, F.lit(1))
+            skipped = F.sequence(F.lit(0), F.lit(len(training.categories[name])), F.lit(size))
+            return F.transform(skipped, lambda n: F.when((place - n).between(1, size), place - n).otherwise(0.0))
+
+        first = len(training.manifest.numeric)
+        attributes = {
+            "numeric": [{"idx": i} for i in range(first)],
+            "nominal": [{"idx": first + i, "num_vals": len(page) + 1} for i, (_, page) in enumerate(self._pages)],
+        }
+        described = {"num_attrs": first + len(self._pages), "attrs": {k: v for k, v in attributes.items() if v}}
+        slots = F.concat(numbers, *map(page_slots, training.manifest.categorical))
+        return array_to_vector(slots).alias("features", metadata={"ml_attr": described})
+
+    def split(self, slot: int, left: Sequence[float]) -> tuple[Node, bool]:
+        """The node for a threshold or the values that go ``left``, and whether its children change places."""
+        numeric = self._training.manifest.numeric
+        if slot < len(numeric):
+            return {"feature_name": numeric[slot], "threshold": left[0], "missing_left": True}, False
+        name, page = self._pages[slot - len(numeric)]
+        is_swapped = 0 in left
+        listed = [value for number, value in enumerate(page, start=1) if (number in left) != is_swapped]
+        categories = [value for value in listed if value is not None]
+        return {"feature_name": name, "categories": categories, "missing_left": None in listed}, is_swapped

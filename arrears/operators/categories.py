@@ -15,6 +15,7 @@ MAX_INLINE_CATEGORIES = 256
 MAX_INLINE_BYTES = 256 * 1024
 
 _CATEGORIES_PER_TASK = 1_000_000
+_BYTES_PER_ENTRY = 64
 
 
 def category_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -47,12 +48,12 @@ def build_dictionary(rows: DataFrame, features: Sequence[str], per_task: int = _
     return numbered.select("feature_name", "category", (F.col("place") - 1).cast("int").alias("code"), "n_rows")
 
 
-def frequent_categories(rows: DataFrame, features: Sequence[str], limit: int) -> dict[str, list[str]]:
-    """Each feature's ``limit`` most frequent categories, in code point order."""
-    # Spark applies a rank limit before the shuffle too, so a feature's task gets ``limit`` rows per input task.
-    by_frequency = Window.partitionBy("feature_name").orderBy(F.desc("n_rows"), "category")
-    ranked = category_counts(rows, features).withColumn("rank", F.row_number().over(by_frequency))
-    return _collect_categories(ranked.where(F.col("rank") <= limit), features)
+def known_categories(dictionary: DataFrame, features: Sequence[str], max_bytes: int) -> dict[str, list[str]]:
+    """All categories of each feature in the order of their codes; fails if they take more than ``max_bytes``."""
+    size = dictionary.agg(F.sum(F.octet_length("category") + _BYTES_PER_ENTRY)).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"the categories take {size} bytes, more than the {max_bytes} that a model can hold")
+    return _collect_categories(dictionary, features)
 
 
 def code_among(value: Column, categories: Sequence[str]) -> Column:

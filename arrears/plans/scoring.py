@@ -1,6 +1,6 @@
 """Jobs that publish the final model and score with its saved bundle.
 
-The scoring jobs use the bundle in ``bundle_dir``. Without one, they first publish a short run's.
+The scoring jobs use the bundle in ``bundle_dir``. Without one, they first fit and publish the final model.
 """
 
 from dataclasses import asdict
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.functions.decisions import DECISION_COLUMNS, PROBABILITY, SERVICE_THRESHOLDS
-from arrears.model.boosting import SHORT_RUN, Booster, BoostingSettings
+from arrears.model.boosting import PRODUCTION_RUN, Booster, BoostingSettings
 from arrears.model.bundle import Bundle
 from arrears.model.training_set import TrainingSet
 from arrears.model.trees import TreeEnsemble
@@ -34,7 +34,7 @@ _PARITY_TOLERANCE = 1e-9
 
 
 def publish_bundle(
-    spark: SparkSession, data_dir: str, bundle_dir: str | None = None, settings: BoostingSettings = SHORT_RUN
+    spark: SparkSession, data_dir: str, bundle_dir: str | None = None, settings: BoostingSettings = PRODUCTION_RUN
 ) -> str:
     """Fit the final model, save it with the service's thresholds, and return the bundle's folder."""
     bundle_dir = bundle_dir or new_folder(spark, "bundle")
@@ -43,7 +43,7 @@ def publish_bundle(
 
 
 def final_model_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = SHORT_RUN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = PRODUCTION_RUN
 ) -> DataFrame:
     """Fit the final model on all labelled applicants, save its bundle, and score them with it."""
     training = read_training_set(spark, data_dir, folds=False)
@@ -53,7 +53,7 @@ def final_model_scores(
 
 
 def bundle_roundtrip(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = SHORT_RUN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = PRODUCTION_RUN
 ) -> DataFrame:
     """Publish a bundle, load it back, and set its decisions beside the probabilities of the fitted model."""
     output_dir = output_dir or new_folder(spark, "bundle")
@@ -126,5 +126,5 @@ def scoring_parity(spark: SparkSession, data_dir: str, bundle_dir: str | None =
 
 def _publish(training: TrainingSet, bundle_dir: str, settings: BoostingSettings) -> TreeEnsemble:
     model = Booster(training, settings).fit_final()
-    Bundle(model, SERVICE_THRESHOLDS).save(training.rows.sparkSession, bundle_dir)
+    Bundle(model, SERVICE_THRESHOLDS, settings=asdict(settings)).save(training.rows.sparkSession, bundle_dir)
     return model

@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrears.sources.files import remove_own_folder
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, which the cluster names in ``spark.checkpoint.dir``.
@@ -29,3 +31,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them on shared storage, for the rest of the session."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+class RollingCheckpoint:
+    """The state of an iteration on shared storage. Only its latest version takes up space."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Checkpoint ``rows``. The table that the call before returned can no longer be read."""
+        state = checkpoint(rows)
+        if self._folder:
+            remove_own_folder(rows.sparkSession, self._folder)
+        self._folder = state._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        return state

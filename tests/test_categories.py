@@ -5,7 +5,7 @@ import pytest
 from arrears.operators.categories import (
     MAX_INLINE_CATEGORIES,
     build_dictionary,
-    frequent_categories,
+    known_categories,
     with_category_codes,
 )
 from tests.samples import table
@@ -42,5 +42,8 @@ def test_a_table_without_categories(spark):
     assert records(with_category_codes(rows, build_dictionary(rows, []), [])) == [{"id": 0, "category_codes": []}]
 
 
-def test_frequent_categories_break_ties_by_spelling(known):
-    assert frequent_categories(known, FEATURES, 2) == {"few": ["", "é"], "many.kinds": [MANY[0], MANY[-1]], "empty": []}
+def test_all_categories_are_collected_unless_they_are_too_large(known):
+    dictionary = build_dictionary(known, FEATURES)
+    assert known_categories(dictionary, FEATURES, 10**6) == {"few": FEW, "many.kinds": MANY, "empty": []}
+    with pytest.raises(ValueError, match="bytes"):
+        known_categories(dictionary, FEATURES, 1000)

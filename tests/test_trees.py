@@ -9,7 +9,8 @@ import pytest
 
 from arrears.features.manifest import FeatureManifest, MissingColumnsError
 from arrears.functions.decisions import Thresholds
-from arrears.model.bundle import FEATURE_CONFIG, THRESHOLD_CONFIG, Bundle, write_feature_config
+from arrears.model import bundle
+from arrears.model.bundle import FEATURE_CONFIG, METRICS, THRESHOLD_CONFIG, Bundle, write_feature_config
 from arrears.model.trees import TreeEnsemble, trees_as_nodes
 from tests.samples import NAN, TOY_BUNDLE, table
 from tests.support import records, session_settings, walk_trees
@@ -83,12 +84,14 @@ def test_a_bundle_replaces_an_older_one_and_loads_back(spark, tmp_path):
         "n_features": 2,
         "feature_columns": ["a", "c"],
         "categorical_columns": ["c"],
+        **TOY_BUNDLE.stamp,
     }
     assert json.loads((folder / THRESHOLD_CONFIG).read_text()) == {
         "model_version": "v2_multitable",
         "threshold_f1": 0.16,
         "threshold_high_recall": 0.1,
         "high_recall_target": 0.6,
+        **TOY_BUNDLE.stamp,
     }
 
 
@@ -106,3 +109,33 @@ def test_an_absent_or_mixed_bundle_is_refused(spark, tmp_path):
     write_feature_config(spark, str(tmp_path), FeatureManifest(("b",), ()))
     with pytest.raises(ValueError, match="does not belong"):
         Bundle.load(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("stop_at", [FEATURE_CONFIG, THRESHOLD_CONFIG])
+def test_an_interrupted_save_is_refused_until_it_is_repeated(spark, tmp_path, monkeypatch, stop_at):
+    def write_until_stopped(spark, path, document, indent, write=bundle.write_document):
+        if path.endswith(stop_at):
+            raise InterruptedError
+        write(spark, path, document, indent)
+
+    newer = Bundle(TOY_BUNDLE.model.first(1), Thresholds(0.3, 0.2), settings={"final_rounds": 1})
+    TOY_BUNDLE.save(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(bundle, "write_document", write_until_stopped)
+        newer.save(spark, str(tmp_path))
+    with pytest.raises(bundle.MixedBundleError, match=stop_at):
+        Bundle.load(spark, str(tmp_path))
+    newer.save(spark, str(tmp_path))
+    assert Bundle.load(spark, str(tmp_path)) == newer
+
+
+def test_the_metrics_of_an_older_model_are_withdrawn(spark, tmp_path):
+    (tmp_path / METRICS).write_text('{"oof_roc_auc": 0.9}')
+    TOY_BUNDLE.save(spark, str(tmp_path))
+    assert json.loads((tmp_path / METRICS).read_text()) == {"model_version": "v2_multitable", **TOY_BUNDLE.stamp}
+
+
+def test_no_model_is_broadcast_beyond_the_size_limit(spark, monkeypatch):
+    monkeypatch.setattr("arrears.model.trees.MAX_MODEL_BYTES", 100)
+    with pytest.raises(ValueError, match="sent to executors"):
+        TOY_BUNDLE.model.probability(spark)
