@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from arrears.functions.arithmetic import round_half_away
 from arrears.functions.decisions import PROBABILITY, SERVICE_THRESHOLDS
 from arrears.model.bundle import Bundle
+from arrears.model.explanations import node_weights, with_explanations
 from arrears.model.trees import TreeEnsemble
 from arrears.operators.ranking import pooled_quality
 from arrears.operators.thresholds import quality_at
 from arrears.plans.requests import read_requests
 from arrears.plans.scoring import decide_new_applicants
-from arrears.schema import TARGET
+from arrears.schema import APPLICANT, TARGET
 from arrears.serving.scorer import Scorer, store_answers
 from arrears.sources.tables import read_history, read_table, spread, store
 from arrears.sources.workspace import new_folder
 
-__all__ = ["deployed_model_applicants", "deployed_model_backtest", "deployed_model_requests"]
+__all__ = ["deployed_model_applicants", "deployed_model_backtest", "deployed_model_requests", "explain_decisions"]
 
 # Probabilities closer than this many decimals tie, so the order in which leaves are added does not matter.
 _RANKING_DECIMALS = 10
@@ -53,3 +54,22 @@ def deployed_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     points = {"f1": SERVICE_THRESHOLDS.threshold_f1, "high_recall": SERVICE_THRESHOLDS.threshold_high_recall}
     ranking = pooled_quality(scores.withColumn("score", round_half_away(F.col("score"), _RANKING_DECIMALS)))
     return quality_at(scores, points, "operating_point").withColumns(ranking)
+
+
+def explain_decisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, weights_path: str | None = None
+) -> DataFrame:
+    """Store every new applicant's probability, with each feature's Shapley share of its log-odds.
+
+    The labelled applicants give the ``node_weights``, which are stored too. With the ``weights_path`` of an
+    earlier run, they are not read.
+    """
+    output_dir, model = output_dir or new_folder(spark, "explanations"), deployed_model(spark, data_dir)
+    scorer, history = Scorer(spark, Bundle(model, SERVICE_THRESHOLDS)), read_history(spark, data_dir)
+    if weights_path is None:
+        labelled = scorer.features_of(read_table(spark, data_dir, "application_train"), history, unique_ids=True)
+        store(node_weights(model, labelled), weights_path := f"{output_dir}/node_weights")
+    features = scorer.features_of(read_table(spark, data_dir, "application_new"), history)
+    features = spread(store(features, new_folder(spark, "new-features")))
+    explained = with_explanations(scorer.with_decisions(features), model, spark.read.parquet(weights_path))
+    return store(explained.select(APPLICANT, PROBABILITY, "base_value", "contributions"), f"{output_dir}/explanations")

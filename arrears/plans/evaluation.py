@@ -8,6 +8,7 @@ from arrears.functions.columns import nan_to_null
 from arrears.functions.decisions import PROBABILITY, SERVICE_THRESHOLDS, confusion, precision, recall
 from arrears.model.bundle import THRESHOLD_CONFIG, THRESHOLD_SCHEMA, write_metrics, write_threshold_config
 from arrears.operators import thresholds
+from arrears.operators.calibration import fit_calibration, with_calibrated_probability
 from arrears.operators.ranking import (
     class_indicators,
     curve_points,
@@ -18,7 +19,7 @@ from arrears.operators.ranking import (
 )
 from arrears.operators.ranking_estimate import estimate_rank_quality
 from arrears.sources.files import document_as_table
-from arrears.sources.tables import read_table
+from arrears.sources.tables import read_table, store
 from arrears.sources.workspace import new_folder
 
 __all__ = [
@@ -26,6 +27,7 @@ __all__ = [
     "approx_recall_threshold",
     "approx_score_quantiles",
     "baseline_comparison",
+    "calibrate_probabilities",
     "cv_summary",
     "decision_flags",
     "fold_metrics",
@@ -163,6 +165,13 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def calibrate_probabilities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the ``calibration`` from scores to observed default rates, and every loan's calibrated probability."""
+    output_dir, scores = output_dir or new_folder(spark, "calibration"), read_table(spark, data_dir, "backtest_scores")
+    calibrated = with_calibrated_probability(scores, store(fit_calibration(scores), f"{output_dir}/calibration"))
+    return store(calibrated.select("loan_id", "calibrated_probability"), f"{output_dir}/calibrated")
+
+
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_scores(read_table(spark, data_dir, "backtest_scores"))
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrears.features.manifest import FeatureManifest
 from arrears.features.table import feature_table
 from arrears.plans.preparation import training_manifest
 from arrears.schema import APPLICANT
+from arrears.serving.drift import DriftBaseline
 from arrears.serving.requests import (
     align_records,
     feature_problems,
@@ -19,6 +21,7 @@ from arrears.sources.workspace import new_folder
 __all__ = [
     "align_request_features",
     "export_request_payloads",
+    "feature_drift_report",
     "missing_feature_report",
     "parse_request_records",
     "validate_requests",
@@ -54,6 +57,27 @@ def missing_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_problems(read_requests(spark, data_dir), training_manifest(spark, data_dir))
 
 
+def feature_drift_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, baseline_dir: str | None = None
+) -> DataFrame:
+    """Store how far each feature of the accepted records has drifted from its distribution in training.
+
+    The training tables give the ``baseline``, which is stored too. With the ``baseline_dir`` of an earlier run,
+    they are not read.
+    """
+    output_dir = output_dir or new_folder(spark, "drift")
+    if baseline_dir is None:
+        applications = spread(read_table(spark, data_dir, "application_train"))
+        features = feature_table(applications, read_history(spark, data_dir), unique_ids=True)
+        manifest = FeatureManifest.of_table(features)
+        rows = features.select(*manifest.values(features)).toDF("numeric_values", "categorical_values")
+        baseline = DriftBaseline.create(store(rows, new_folder(spark, "values")), manifest, f"{output_dir}/baseline")
+    else:
+        baseline = DriftBaseline.load(spark, baseline_dir)
+    live = align_records(read_requests(spark, data_dir), baseline.manifest).where(is_accepted())
+    return store(baseline.compare(live), f"{output_dir}/drift_report")
+
+
 def export_request_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the JSON record that the scoring service expects for each new applicant.
 
