@@ -80,7 +80,7 @@ def similar_pairs(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the smallest id of each class, with all its columns, and a repeated row once."""
     classes = similarity_classes(docs, similarity)
-    later = classes.where(F.col("component_id") < F.col("doc_id")).select("doc_id")
+    later = classes.where(F.col("component_id") < F.col("doc_id")).select("doc_id").hint("merge")
     checksum = unused_name(docs, "checksum")
     kept = docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
     return kept.withColumn(checksum, F.xxhash64("text")).dropDuplicates(["doc_id", checksum]).drop(checksum)
@@ -134,7 +134,8 @@ def _straggler_tiles(members: DataFrame, links: DataFrame, tile_shingles: int) -
 
 
 def _search(texts: DataFrame, tiles: DataFrame, kernel: partial, schema: str) -> DataFrame:
-    filled = tiles.join(texts, "id").repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY, "id")
+    """Run ``kernel`` on the texts of whole tiles. The tiles grow with the corpus, so they are never broadcast."""
+    filled = tiles.hint("merge").join(texts, "id").repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY, "id")
     return map_batches(filled, kernel, schema, _whole_tiles)
 
 
