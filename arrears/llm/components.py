@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.llm.batches import stored
+from arrears.operators.joins import join_lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,12 +34,12 @@ def _is_settled(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the least of that node and its neighbours."""
-    least = links.groupBy(F.col("id").alias("other_id")).agg(F.min(links["other_id"]).alias("least"))
-    return links.join(least, "other_id", "left").select("id", F.coalesce("least", "other_id").alias("other_id"))
+    least = links.groupBy("id").agg(F.min("other_id")).toDF("other_id", "least")
+    return join_lookup(links, least, "other_id").select("id", F.coalesce("least", "other_id").alias("other_id"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     least = links.groupBy("id").agg(F.min("other_id").alias("least"))
     moved = F.when(F.col("other_id") == F.col("least"), F.col("id")).otherwise(F.col("other_id"))
-    return links.join(least, "id").select(moved.alias("id"), F.col("least").alias("other_id")).distinct()
+    return join_lookup(links, least, "id").select(moved.alias("id"), F.col("least").alias("other_id")).distinct()

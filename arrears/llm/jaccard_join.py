@@ -21,6 +21,7 @@ from arrears.llm.batches import group_starts, map_batches, stored, text_slices,
 from arrears.llm.components import connected_components
 from arrears.llm.shingles import Similarity, assign_blocks
 from arrears.llm.signature_tree import SignatureTree
+from arrears.operators.joins import join_lookup
 
 TILE_SHINGLES = 2**18
 
@@ -101,7 +102,7 @@ def _part_count(tile_shingles: int) -> Column:
 def _in_parts(members: DataFrame, tile_shingles: int) -> DataFrame:
     """The members of blocks with at least two, each in one ``part`` of its block's ``n_parts``."""
     blocks = members.groupBy("block").agg(_part_count(tile_shingles).alias("n_parts"), F.count("*").alias("n"))
-    members = members.join(blocks.where(F.col("n") > 1).drop("n"), "block")
+    members = join_lookup(members, blocks.where(F.col("n") > 1).drop("n"), "block", "inner")
     return stored(members.withColumn("part", F.pmod(F.xxhash64("id"), "n_parts")), "block-parts")
 
 
@@ -124,11 +125,11 @@ def _straggler_tiles(members: DataFrame, links: DataFrame, tile_shingles: int) -
     members = stored(members, "block-classes")
     largest = members.groupBy("block", "class").count().groupBy("block")
     largest = largest.agg(F.max(F.struct("count", "class"))["class"].alias("largest"))
-    stragglers = members.join(largest, "block").where(F.col("class") != F.col("largest"))
+    stragglers = join_lookup(members, largest, "block").where(F.col("class") != F.col("largest"))
     counts = stragglers.groupBy("block").agg(_part_count(tile_shingles).alias("n_left_parts"))
 
-    left = stragglers.join(counts, "block").withColumn("other", F.explode(_up_to("n_parts")))
-    right = members.join(counts, "block").withColumn("other", F.explode(_up_to("n_left_parts")))
+    left = join_lookup(stragglers, counts, "block").withColumn("other", F.explode(_up_to("n_parts")))
+    right = join_lookup(members, counts, "block", "inner").withColumn("other", F.explode(_up_to("n_left_parts")))
     left = _as_tiles(left, F.pmod(F.xxhash64("id"), "n_left_parts"), F.col("other"), F.lit(_LEFT), F.col("class"))
     return left.union(_as_tiles(right, F.col("other"), F.col("part"), F.lit(_RIGHT), F.col("class")))
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from arrears.llm.arrays import HashSet, distinct, mix, offsets_of, run_starts, window_hashes
 from arrears.llm.batches import broadcast, map_batches, stored, text_slices
 from arrears.llm.text import Texts, Words
+from arrears.operators.joins import join_lookup
 
 MAX_COMMON_SHINGLES = 2**18
 
@@ -79,8 +80,8 @@ def assign_blocks(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     profiles = stored(map_batches(texts, partial(_profile_sets, similarity, common), _PROFILES), "shingle-sets")
     can_link = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
     firsts = profiles.where(can_link).groupBy("digest").agg(F.min("id").alias("first_id"))
-    profiles = profiles.join(firsts, "digest", "left").withColumn("first_id", F.when(can_link, F.col("first_id")))
-    profiles = stored(profiles.drop("digest"), "shingle-sets")
+    profiles = join_lookup(profiles, firsts, "digest").drop("digest")
+    profiles = stored(profiles.withColumn("first_id", F.when(can_link, F.col("first_id"))), "shingle-sets")
 
     # No key of this window is hot: common shingles have their block already and are not posted.
     postings = map_batches(identified, partial(_post_prefixes, similarity, common), "shingle long, id long")
