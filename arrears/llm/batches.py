@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,9 @@ from arrears.sources.workspace import new_folder
 SLICE_BYTES = 2**20
 SLICE_ROWS = 2**10
 
+# Up to this rank, Spark applies the limit of a window before the shuffle too.
+_ROWS_PER_STRATUM = 1000
+
 Kernel = Callable[[pa.RecordBatch], Sequence[Any]]
 
 
@@ -39,6 +42,17 @@ class _WithCode:
         return cloudpickle.loads, (self._pickled,)
 
 
+def leading_rows(rows: DataFrame, key: str, order: Sequence[Column | str], max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows: the first by ``order`` in each of many strata that a hash of ``key`` forms.
+
+    Unlike a sort with a large limit, this does not send every task's best rows to a single task.
+    """
+    n_strata = max(1, -(-max_rows // _ROWS_PER_STRATUM))
+    place = F.row_number().over(Window.partitionBy(F.pmod(F.xxhash64(key), F.lit(n_strata))).orderBy(*order))
+    name = unused_name(rows, "place")
+    return rows.withColumn(name, place).where(F.col(name) <= max_rows // n_strata).drop(name)
+
+
 def unused_name(rows: DataFrame, wanted: str) -> str:
     """``wanted``, prefixed until no column of ``rows`` has that name."""
     taken = {name.lower() for name in rows.columns}

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrears.llm.batches import stored
+from arrears.llm.batches import leading_rows, stored
 
 MAX_LABELLED = 200_000
 
@@ -21,6 +21,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_labelled
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)).groupBy("doc_id")
     usable = usable.agg((F.min(label) == 1).alias("label"), (F.max(label) == 1).alias("any_label"))
-    drawn = usable.where(F.col("label") == F.col("any_label")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = stored(drawn.limit(max_labelled).select("doc_id", "label"), "labels")
+    usable = usable.where(F.col("label") == F.col("any_label")).drop("any_label")
+    drawn = stored(leading_rows(usable, "doc_id", [F.xxhash64("doc_id"), "doc_id"], max_labelled), "labels")
     return docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(drawn), "doc_id")

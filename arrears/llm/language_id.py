@@ -87,11 +87,11 @@ class _Ranks:
 
 
 def _as_number(ngram: str) -> int:
-    return sum(ord(character) << _POINT_BITS * (2 - position) for position, character in enumerate(ngram))
+    return sum(ord(character) << (_POINT_BITS * (2 - position)) for position, character in enumerate(ngram))
 
 
 def _as_text(ngram: int) -> str:
-    return "".join(chr(ngram >> _POINT_BITS * slot & 2**_POINT_BITS - 1) for slot in (2, 1, 0)).rstrip("\0")
+    return "".join(chr((ngram >> (_POINT_BITS * slot)) % 2**_POINT_BITS) for slot in (2, 1, 0)).rstrip("\0")
 
 
 def _folded(character: str) -> int:
@@ -113,17 +113,19 @@ def _ngram_counts(column: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.
     number[present] = np.searchsorted(alphabet, folded)
     symbols, bits = number[points], len(alphabet).bit_length()
 
-    owner = np.repeat(owners.astype(np.uint64) << 3 * bits, [len(text) + 1 for text in texts])
+    owner = np.repeat(owners.astype(np.uint64) << (3 * bits), [len(text) + 1 for text in texts])
     is_letter = symbols > _BLANK
-    unigrams = owner | symbols[:-2] << 2 * bits
-    bigrams = unigrams | symbols[1:-1] << bits
+    unigrams = owner | (symbols[:-2] << (2 * bits))
+    bigrams = unigrams | (symbols[1:-1] << bits)
     trigrams = bigrams | symbols[2:]
-    starts_with_letter, has_second_letter = is_letter[:-2], is_letter[1:-1]
-    wanted = [unigrams[starts_with_letter], bigrams[starts_with_letter | has_second_letter], trigrams[has_second_letter]]
-    keys, counts = value_counts(np.concatenate(wanted))
-
-    ngrams = sum(alphabet[(keys >> slot * bits & 2**bits - 1).view(np.int64)] << slot * _POINT_BITS for slot in range(3))
-    return (keys >> 3 * bits).view(np.int64), ngrams, counts
+    first, second = is_letter[:-2], is_letter[1:-1]
+    keys, counts = value_counts(np.concatenate([unigrams[first], bigrams[first | second], trigrams[second]]))
+
+    ngrams = np.zeros(len(keys), np.int64)
+    for slot in range(3):
+        ngrams |= alphabet[(keys & (2**bits - 1)).view(np.int64)] << (slot * _POINT_BITS)
+        keys >>= bits
+    return keys.view(np.int64), ngrams, counts
 
 
 def _count_by_language(batch: pa.RecordBatch) -> tuple:

@@ -34,7 +34,8 @@ def with_quality_verdicts(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """
     passes, features = ~F.col("base_failed"), ratios()
     measured = with_text_statistics(docs).withColumn("base_failed", _fails_base_rules())
-    return measured.withColumns({"kept": passes & rules.verdict(features), "rule": F.when(passes, rules.reason(features))})
+    verdict = {"kept": passes & rules.verdict(features), "rule": F.when(passes, rules.reason(features))}
+    return measured.withColumns(verdict)
 
 
 def _fails_base_rules() -> Column:

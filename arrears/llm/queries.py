@@ -18,6 +18,18 @@ from arrears.llm.warc import read_archive, resolve_revisits, write_archive
 from arrears.sources.tables import read_table, spread
 from arrears.sources.workspace import new_folder
 
+__all__ = [
+    "archived_pages",
+    "benchmark_overlap",
+    "near_duplicate_classes",
+    "packed_pieces",
+    "predicted_languages",
+    "quality_verdicts",
+    "repeated_bytes",
+    "repeated_passages",
+    "toxicity_scores",
+]
+
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words an earlier document already has in runs of 50, and a digest of the rest."""

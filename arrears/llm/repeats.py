@@ -26,6 +26,7 @@ from arrears.llm.arrays import distinct, lookup, mix, owners_of, ranges
 from arrears.llm.batches import Kernel, append_columns, group_starts, map_batches, stored, unused_name, whole_groups
 from arrears.llm.spans import SPANS, Span, merged
 from arrears.llm.winnowing import winnow
+from arrears.operators.joins import join_lookup
 
 BLOCK_SIZE = 4096
 
@@ -135,7 +136,7 @@ def _repeated_spans(docs: DataFrame, matcher: Matcher, block_size: int) -> DataF
 def _recurring(rows: DataFrame) -> DataFrame:
     """The rows whose ``digest`` occurs more than once, with ``first_id``, the smallest id that has it."""
     groups = rows.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("n"))
-    return rows.join(groups.where(F.col("n") > 1).drop("n"), "digest")
+    return join_lookup(rows, groups.where(F.col("n") > 1).drop("n"), "digest", "inner")
 
 
 def _shared_contexts(texts: DataFrame, matcher: Matcher, block_size: int) -> DataFrame:
@@ -144,7 +145,7 @@ def _shared_contexts(texts: DataFrame, matcher: Matcher, block_size: int) -> Dat
     is_shared = F.min("id") < F.max("id") if matcher.keeps_earliest else F.sum("occurrences") > 1
     seeds = anchors.groupBy("seed").agg(is_shared.alias("shared"), F.ceil(F.count("*") / block_size).alias("n_blocks"))
     wanted = (
-        anchors.join(seeds.where("shared"), "seed")
+        join_lookup(anchors, seeds.where("shared"), "seed", "inner")
         .groupBy(*_ROW_KEY)
         .agg(F.collect_set(F.struct("seed", "n_blocks")).alias("wanted"))
     )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.llm.arrays import HashSet, distinct, mix, offsets_of, run_starts, window_hashes
-from arrears.llm.batches import broadcast, map_batches, stored, text_slices
+from arrears.llm.batches import broadcast, leading_rows, map_batches, stored, text_slices
 from arrears.llm.text import Texts, Words
 from arrears.operators.joins import join_lookup
 
@@ -100,10 +100,11 @@ def assign_blocks(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame,
 
 
 def _common_shingles(texts: DataFrame, similarity: Similarity) -> _CommonShingles:
-    """The ``MAX_COMMON_SHINGLES`` shingles that recur most within batches. They steer the cost, never the result."""
+    """Up to ``MAX_COMMON_SHINGLES`` that recur most within batches. They steer the cost, never the result."""
     tallies = map_batches(texts, partial(_tally_shingles, similarity), "shingle long, n long, id long", _tally_batches)
     totals = tallies.groupBy("shingle").agg(F.sum("n").alias("n"), F.min("id").alias("block"))
-    top = totals.orderBy(F.desc("n"), "shingle").limit(MAX_COMMON_SHINGLES).toArrow()
+    top = leading_rows(totals, "shingle", [F.desc("n"), "shingle"], MAX_COMMON_SHINGLES).toArrow()
+    top = top.sort_by([("n", "descending"), ("shingle", "ascending")])
     hashes = top["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     return _CommonShingles(HashSet(hashes[order]), len(order) - order, top["block"].to_numpy()[::-1].copy())

@@ -140,4 +140,5 @@ def _cut_pieces(encoder: Broadcast, window: int, end_id: int, batch: pa.RecordBa
     n_pieces = -(-doc_tokens // window)
     row, start = np.repeat(np.arange(len(batch)), n_pieces), ranges(0, n_pieces) * window
     length = np.minimum(doc_tokens[row] - start, window)
-    return batch["doc_id"].take(row), start, length, doc_tokens[row], Texts(ids.tobytes(), offsets_of(4 * length)).each()
+    pieces = Texts(ids.tobytes(), offsets_of(4 * length)).each()
+    return batch["doc_id"].take(row), start, length, doc_tokens[row], pieces

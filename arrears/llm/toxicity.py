@@ -145,7 +145,7 @@ def _weigh_evidence(matcher: Broadcast, batch: pa.RecordBatch) -> tuple:
 
 
 def _is_quoted(tokens: Tokens, hits: np.ndarray, first_word: np.ndarray, end_word: np.ndarray) -> np.ndarray:
-    """Whether each hit is on a line that starts with ``>``, or between paired quotation marks of its line and window."""
+    """Whether each hit is on a line that starts with ``>``, or within quotation marks in its line and window."""
     texts, words = tokens.texts, tokens.words
     position = words.starts[hits]
     line_starts = np.union1d(np.flatnonzero(texts.among(b"\n")) + 1, texts.offsets)

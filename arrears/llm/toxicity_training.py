@@ -111,8 +111,8 @@ def _weigh_spellings(uses: DataFrame, terms: dict[str, float], base_rate: float)
     schema = "word string, toxic long, clean long, term long, edits long"
     spellings = stored(map_batches(uses, partial(_spell, LexiconTrie(list(terms))), schema, iter), "spellings")
     is_innocent = (F.col("edits") > 0) & (F.col("clean") > F.greatest("toxic", F.lit(1)))
-    innocent = spellings.where(is_innocent & (F.length("word") <= 2 * MAX_TERM_LENGTH)).select("word", "clean").distinct()
-    innocent = innocent.orderBy(F.desc("clean"), "word").limit(MAX_INNOCENT)
+    innocent = spellings.where(is_innocent & (F.length("word") <= 2 * MAX_TERM_LENGTH))
+    innocent = innocent.select("word", "clean").distinct().orderBy(F.desc("clean"), "word").limit(MAX_INNOCENT)
 
     shares = np.ones((len(terms), MAX_EDITS + 1))
     for row in _summed(spellings.where(~is_innocent), "term", "edits").collect():

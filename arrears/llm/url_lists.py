@@ -16,7 +16,9 @@ PERIOD_SECONDS = 30 * 86_400
 # What an entry can do, in rising precedence among entries of one pattern and instant.
 ACTIONS = ("remove", "allow", "block")
 
-_URL = r"^\s*+(?:[A-Za-z][A-Za-z0-9+.\-]*+://|//)?+(?:[^/?#]*@)?+(\[[^\]/]*+\]|[^/?#:\s]*+)(?::\d*+)?+(/[^?#]*+)?+(?:[?#]|\s*+$)"
+_SCHEME_AND_USER = r"(?:[A-Za-z][A-Za-z0-9+.\-]*+://|//)?+(?:[^/?#]*@)?+"
+_HOST_AND_PORT = r"(\[[^\]/]*+\]|[^/?#:\s]*+)(?::\d*+)?+"
+_URL = rf"^\s*+{_SCHEME_AND_USER}{_HOST_AND_PORT}(/[^?#]*+)?+(?:[?#]|\s*+$)"
 
 
 def validity_intervals(entries: DataFrame, period_seconds: int = PERIOD_SECONDS) -> DataFrame:

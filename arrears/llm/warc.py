@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from arrears.llm.batches import arrow_schema, as_batch, stored
 from arrears.llm.seekable import SeekableReader, SeekableWriter
 from arrears.llm.warc_records import RECORDS, RESPONSE, REVISIT, Record, format_record, parse_records
+from arrears.operators.joins import join_lookup
 from arrears.sources.files import qualified
 
 MIN_REVISIT_BYTES = 1000
@@ -105,10 +106,10 @@ def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:
     """
     is_revisit = F.col("record_type") == REVISIT
     responses = records.where(~is_revisit)
-    targets = responses.dropDuplicates(["record_id"]).select(F.struct("record_id", "page_id", *inherited).alias("target"))
-    revisits = records.where(is_revisit).join(targets, F.col("refers_to_record") == targets["target.record_id"], "left")
-    revisits = revisits.withColumns({name: targets["target"][name] for name in inherited})
-    revisits = revisits.withColumn("refers_to", targets["target.page_id"]).drop(targets["target"])
+    target = F.first(F.struct("page_id", *inherited)).alias("target")
+    targets = responses.groupBy(F.col("record_id").alias("refers_to_record")).agg(target)
+    taken = {name: F.col("target")[name] for name in inherited} | {"refers_to": F.col("target.page_id")}
+    revisits = join_lookup(records.where(is_revisit), targets, "refers_to_record").withColumns(taken).drop("target")
     return responses.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits)
 
 
@@ -121,9 +122,9 @@ def _record_id() -> Column:
 def _revisits(captures: DataFrame) -> DataFrame:
     """``record_id`` and ``refers_to_record`` of the captures that a larger page id repeats. No payload is shuffled."""
     contents = stored(captures.select("content", "page_id", "record_id"), "payload-digests")
-    latest = contents.groupBy("content").agg(F.max(F.struct("page_id", "record_id")).alias("latest"), F.count("*").alias("n"))
-    repeated = stored(latest.where(F.col("n") > 1), "repeated-payloads")
-    earlier = contents.join(repeated, "content").where(F.col("page_id") < F.col("latest.page_id"))
+    latest = F.max(F.struct("page_id", "record_id")).alias("latest")
+    repeated = contents.groupBy("content").agg(latest, F.count("*").alias("n")).where(F.col("n") > 1)
+    earlier = join_lookup(contents, repeated, "content", "inner").where(F.col("page_id") < F.col("latest.page_id"))
     return earlier.select("record_id", F.col("latest.record_id").alias("refers_to_record")).distinct()
 
 
@@ -150,7 +151,8 @@ def _write_bundles(
         (file_system, path), name = FileSystem.from_uri(uri), f"{uuid4().hex}.warc.zst"
         file_system.create_dir(path)
         with file_system.open_output_stream(f"{path}/{name}", compression=None) as stream:
-            entries = _fill_bundle(SeekableWriter(stream, frame_bytes, LEVEL), name, chain([first], records), bundle_bytes)
+            writer = SeekableWriter(stream, frame_bytes, LEVEL)
+            entries = _fill_bundle(writer, name, chain([first], records), bundle_bytes)
             while some := list(islice(entries, _ROWS_AT_ONCE)):
                 yield as_batch(list(zip(*some)), schema)
 

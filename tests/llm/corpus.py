@@ -75,7 +75,8 @@ def assert_clashing_columns_kept(rows: Sequence[dict], replaced: Sequence[str] =
 
 def sample_rows(data_dir: str, table: str = "documents", columns: Sequence[str] = ("doc_id", "text")) -> list[tuple]:
     """Some columns of a sample table."""
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in rows.to_pylist()]
 
 
 def values(rows: Iterable[dict], *names: str) -> list[tuple]:

@@ -105,8 +105,8 @@ def test_odd_rows_come_back_from_their_sequences(spark):
 
 
 def test_a_hot_length_is_packed_alike_however_the_rows_are_partitioned(spark):
-    length = F.when(F.col("id") % 2 == 0, 20).otherwise(F.col("id") % 63 + 1).alias("length")
-    pieces = with_clashing_columns(spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(0).alias("start"), length))
+    length = F.when(F.col("id") % 2 == 0, 20).otherwise(F.col("id") % 63 + 1)
+    pieces = with_clashing_columns(spark.range(3000).select("id", F.lit(0), length).toDF("doc_id", "start", "length"))
     one, other = (records(pack_pieces(pieces.repartition(n), window=64, grain=1)) for n in (1, 7))
     assert values(one, "doc_id", "sequence_id", "offset") == values(other, "doc_id", "sequence_id", "offset")
     assert np.mean(sequence_lengths(one, 64)) > 0.95 * 64

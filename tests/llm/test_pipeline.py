@@ -44,7 +44,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {row["doc_id"]: (row["text"], row["n_chars"]) for row in records(tables[-2])} == expected
 
 
-@pytest.mark.parametrize(("rows", "survivors"), [(odd_rows(), {4, 6, 7, 8, 9, None}), ([], set())], ids=["odd", "empty"])
+@pytest.mark.parametrize(("rows", "survivors"), [(odd_rows(), {4, 6, 7, 8, 9, None}), ([], set())])
 def test_odd_and_empty_tables_run_through(spark, tmp_path, rows, survivors):
     packed = {row["doc_id"] for row in records(corpus_pipeline.run(spark, lay_out(spark, tmp_path, rows)))}
     assert survivors <= packed <= {doc_id for doc_id, _ in rows} - {1, 2, 3, 10, 11, 13, 2**62}

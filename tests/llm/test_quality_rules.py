@@ -48,7 +48,8 @@ def test_pruning_leaves_no_rule_for_random_labels():
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     docs = documents(spark, [(n, "text") for n in range(50)])
-    odd = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (None, 1), (4, 7)], "doc_id long, quality int")
+    rows = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (None, 1), (4, 7)]
+    odd = spark.createDataFrame(rows, "doc_id long, quality int")
     assert values(records(labelled_sample(docs, odd, "quality")), "doc_id", "label") == [(1, True)]
     assert labelled_sample(docs, docs.withColumn("quality", F.lit(1)), "quality", max_labelled=7).count() == 7
 

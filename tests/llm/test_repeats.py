@@ -27,7 +27,8 @@ from tests.support import records
 
 
 def passage_results(rows):
-    return ordered((row["doc_id"], row["n_words"], row["n_removed"], brute_force.words(row["kept_text"])) for row in rows)
+    split = [row | {"kept_words": brute_force.words(row["kept_text"])} for row in rows]
+    return values(split, "doc_id", "n_words", "n_removed", "kept_words")
 
 
 def byte_results(rows):
@@ -68,7 +69,7 @@ def test_hot_passages_and_groups_of_copies_are_removed_exactly(spark):
 
 def test_a_passage_goes_from_fifty_words_on_and_its_first_occurrence_stays(spark):
     shared = prose(1, 50).split()
-    rows = [(1, " ".join(shared)), (2, "before\n" + "  ".join(shared) + "\nafter"), (3, " ".join([*shared[:49], "end"]))]
+    rows = [(1, " ".join(shared)), (2, f"before\n{'  '.join(shared)}\nafter"), (3, " ".join([*shared[:49], "end"]))]
     result = values(records(remove_repeated_passages(documents(spark, rows))), "doc_id", "removed_spans", "kept_text")
     assert result == [(1, [], rows[0][1]), (2, [{"start": 1, "end": 51}], "before\n\nafter"), (3, [], rows[2][1])]
 
@@ -96,7 +97,7 @@ def test_an_empty_table_gives_no_rows(spark, remove):
 
 def test_the_jobs_equal_brute_force_on_the_sample(spark, data_dir):
     rows = sample_rows(data_dir)
-    passages = values(records(queries.repeated_passages(spark, data_dir)), "doc_id", "n_words", "n_removed", "kept_sha256")
+    passages = ordered(tuple(row.values()) for row in records(queries.repeated_passages(spark, data_dir)))
     expected = brute_force.repeated_passages(rows)
     assert passages == [(*counts, sha256(" ".join(kept).encode()).hexdigest()) for *counts, kept in expected]
     strings = ordered(tuple(row.values()) for row in records(queries.repeated_bytes(spark, data_dir)))
@@ -110,7 +111,8 @@ def test_suffixes_are_sorted_even_if_the_first_base_makes_anagrams_collide(base)
     order, shared = sort_suffixes(suffixes, buckets, base)
     assert order.tolist() == sorted(range(500), key=lambda row: (buckets[row], suffixes[row].tolist()))
     for before, row, length in zip(order, order[1:], shared[1:]):
-        assert length == (np.cumprod(suffixes[before] == suffixes[row]).sum() if buckets[before] == buckets[row] else -1)
+        common = np.cumprod(suffixes[before] == suffixes[row]).sum()
+        assert length == (common if buckets[before] == buckets[row] else -1)
 
 
 def test_every_window_has_one_anchor_and_equal_windows_have_the_same():

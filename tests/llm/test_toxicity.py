@@ -91,6 +91,7 @@ def test_empty_tables(spark):
 
 def test_the_job_ranks_and_flags_held_out_documents(spark, data_dir):
     labels = dict(sample_rows(data_dir, "labels", ["doc_id", "toxic"]))
-    rows = [row for row in records(queries.toxicity_scores(spark, data_dir)) if row["held_out"] and row["doc_id"] in labels]
+    held_out = records(queries.toxicity_scores(spark, data_dir).where("held_out"))
+    rows = [row for row in held_out if row["doc_id"] in labels]
     assert roc_auc([labels[row["doc_id"]] for row in rows], [row["score"] for row in rows]) >= 0.9
     assert np.mean([row["predicted"] == labels[row["doc_id"]] for row in rows]) >= 0.95

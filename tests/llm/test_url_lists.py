@@ -41,10 +41,8 @@ def test_verdicts_equal_a_replay_of_the_list(spark, period_seconds):
     draw = random.Random(period_seconds)
     hosts, paths = ["a.test", "www.a.test", "x.www.a.test", "ba.test"], ["", "/en", "/en/1", "/english"]
     places = [host + path for host in hosts for path in paths]
-    entries = [
-        (draw.choice(places), draw.choice(ACTIONS), draw.randrange(-20, 20), draw.choice([None, draw.randrange(-20, 30)]))
-        for _ in range(150)
-    ]
+    choices = (places, ACTIONS, range(-20, 20), [None] * 50 + [*range(-20, 30)])
+    entries = [tuple(map(draw.choice, choices)) for _ in range(150)]
     captures = [(f"https://{draw.choice(places)}", draw.randrange(-25, 35)) for _ in range(800)]
     result = judged(spark, captures, entries, period_seconds=period_seconds)
     expected = ordered((url, second, *replayed(url, second, entries)) for url, second in captures)
@@ -53,8 +51,15 @@ def test_verdicts_equal_a_replay_of_the_list(spark, period_seconds):
 
 
 def test_odd_captures_and_entries(spark):
-    entries = [("Bad.Test.", "block", 10, 20)] * 2 + [("https://bad.test/fine/", "allow", 0, None), ("[::1]", "block", 0, None)]
-    entries += [(None, "block", 0, None), ("", "block", 0, None), ("ok.test", None, 0, None), ("ok.test", "block", None, 99)]
+    entries = [
+        *[("Bad.Test.", "block", 10, 20)] * 2,
+        ("https://bad.test/fine/", "allow", 0, None),
+        ("[::1]", "block", 0, None),
+        (None, "block", 0, None),
+        ("", "block", 0, None),
+        ("ok.test", None, 0, None),
+        ("ok.test", "block", None, 99),
+    ]
     cases = [
         ("HTTP://user:x@WWW.BAD.TEST.:8080/a?b#c", 10, "block"),
         (" bad.test ", 19, "block"),

@@ -48,7 +48,8 @@ def archive(spark, tmp_path_factory):
 
 def test_every_payload_comes_back_and_a_revisit_stores_none(spark, archive):
     read = read_archive(spark, str(archive))
-    assert values(records(read.where("record_type = 'revisit'")), "page_id", "payload") == [(n, None) for n in (1, 3, 3)]
+    revisits = records(read.where("record_type = 'revisit'"))
+    assert values(revisits, "page_id", "payload") == [(n, None) for n in (1, 3, 3)]
     expected = ordered((page_id, url, (html or "").encode(), "1970-01-02T00:00:00Z") for page_id, url, html in PAGES)
     assert values(records(resolve_revisits(read, "payload")), "page_id", "url", "payload", "date") == expected
 
