@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from arrears.llm.batches import stored
 from arrears.llm.decontamination import drop_contaminated
 from arrears.llm.jaccard_join import drop_near_duplicates
-from arrears.llm.labels import is_held_out
 from arrears.llm.language_id import keep_identified, learn_profiles
 from arrears.llm.packing import pack_documents
 from arrears.llm.suffix_dedup import remove_repeated_bytes
@@ -20,7 +19,7 @@ from arrears.sources.tables import read_table, spread
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the languages that ``lang`` teaches."""
     docs = spread(docs)
-    return keep_identified(docs, learn_profiles(docs.where(~is_held_out())))
+    return keep_identified(docs, learn_profiles(docs))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
