@@ -40,9 +40,7 @@ def similarity_classes(
     as much as its rows. Each part of a salted block is first joined with itself and a few members
     of the part before; only those left outside the block's largest class are then compared with the other parts.
     """
-    texts = _texts(docs)
-    profiles, members = assign_blocks(texts, similarity)
-    members = _in_parts(members, tile_shingles)
+    profiles, members, texts = _candidates(docs, similarity, tile_shingles)
     connect = partial(_search, texts, kernel=partial(_connect_tiles, similarity), schema=_LINKS)
 
     copies = profiles.where(F.col("first_id") < F.col("id")).select("id", F.col("first_id").alias("other_id"))
@@ -65,10 +63,9 @@ def similar_pairs(
     The first table has ``doc_id``, a smaller ``other_id`` and their ``jaccard`` similarity, for the first
     document of each set. The second maps every row's ``doc_id`` to that ``representative_id``.
     """
-    texts = _texts(docs)
-    profiles, members = assign_blocks(texts, similarity)
+    profiles, members, texts = _candidates(docs, similarity, tile_shingles)
     part, other = F.col("part"), F.col("other_part")
-    tiles = _in_parts(members, tile_shingles).withColumn("other_part", F.explode(_up_to("n_parts")))
+    tiles = members.withColumn("other_part", F.explode(_up_to("n_parts")))
     side = F.when(part < other, _LEFT).when(part > other, _RIGHT).otherwise(_BOTH)
     tiles = _as_tiles(tiles, F.least(part, other), F.greatest(part, other), side, F.col("id"))
     pairs = _search(texts, tiles, partial(_join_tiles, similarity), f"{_LINKS}, jaccard double")
@@ -87,8 +84,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.withColumn(checksum, F.xxhash64("text")).dropDuplicates(["doc_id", checksum]).drop(checksum)
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
+def _candidates(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All rows' profiles, the members of blocks, and their texts, which are picked out of the corpus only once."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
+    profiles, members = assign_blocks(texts, similarity)
+    members = _in_parts(members, tile_shingles)
+    return profiles, members, stored(texts.join(members.hint("merge"), "id", "left_semi"), "candidates")
 
 
 def _up_to(count: str) -> Column:
