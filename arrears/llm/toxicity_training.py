@@ -1,5 +1,6 @@
 """Learning a toxicity lexicon, the trust in its misspellings, and the scale of its scores from labelled documents."""
 
+import math
 from dataclasses import replace
 from functools import partial
 
@@ -21,7 +22,8 @@ MAX_INNOCENT = 100_000
 
 _MIN_TERM_LENGTH = 3
 _STEM_LENGTHS = range(4, 9)
-_CONFIDENCE = 2.5
+_MIN_VOCABULARY = 10_000
+_WORDS_PER_FLUKE = 50
 # Trust in a term grows as its least plausible toxic share gets this far from the base rate towards 1.
 _SOME_TRUST, _FULL_TRUST = 0.2, 0.4
 _SKETCH_SIZE = 8
@@ -83,10 +85,14 @@ def _count_uses(batch: pa.RecordBatch) -> tuple:
     return tokens.vocabulary, *(np.bincount(entry[own], minlength=n_entries) for own in (is_toxic, ~is_toxic))
 
 
-def _least_toxic_share() -> Column:
-    """The lower end of Wilson's interval for the toxic share of a term's uses."""
-    toxic, clean, spread = F.col("toxic").cast("double"), F.col("clean"), _CONFIDENCE**2
-    margin = _CONFIDENCE * F.sqrt(toxic * clean / (toxic + clean) + spread / 4)
+def _least_toxic_share(n_words: int) -> Column:
+    """The lower end of Wilson's interval for the toxic share of a term's uses.
+
+    The more words there are, the more of them look toxic by chance, so the interval widens with their number.
+    """
+    toxic, clean = F.col("toxic").cast("double"), F.col("clean")
+    spread = math.log(max(n_words, _MIN_VOCABULARY) / _WORDS_PER_FLUKE)
+    margin = F.sqrt(spread * (toxic * clean / (toxic + clean) + spread / 4))
     return (toxic + spread / 2 - margin) / (toxic + clean + spread)
 
 
@@ -100,7 +106,7 @@ def _select_terms(uses: DataFrame, base_rate: float, max_terms: int) -> dict[str
     # A stem must be convincing without its most toxic word, which is a candidate of its own.
     leading = F.when(F.col("term").endswith(ANY_ENDING), F.max("toxic")).otherwise(0)
     terms = candidates.groupBy("term").agg((F.sum("toxic") - leading).alias("toxic"), F.sum("clean").alias("clean"))
-    lead = F.when(F.col("toxic") > 0, (_least_toxic_share() - base_rate) / (1 - base_rate))
+    lead = F.when(F.col("toxic") > 0, (_least_toxic_share(uses.count()) - base_rate) / (1 - base_rate))
     terms = terms.select("term", ((lead - _SOME_TRUST) / (_FULL_TRUST - _SOME_TRUST)).alias("trust"))
     chosen = terms.where(F.col("trust") > 0).orderBy(F.desc("trust"), "term").limit(max_terms)
     return {term: min(trust, 1.0) for term, trust in chosen.collect()}
