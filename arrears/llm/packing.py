@@ -2,16 +2,17 @@
 
 from collections import Counter
 from collections.abc import Mapping
+from math import isqrt
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrears.functions.columns import table_of
+from arrears.functions.columns import literal, table_of
 from arrears.llm.batches import stored
 from arrears.llm.pack_plan import Pattern, plan_sequences
 from arrears.llm.tokens import WINDOW, tokenize_into_pieces
-from arrears.operators.running import BUCKET, bucket_count, with_running_totals
+from arrears.operators.running import BUCKET, with_running_totals
 
 GRAIN = 4
 DEPTH = 3
@@ -35,8 +36,8 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, grain: int = GRAIN, dep
 
     Lengths are rounded up to multiples of ``grain``, which must divide the window. Only their histogram is
     collected; ``pack_plan`` fits combinations of up to ``depth`` pieces to it. Each piece then finds its
-    sequence from its rank among the pieces of its size, which is computed in buckets, so that a very common
-    size is shared between tasks.
+    sequence from its rank among the pieces of its size, which is computed in buckets of about the square
+    root of all pieces, so that a very common size is shared between tasks.
 
     Sequences are numbered from 0, and their pieces lie without gaps from offset 0, the longest first. Ties go by
     ``doc_id`` and ``start``, so partitioning does not matter. Equal rows are separate pieces.
@@ -55,7 +56,8 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, grain: int = GRAIN, dep
     slots = table_of(spark, _slots(plan_sequences(histogram, depth)), _SLOTS)
 
     identity = [piece["doc_id"], piece["start"], piece["length"]]
-    bucketed = sized.withColumn(BUCKET, F.pmod(F.xxhash64(*identity), F.lit(bucket_count(spark))))
+    n_buckets = literal((histogram // (isqrt(histogram.sum()) + 1) + 1).tolist(), "array<long>")
+    bucketed = sized.withColumn(BUCKET, F.pmod(F.xxhash64(*identity), n_buckets[F.col("size")]))
     ranked = with_running_totals(bucketed, {"rank": F.lit(1)}, identity, by=["size"])
     place = F.col("rank") - F.col("first_rank")
     assigned = ranked.join(F.broadcast(slots), "size").where(place.between(0, F.col("n_pieces") - 1))
