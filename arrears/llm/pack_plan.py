@@ -13,6 +13,7 @@ import numpy as np
 
 Pattern = tuple[int, ...]
 
+_NEGLIGIBLE_PADDING = 0.01
 _TOLERANCE = 1e-9
 _STEPS_PER_SIZE = 10
 
@@ -21,11 +22,21 @@ def plan_sequences(histogram: np.ndarray, depth: int) -> dict[Pattern, int]:
     """How many sequences to build of each pattern of sizes, so that every piece is used exactly once.
 
     ``histogram[size]`` counts the pieces of each size from 1 up to the window, which is its last index.
+    A very common size can dominate the fit and take the short pieces that long ones need. If that leaves
+    noticeable padding, the misses are also fitted relative to each size's count, and the shorter plan is kept.
     """
-    histogram = histogram.astype(np.int64)
-    combinations = filling_combinations(np.flatnonzero(histogram), len(histogram) - 1, depth)
-    repeats = solve_repeats(combinations, histogram)
+    window = len(histogram) - 1
+    combinations = filling_combinations(np.flatnonzero(histogram), window, depth)
+    plans = []
+    for weights in (np.ones(window + 1), 1 / np.maximum(histogram / max(histogram.mean(), 1), 1)):
+        plans.append(_rounded(combinations, solve_repeats(combinations, histogram, weights), histogram))
+        if plans[-1].total() * window * (1 - _NEGLIGIBLE_PADDING) <= histogram @ np.arange(window + 1):
+            break
+    return dict(+min(plans, key=Counter.total))
 
+
+def _rounded(combinations: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> Counter[Pattern]:
+    histogram = histogram.astype(np.int64)
     # Where the fit asks for more pieces than there are, long pieces get theirs first: they have the fewest options.
     plan: Counter[Pattern] = Counter()
     for chosen in np.flatnonzero(repeats)[::-1]:
@@ -36,7 +47,7 @@ def plan_sequences(histogram: np.ndarray, depth: int) -> dict[Pattern, int]:
         plan[tuple(uses.elements())] += count
     for pattern, count in _best_fit(histogram):
         plan[pattern] += count
-    return dict(+plan)
+    return plan
 
 
 def filling_combinations(sizes: np.ndarray, window: int, depth: int) -> np.ndarray:
@@ -51,20 +62,20 @@ def filling_combinations(sizes: np.ndarray, window: int, depth: int) -> np.ndarr
     return rows
 
 
-def solve_repeats(combinations: np.ndarray, histogram: np.ndarray) -> np.ndarray:
-    """Non-negative repeat counts with the least squared miss of the histogram (Lawson and Hanson, 1974).
+def solve_repeats(combinations: np.ndarray, histogram: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
+    """Non-negative repeat counts with the least squared weighted miss of the histogram (Lawson and Hanson, 1974).
 
     The active-set method uses no more combinations than there are sizes, so rounding loses little.
     """
     repeats = np.zeros(len(combinations))
-    scale = max(histogram.max(), 1)
-    fit = _LeastSquares(histogram / scale)
+    scale = max((weights * histogram).max(), 1)
+    fit = _LeastSquares(weights * histogram / scale)
     active, amounts = np.zeros(0, np.int64), np.zeros(0)
     for _ in range(_STEPS_PER_SIZE * len(histogram) if len(combinations) else 0):
-        gradient = fit.residual(amounts)[combinations].sum(axis=1)
+        gradient = (weights * fit.residual(amounts))[combinations].sum(axis=1)
         best = gradient.argmax()
         usage = np.bincount(combinations[best], combinations[best] > 0, len(histogram))
-        if gradient[best] <= _TOLERANCE or not fit.add(usage):
+        if gradient[best] <= _TOLERANCE or not fit.add(weights * usage):
             break
         active, amounts = np.append(active, best), np.append(amounts, 0.0)
         while (target := fit.solution()).min(initial=1.0) <= 0:
