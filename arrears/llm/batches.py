@@ -73,6 +73,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES)
             count = min(max(fitting, 1), max_rows)
             yield batch.slice(first, count)
             first += count
+            pa.default_memory_pool().release_unused()
 
 
 def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
