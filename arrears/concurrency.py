@@ -1,6 +1,6 @@
 """Running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from operator import call
 from typing import Any, TypeVar
@@ -28,3 +28,11 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """``run_concurrently`` for jobs of different kinds."""
     return run_concurrently(spark, call, jobs)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A copy of a session with some SQL settings changed, which other jobs in that session do not notice."""
+    own = spark.newSession()
+    for name, value in [*(spark.conf.getAll.items() - own.conf.getAll.items()), *settings.items()]:
+        own.conf.set(name, value)
+    return own

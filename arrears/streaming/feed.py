@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from arrears.concurrency import session_with
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -40,10 +42,4 @@ def stateful_session(spark: SparkSession, state_stores: int | None) -> SparkSess
 
     Every store is committed in every batch, even if it is empty, and Spark never merges them.
     """
-    if state_stores is None:
-        return spark
-    own = spark.newSession()
-    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
-    own.conf.set("spark.sql.shuffle.partitions", state_stores)
-    return own
+    return session_with(spark, {"spark.sql.shuffle.partitions": state_stores}) if state_stores else spark
