@@ -39,9 +39,9 @@ def expected_value(tree: Tree, number: int = 1) -> float:
 def add_contributions(tree: Tree, rows: RowBatch, contributions: Mapping[str, np.ndarray]) -> None:
     """Add each feature's Shapley value in a tree, whose nodes have a ``weight``, to its array."""
     points, widths = leggauss(max(tree).bit_length() // 2 or 1)
-    known, widths = (points[:, None] + 1) / 2, widths / 2
+    known = (points[:, None] + 1) / 2
 
-    def visit(number: int, chance: np.ndarray | float, above: dict[str, tuple]) -> np.ndarray | float:
+    def visit(number: int, chance: np.ndarray, above: dict[str, tuple]) -> np.ndarray:
         """The leaves under a node, each times its chance. ``above`` sums up the splits on each feature so far."""
         node = tree[number]
         if "leaf_value" in node:
@@ -57,8 +57,8 @@ def add_contributions(tree: Tree, rows: RowBatch, contributions: Mapping[str, np
             factor, inverse, slope = tables.take(followed.view(np.uint8), axis=2)
             path = above | {feature: (followed, weight, inverse, slope)}
             below = visit(child, chance * inverse_before * factor, path)
-            contributions[feature][:] += widths @ (below * (slope - slope_before))
+            contributions[feature][:] += (below * (slope - slope_before)).sum(axis=0)
             total = total + below
         return total
 
-    visit(1, 1.0, {})
+    visit(1, widths[:, None] / 2, {})
