@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from arrears.concurrency import run_together
 from arrears.functions.arithmetic import excess
 from arrears.functions.columns import nan_to_null
-from arrears.operators.joins import join_lookup
+from arrears.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_few, join_lookup
 from arrears.operators.pivot import StatusPivot
 from arrears.operators.rollup import Measure, Rollup
 from arrears.schema import APPLICANT, CREDIT, History
@@ -138,6 +138,25 @@ def installment_profile(payments: DataFrame) -> DataFrame:
     return INSTALLMENTS.apply(with_payment_behaviour(payments))
 
 
+def narrowed_history(history: History, applications: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> History:
+    """A part of the history that gives these applicants the same profiles as the whole.
+
+    Other people's rows are dropped as they are scanned, before any shuffle. Where the applicants or their
+    credits are more than ``max_keys``, too many to broadcast, the tables that depend on them stay whole.
+    """
+    applicants = broadcast_if_few(applications.select(APPLICANT), max_keys)
+    if applicants is None:
+        return history
+    bureau, balance = history.bureau.join(applicants, APPLICANT, "semi"), history.bureau_balance
+    credits = broadcast_if_few(bureau.select(CREDIT), max_keys)
+    return History(
+        bureau=bureau,
+        bureau_balance=balance if credits is None else balance.join(credits, CREDIT, "semi"),
+        previous_application=history.previous_application.join(applicants, APPLICANT, "semi"),
+        installments_payments=history.installments_payments.join(applicants, APPLICANT, "semi"),
+    )
+
+
 def profile_blocks(history: History, statuses: Statuses) -> list[DataFrame]:
     """The three profiles, in the order in which the feature table holds them."""
     return [

@@ -12,6 +12,7 @@ from arrears.features.history import (
     MAIN_STATUSES,
     PREVIOUS,
     Statuses,
+    narrowed_history,
     profile_blocks,
     profile_columns,
 )
@@ -26,14 +27,16 @@ def feature_table(
     """One row per application: all its columns, its history profiles, then the derived columns.
 
     A profile is null throughout for an applicant without rows in that table. Pass ``statuses`` to
-    freeze the count columns; otherwise they are found in the history. Promising ``unique_ids``
-    saves the extra shuffle that protects against an id, or null, filling much of the table.
+    freeze the count columns; otherwise they are found in the whole history.
+
+    By default the applications are taken for a batch: only their own history is rolled up, and an id, or
+    null, may fill much of the table. Promising ``unique_ids``, as for a training population, saves both steps.
     """
     if statuses is None:
         statuses = Statuses.discover(history.bureau, history.previous_application)
-    blocks = profile_blocks(history, statuses)
     if unique_ids:
-        return with_profile_blocks(applications, blocks)
+        return with_profile_blocks(applications, profile_blocks(history, statuses))
+    blocks = profile_blocks(narrowed_history(history, applications), statuses)
     return with_profiles(applications, join_unique(applications.select(APPLICANT).distinct(), blocks, APPLICANT))
 
 

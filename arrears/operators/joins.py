@@ -1,4 +1,4 @@
-"""Joins that attach one-row-per-key tables to other rows."""
+"""Joins that attach one-row-per-key tables to other rows, or pick rows by their keys."""
 
 from collections.abc import Iterable
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from arrears.functions.columns import column
 
+MAX_PUSHED_KEYS = 10_000
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def join_unique(rows: DataFrame, lookups: Iterable[DataFrame], key: str, how: str = "left") -> DataFrame:
     """Join tables that all have one row per key.
@@ -29,3 +32,20 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left")
     own, other = column(key), F.col("_lookup_key")
     matches = (own == other) & (F.xxhash64(own) == F.xxhash64(other))
     return rows.join(lookup.withColumnRenamed(key, "_lookup_key"), matches, how).drop("_lookup_key")
+
+
+def look_up(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer ``key`` is in the one-column table ``keys``.
+
+    Up to ``MAX_PUSHED_KEYS`` keys become a filter of the scan, which skips the other pages of files that
+    are sorted by the key. More are joined.
+    """
+    few = keys.dropna().limit(MAX_PUSHED_KEYS + 1).collect()
+    if len(few) > MAX_PUSHED_KEYS:
+        return join_lookup(rows, keys, key, "semi")
+    return rows.where(f"{key} IN ({', '.join(f'{value:d}' for (value,) in few) or 'NULL'})")
+
+
+def broadcast_if_few(keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame | None:
+    """A table of fixed-width keys, marked for broadcast, or nothing if it has more than ``max_keys`` rows."""
+    return F.broadcast(keys) if keys.count() <= max_keys else None

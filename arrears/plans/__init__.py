@@ -2,5 +2,5 @@
 
 Every job is a function of ``(spark, data_dir)`` that returns its result as a DataFrame. Jobs that
 write something also take an ``output_dir``; without one they use a new folder under the session's
-``spark.checkpoint.dir``. Jobs that fit trees take ``settings``, which default to a short run.
+``spark.checkpoint.dir``. Jobs that fit trees take ``settings``, which default to a full-length run.
 """

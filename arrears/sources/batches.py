@@ -11,12 +11,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arrears.operators.joins import join_lookup
+from arrears.operators.joins import look_up
 from arrears.sources import files
 
 BATCH = "batch"
 SNAPSHOT_EVERY = 16
-MAX_PUSHED_KEYS = 10_000
 
 _SNAPSHOT = "snapshot"
 
@@ -55,16 +54,8 @@ class BatchLog:
         return self._read(self._live_folders())
 
     def lookup(self, keys: DataFrame | None) -> DataFrame:
-        """The rows whose key is in the one-column table ``keys``, or all rows without one.
-
-        Up to ``MAX_PUSHED_KEYS`` keys become a filter of the scan; more are joined.
-        """
-        if keys is None:
-            return self.read()
-        few = keys.dropna().limit(MAX_PUSHED_KEYS + 1).collect()
-        if len(few) > MAX_PUSHED_KEYS:
-            return join_lookup(self.read(), keys, self._key, "semi")
-        return self.read().where(f"{self._key} IN ({', '.join(f'{key:d}' for (key,) in few) or 'NULL'})")
+        """The rows whose key is in the one-column table ``keys``, or all rows without one."""
+        return self.read() if keys is None else look_up(self.read(), keys, self._key)
 
     def has(self, number: int) -> bool:
         """Whether batch ``number`` is complete."""

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from arrears.features.history import Statuses
 from arrears.features.table import history_profiles, with_profiles
 from arrears.functions.decisions import DECISION_COLUMNS
+from arrears.operators.joins import look_up
 from arrears.schema import APPLICANT, History
 from arrears.serving.scorer import ANSWER_COLUMNS, ANSWER_SCHEMA, ANSWER_STATUS, Scorer
 from arrears.sources.tables import spread, store
@@ -34,8 +35,8 @@ def read_answers(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def store_profiles(history: History, statuses: Statuses, output_dir: str) -> DataFrame:
-    """Roll the history up once, offline, for the application streams to look up."""
-    return store(history_profiles(history, statuses), f"{output_dir}/history_profiles")
+    """Roll the history up once, offline, into files sorted by applicant for the application streams to look up."""
+    return store(history_profiles(history, statuses).sortWithinPartitions(APPLICANT), f"{output_dir}/history_profiles")
 
 
 def follow_application_features(
@@ -78,12 +79,12 @@ def _follow_applications(
 ) -> StreamingQuery:
     """Join each batch with just its own applicants' profiles, and write it to a folder of its own.
 
-    A plain stream-to-table outer join would shuffle all profiles for every batch. The semi join
-    lets Spark broadcast the batch's ids while they are few, so the profiles are only scanned.
+    A plain stream-to-table outer join would shuffle all profiles for every batch. Looking
+    the ids up reads only the pages that hold them, as long as the batch is small.
     """
 
     def append(batch: DataFrame, number: int) -> None:
-        needed = profiles.join(batch.select(APPLICANT).distinct(), APPLICANT, "semi")
+        needed = look_up(profiles, batch.select(APPLICANT).distinct(), APPLICANT)
         store(finish(with_profiles(spread(batch), needed)), f"{output_dir}/{name}/{_BATCH_FOLDER}={number}")
 
     return start(applications.read(spark).writeStream.foreachBatch(append), output_dir, trigger)

@@ -5,7 +5,8 @@ import pytest
 from arrears.features.history import PREVIOUS, previous_profile, with_credit_ratio
 from arrears.features.incremental import FeatureStore
 from arrears.features.table import feature_table
-from arrears.sources.batches import MAX_PUSHED_KEYS, BatchLog, UpsertTable
+from arrears.operators.joins import MAX_PUSHED_KEYS
+from arrears.sources.batches import BatchLog, UpsertTable
 from tests.samples import GAPPY_HISTORY, applicants, history, table
 from tests.support import assert_same_rows, keyed
 

@@ -6,16 +6,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from arrears.features.history import MAIN_STATUSES, narrowed_history
 from arrears.features.table import feature_table
-from arrears.operators.joins import join_lookup
+from arrears.operators.joins import join_lookup, look_up
 from arrears.operators.running import BUCKET, bucket_count, quantile_bounds, with_range_bucket
 from arrears.plans.evaluation import threshold_sweep
 from arrears.serving.scorer import Scorer
 from arrears.sources.tables import read_history, read_table
 from arrears.sources.workspace import new_folder, shared_root
-from tests.samples import TOY_BUNDLE, requests
+from arrears.streaming.scoring import store_profiles
+from tests.samples import TOY_BUNDLE, applicants, history, requests
 from tests.support import final_plan, session_settings
 
+PARQUET_PAGE_ROWS = 20_000
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 SMALL_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -42,6 +45,31 @@ def test_the_feature_table_shuffles_each_input_once(spark, tiny_dir):
     assert "lender_note" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize(("max_keys", "sizes"), [(3, [3, 3, 1, 1]), (2, [3, 6, 1, 1]), (1, [6, 6, 2, 2])])
+def test_a_batch_keeps_only_its_own_history_while_its_keys_are_few(spark, max_keys, sizes):
+    past = history(
+        spark,
+        bureau=[(credit % 2, credit, -5, 1.0, 1.0, 0.0, 0, "Closed", None) for credit in range(6)],
+        bureau_balance=[(credit, 0) for credit in range(6)],
+        previous_application=[(person, 1, 1.0, 1.0, 1.0, -1, 1.0, None) for person in (0, 1)],
+        installments_payments=[(person, 1, 1.0, 1.0, -1, -1) for person in (0, 1)],
+    )
+    with session_settings(spark, NO_BROADCASTS):
+        narrowed = narrowed_history(past, applicants(spark, 1, None), max_keys)
+        assert [rows.count() for rows in narrowed] == sizes
+        assert not any("hashpartitioning" in final_plan(rows) for rows in narrowed)
+
+
+def test_one_application_reads_a_small_part_of_the_stored_profiles(spark, tmp_path):
+    past = history(spark, installments_payments=[(0, 1, 1.0, 1.0, -1, -1)])
+    people = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(600_000)))
+    past = past._replace(installments_payments=past.installments_payments.withColumn("sk_id_curr", people))
+    found = look_up(store_profiles(past, MAIN_STATUSES, str(tmp_path)), spark.range(300_000, 300_001), "sk_id_curr")
+    assert [row.instal_count for row in found.collect()] == [1]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= PARQUET_PAGE_ROWS * len(found.inputFiles()) < 200_000
+
+
 def test_crowded_and_tied_scores_spread_over_the_buckets(spark):
     score = F.when(F.col("id") % 3 == 0, 1e-9).otherwise(F.pow(F.rand(1), 20))
     scores = spark.range(300_000).select(score.alias("score"))
