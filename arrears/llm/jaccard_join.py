@@ -75,6 +75,21 @@ def similar_pairs(
     )
 
 
+def link_counts(pairs: DataFrame, membership: DataFrame) -> DataFrame:
+    """From the tables of ``similar_pairs``, each distinct non-null ``doc_id`` and its number of links, ``n_links``.
+
+    A document links with the others of its set and with all of each linked set. Sets are counted, never expanded.
+    An id with several texts has the sum of their links.
+    """
+    members = membership.dropna().distinct()
+    sizes = members.groupBy(F.col("representative_id").alias("other_id")).count()
+    both_ways = pairs.select("doc_id", "other_id").union(pairs.select("other_id", "doc_id"))
+    linked = join_lookup(both_ways, sizes, "other_id").select(F.col("doc_id").alias("representative_id"), "count")
+    partners = linked.union(sizes.select("other_id", F.col("count") - 1))
+    per_set = partners.groupBy("representative_id").agg(F.sum("count").alias("count"))
+    return join_lookup(members, per_set, "representative_id").groupBy("doc_id").agg(F.sum("count").alias("n_links"))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the smallest id of each class, with all its columns, and a repeated row once."""
     classes = similarity_classes(docs, similarity)

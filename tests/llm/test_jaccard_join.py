@@ -1,6 +1,7 @@
 """The Jaccard join, its signature trees and connected components, against brute force."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from arrears.llm import queries
 from arrears.llm.components import connected_components
-from arrears.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
+from arrears.llm.jaccard_join import drop_near_duplicates, link_counts, similar_pairs, similarity_classes
 from arrears.llm.shingles import Similarity, assign_blocks
 from arrears.llm.signature_tree import SignatureTree
 from tests.llm import brute_force
@@ -54,6 +55,16 @@ def test_pairs_are_all_links_between_representatives(spark):
     assert values(records(pairs), "doc_id", "other_id", "jaccard") == ordered((*ids, j) for ids, j in expected.items())
     represented = ordered((doc_id, firsts[brute_force.shingles(text)]) for doc_id, text in rows)
     assert values(records(membership), "doc_id", "representative_id") == represented
+    degrees = Counter(doc_id for link in brute_force.links(rows) for doc_id in link)
+    assert dict(link_counts(pairs, membership).collect()) == {doc_id: degrees[doc_id] for doc_id, _ in rows}
+
+
+def test_links_are_counted_once_for_repeated_rows_and_not_for_null_ids(spark):
+    members = [(1, 1), (1, 1), (2, 1), (3, 3), (4, 4), (None, None)]
+    membership = spark.createDataFrame(members, "doc_id long, representative_id long")
+    pairs = spark.createDataFrame([(3, 1)], "doc_id long, other_id long")
+    assert sorted(link_counts(pairs, membership).collect()) == [(1, 2), (2, 2), (3, 2), (4, 0)]
+    assert link_counts(pairs.limit(0), membership.limit(0)).isEmpty()
 
 
 def test_exactly_the_threshold_links_and_links_chain(spark):
