@@ -82,6 +82,41 @@ def log_loss() -> Column:
     return (-F.sum(likelihood) / F.sum(positive + negative)).alias("log_loss")
 
 
+def calibration_measures() -> list[Column]:
+    """The aggregates ``mean_score``, ``default_rate`` and ``brier_score`` over a group's ``curve_points``."""
+    positive, negative, score = F.col("n_positive"), F.col("n_negative"), F.col("score")
+    totals = {
+        "mean_score": (positive + negative) * score,
+        "default_rate": positive,
+        "brier_score": positive * (1 - score) ** 2 + negative * score**2,
+    }
+    return [(F.sum(total) / F.sum(positive + negative)).alias(name) for name, total in totals.items()]
+
+
+def score_bands(scores: DataFrame, n_bands: int = 10) -> DataFrame:
+    """Cut the rows into equally large bands from the highest score down, and describe each.
+
+    Equal scores stay together, in the band of the first, so a large tie can leave later bands without a row.
+    ``lift`` is the band's default rate as a multiple of the overall one, and ``recall`` the share of all defaults
+    down to its end. ``separation`` is the widest gap within it between that share and the share of all repaid loans;
+    the largest of these is the one-sided Kolmogorov-Smirnov statistic. Each is null without the classes it needs.
+    """
+    n_here, n_all = F.col("n_positive") + F.col("n_negative"), F.col("tp_overall") + F.col("fp_overall")
+    band = F.call_function("div", n_bands * (F.col("tp") + F.col("fp") - n_here), n_all) + 1
+    recall = F.try_divide("tp", "tp_overall")
+    bands = curve_points(scores.withColumns(class_indicators())).groupBy(band.alias("band"))
+    return bands.agg(
+        F.min("score").alias("lowest_score"),
+        F.max("score").alias("highest_score"),
+        F.sum(n_here).alias("n_rows"),
+        F.sum("n_positive").alias("n_positive"),
+        *calibration_measures(),
+        F.try_divide(F.sum("n_positive") / F.sum(n_here), F.max(F.col("tp_overall") / n_all)).alias("lift"),
+        F.max(recall).alias("recall"),
+        F.max(recall - F.try_divide("fp", "fp_overall")).alias("separation"),
+    )
+
+
 def pooled_quality(scores: DataFrame) -> dict[str, Column]:
     """``roc_auc`` and ``pr_auc`` over all scores, as constants to be appended to another table."""
     quality = rank_quality(scores).collect()[0]

@@ -9,13 +9,16 @@ from arrears.functions.decisions import PROBABILITY, SERVICE_THRESHOLDS, confusi
 from arrears.model.bundle import THRESHOLD_CONFIG, THRESHOLD_SCHEMA, write_metrics, write_threshold_config
 from arrears.operators import thresholds
 from arrears.operators.calibration import fit_calibration, with_calibrated_probability
+from arrears.operators.comparison import paired_roc_auc, swap_sets
 from arrears.operators.ranking import (
+    calibration_measures,
     class_indicators,
     curve_points,
     fold_summary,
     has_score,
     labelled_scores,
     rank_quality,
+    score_bands,
 )
 from arrears.operators.ranking_estimate import estimate_rank_quality
 from arrears.sources.files import document_as_table
@@ -27,11 +30,15 @@ __all__ = [
     "approx_recall_threshold",
     "approx_score_quantiles",
     "baseline_comparison",
+    "baseline_significance",
+    "baseline_swap_sets",
     "calibrate_probabilities",
     "cv_summary",
     "decision_flags",
     "fold_metrics",
+    "gains_table",
     "metrics_report",
+    "monthly_performance",
     "operating_point_report",
     "ranking_curve",
     "ranking_metrics",
@@ -97,9 +104,21 @@ def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_quality(_labelled(spark, data_dir), ["channel"], rates)
 
 
+def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking quality, and predicted against observed defaults, by month of scoring, to show whether the model ages."""
+    scores = _labelled(spark, data_dir).dropna(subset="scored_at")
+    dated = scores.withColumn("month_start", F.trunc(F.to_date("scored_at"), "month"))
+    return rank_quality(dated, ["month_start"], calibration_measures())
+
+
+def gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled loans in ten equally large bands from the riskiest down, with the defaults that each one holds."""
+    return score_bands(_labelled(spark, data_dir))
+
+
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both metrics for the model and its baseline on the loans that both scored, per fold and pooled."""
-    loans = _by_fold_and_pooled(_labelled(spark, data_dir).where(has_score("baseline_score")))
+    loans = _by_fold_and_pooled(_scored_by_both(spark, data_dir))
     scores = loans.select("fold", "label", F.posexplode(F.array("score", "baseline_score")).alias("source", "score"))
     comparison = []
     for metric in ("roc_auc", "pr_auc"):
@@ -109,6 +128,17 @@ def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_quality(scores, ["fold", "source"]).groupBy(_scope()).agg(F.max("n_rows").alias("n_rows"), *comparison)
 
 
+def baseline_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the gain in ROC-AUC over the baseline is more than chance: its 95% interval, per fold and pooled."""
+    return paired_roc_auc(_by_fold_and_pooled(_scored_by_both(spark, data_dir)).withColumn("scope", _scope()), "scope")
+
+
+def baseline_swap_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which decisions change at the service's thresholds if the model replaces its baseline, and how they ended."""
+    points = {"f1": SERVICE_THRESHOLDS.threshold_f1, "high_recall": SERVICE_THRESHOLDS.threshold_high_recall}
+    return swap_sets(_scored_by_both(spark, data_dir), points)
+
+
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC-AUC within 0.002 and average precision within 0.005, per fold and pooled, without sorting."""
     estimates = estimate_rank_quality(_by_fold_and_pooled(_labelled(spark, data_dir)), ["fold"])
@@ -176,6 +206,10 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_scores(read_table(spark, data_dir, "backtest_scores"))
 
 
+def _scored_by_both(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _labelled(spark, data_dir).where(has_score("baseline_score"))
+
+
 def _fold_quality(scores: DataFrame) -> DataFrame:
     return rank_quality(scores.where(F.col("fold").isNotNull()), ["fold"])
 

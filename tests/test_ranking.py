@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from arrears.operators.ranking import fold_summary, labelled_scores, rank_quality
+from arrears.operators.ranking import fold_summary, labelled_scores, rank_quality, score_bands
 from arrears.operators.ranking_estimate import estimate_rank_quality
 from arrears.plans.evaluation import approx_ranking_metrics, approx_score_quantiles, fold_metrics, ranking_metrics
 from tests.samples import NAN, table
@@ -80,3 +80,10 @@ def test_monthly_quantiles_have_the_right_rank(spark, request, tables):
         scores = np.array(by_month[row["month_start"]])
         assert row["n_rows"] == len(scores) and row["score"] in scores
         assert np.mean(scores < row["score"]) - 0.002 <= row["percent"] / 100 <= np.mean(scores <= row["score"]) + 0.002
+
+
+def test_a_tie_stays_in_one_band(spark):
+    rows = [(None, 1, 0.9), (None, 1, 0.9), (None, 0, 0.9), (None, 0, 0.1)]
+    bands = score_bands(table(spark, SCHEMA, rows), n_bands=4).select("band", "n_rows", "lift", "recall", "separation")
+    assert sorted(bands.collect()) == [(1, 3, 4 / 3, 1.0, 0.5), (4, 1, 0.0, 1.0, 0.0)]
+    assert score_bands(table(spark, SCHEMA, [])).isEmpty()
