@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.llm.batches import stored, unused_name
-
-PERIOD_SECONDS = 30 * 86_400
+from arrears.llm.timeline import with_preceding_value
+from arrears.operators.joins import join_lookup
 
 # What an entry can do, in rising precedence among entries of one pattern and instant.
 ACTIONS = ("remove", "allow", "block")
@@ -21,7 +21,7 @@ _HOST_AND_PORT = r"(\[[^\]/]*+\]|[^/?#:\s]*+)(?::\d*+)?+"
 _URL = rf"^\s*+{_SCHEME_AND_USER}{_HOST_AND_PORT}(/[^?#]*+)?+(?:[?#]|\s*+$)"
 
 
-def validity_intervals(entries: DataFrame, period_seconds: int = PERIOD_SECONDS) -> DataFrame:
+def validity_intervals(entries: DataFrame, n_periods: int | None = None) -> DataFrame:
     """Turn dated list entries into the times during which each one holds.
 
     ``entries`` has ``pattern``, ``action`` (one of ``ACTIONS``), ``listed_at`` and ``expires_at``. An entry
@@ -31,14 +31,12 @@ def validity_intervals(entries: DataFrame, period_seconds: int = PERIOD_SECONDS)
     action or a date is ignored.
 
     Returns ``rule`` (the normalised pattern), ``action``, ``valid_from`` and ``valid_to`` (excluded; null if
-    open). A rule's entries are ordered one period at a time, so a busy rule is shared between tasks:
-    ``period`` is the one in which an interval starts, and the intervals of that period decide from
-    ``period_from`` to ``period_to``.
+    open). A rule's entries are ordered within each of ``n_periods``, so a busy rule is shared between tasks.
     """
     pattern = F.col("pattern")
     dated = entries.where((F.size(_labels(pattern)) > 0) & F.col("action").isin(*ACTIONS)).select(
-        _rule(_labels(pattern), _segments(pattern)).alias("rule"),
-        F.col("listed_at").cast("timestamp").alias("valid_from"),
+        _rule(_labels(pattern), _segments(pattern)).alias("key"),
+        F.col("listed_at").cast("timestamp").alias("value"),
         F.struct(
             F.array_position(F.lit(list(ACTIONS)), F.col("action")).alias("precedence"),
             F.col("expires_at").isNull().alias("is_lasting"),
@@ -46,33 +44,29 @@ def validity_intervals(entries: DataFrame, period_seconds: int = PERIOD_SECONDS)
             "action",
         ).alias("entry"),
     )
-    changes = dated.dropna(subset="valid_from").groupBy("rule", "valid_from").agg(F.max("entry").alias("entry"))
-    changes = changes.withColumn("period", F.floor(F.unix_seconds("valid_from") / period_seconds))
-    periods = changes.groupBy("rule", "period").agg(F.min("valid_from").alias("period_from"))
-    periods = periods.withColumn("period_to", F.lead("period_from").over(Window.partitionBy("rule").orderBy("period")))
-
-    replaced_at = F.lead("valid_from").over(Window.partitionBy("rule", "period").orderBy("valid_from"))
-    intervals = changes.join(periods, ["rule", "period"]).select(
-        "rule",
+    changes = stored(dated.dropna(subset="value").groupBy("key", "value").agg(F.max("entry").alias("entry")), "changes")
+
+    # With time running backwards, the date that precedes an entry is that of its replacement.
+    intervals = with_preceding_value(changes.withColumn("tick", -F.unix_micros("value")), n_periods).select(
+        F.col("key").alias("rule"),
         "entry.action",
-        "valid_from",
-        F.least(F.coalesce(replaced_at, "period_to"), "entry.expires_at").alias("valid_to"),
-        "period",
-        "period_from",
-        "period_to",
+        F.col("value").alias("valid_from"),
+        F.least("preceding", "entry.expires_at").alias("valid_to"),
     )
-    return intervals.where((F.col("action") != "remove") & _holds("valid_from", "valid_to", F.col("valid_from")))
+    return intervals.where((F.col("action") != "remove") & _is_before("valid_from", "valid_to"))
 
 
-def with_list_verdicts(captures: DataFrame, entries: DataFrame, period_seconds: int = PERIOD_SECONDS) -> DataFrame:
+def with_list_verdicts(captures: DataFrame, entries: DataFrame, n_periods: int | None = None) -> DataFrame:
     """Judge every capture (``url``, ``fetched_at``) by the list entries that were active at its fetch time.
 
     Of the active rules that cover a URL, the one with the longest host and then the longest path decides.
     Appends ``verdict`` (``block``, ``allow`` or ``unlisted``) and that rule's ``rule``, ``valid_from`` and
     ``valid_to``. A URL that is null or has no host is ``invalid``, and any other capture without a time is
     ``undated``. Repeated captures stay, each with the same verdict.
+
+    Fetch times and intervals are merged in time order, so the work grows with their sum and not their product.
     """
-    intervals = stored(validity_intervals(entries, period_seconds), "list-intervals")
+    intervals = stored(validity_intervals(entries, n_periods), "list-intervals")
     url, fetched_at, rule = F.col("url"), F.col("fetched_at").cast("timestamp"), F.col("rule")
     depth = F.size(_labels(rule)).alias("n_labels"), F.size(_segments(rule)).alias("n_segments")
     max_labels, max_segments = intervals.agg(*map(F.max, depth)).first()
@@ -81,13 +75,13 @@ def with_list_verdicts(captures: DataFrame, entries: DataFrame, period_seconds:
     covering = _covering_rules(F.col("labels"), F.col("segments"), max_labels or 1, max_segments or 0)
     candidates = moments.withColumns({"labels": _labels(url), "segments": _segments(url)}).where(F.size("labels") > 0)
     candidates = candidates.select("url", "at", F.explode(covering).alias("rule"))
+    candidates = join_lookup(candidates, intervals.select("rule").distinct(), "rule", "semi")
+    candidates = stored(candidates.select("url", F.struct("rule", "at").alias("probe")), "list-candidates")
 
-    # The as-of join first finds the period that decides, and then searches only that period's intervals.
-    periods = intervals.select("rule", "period", "period_from", "period_to").distinct()
-    in_period = candidates.join(stored(periods, "list-periods"), "rule").where(_holds("period_from", "period_to"))
-    active = in_period.select("url", "at", "rule", "period").join(intervals, ["rule", "period"])
+    active = _active_intervals(candidates.select("probe.*").distinct(), intervals, n_periods)
+    covered = join_lookup(candidates, active, "probe", "inner").select("url", "probe.*", "interval.*")
     deciding = F.max(F.struct(*depth, "rule", "action", "valid_from", "valid_to")).alias("entry")
-    decisions = active.where(_holds("valid_from", "valid_to")).groupBy("url", "at").agg(deciding)
+    decisions = covered.groupBy("url", "at").agg(deciding)
 
     name = unused_name(captures, "decision")
     decision = F.col(name)
@@ -102,9 +96,19 @@ def with_list_verdicts(captures: DataFrame, entries: DataFrame, period_seconds:
     return judged.withColumns({"verdict": verdict, **details}).drop(name)
 
 
-def _holds(start: str, end: str, at: Column | None = None) -> Column:
-    at = F.col("at") if at is None else at
-    return (F.col(start) <= at) & (F.col(end).isNull() | (at < F.col(end)))
+def _active_intervals(probes: DataFrame, intervals: DataFrame, n_periods: int | None) -> DataFrame:
+    """The as-of join: each distinct ``probe`` (``rule``, ``at``) with the ``interval`` that holds then, if one does."""
+    key, interval = F.col("rule").alias("key"), F.struct("action", "valid_from", "valid_to").alias("value")
+    starts = intervals.select(key, F.unix_micros("valid_from").alias("tick"), interval)
+    events = starts.unionByName(probes.select(key, F.unix_micros("at").alias("tick")), allowMissingColumns=True)
+    probe = F.struct(F.col("key").alias("rule"), F.timestamp_micros("tick").alias("at")).alias("probe")
+    timeline = with_preceding_value(stored(events, "list-events"), n_periods)
+    latest = timeline.where(F.col("value").isNull()).select(probe, F.col("preceding").alias("interval"))
+    return latest.where(F.col("interval").isNotNull() & _is_before("probe.at", "interval.valid_to"))
+
+
+def _is_before(moment: str, end: str) -> Column:
+    return F.col(end).isNull() | (F.col(moment) < F.col(end))
 
 
 def _labels(url: Column) -> Column:

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from arrears.llm.url_lists import ACTIONS, with_list_verdicts
+from arrears.llm.url_lists import ACTIONS, validity_intervals, with_list_verdicts
 from tests.llm.corpus import assert_clashing_columns_kept, ordered, values, with_clashing_columns
 from tests.support import final_plan, records
 
@@ -36,20 +36,42 @@ def replayed(url, second, entries):
     return max(active)[2:]
 
 
-@pytest.mark.parametrize("period_seconds", [1, 7, 1000])
-def test_verdicts_equal_a_replay_of_the_list(spark, period_seconds):
-    draw = random.Random(period_seconds)
+@pytest.mark.parametrize("n_periods", [1, 7, 1000])
+def test_verdicts_equal_a_replay_of_the_list(spark, n_periods):
+    draw = random.Random(n_periods)
     hosts, paths = ["a.test", "www.a.test", "x.www.a.test", "ba.test"], ["", "/en", "/en/1", "/english"]
     places = [host + path for host in hosts for path in paths]
     choices = (places, ACTIONS, range(-20, 20), [None] * 50 + [*range(-20, 30)])
     entries = [tuple(map(draw.choice, choices)) for _ in range(150)]
     captures = [(f"https://{draw.choice(places)}", draw.randrange(-25, 35)) for _ in range(800)]
-    result = judged(spark, captures, entries, period_seconds=period_seconds)
+    result = judged(spark, captures, entries, n_periods=n_periods)
     expected = ordered((url, second, *replayed(url, second, entries)) for url, second in captures)
     assert values(records(result), "url", "second", "verdict", "rule") == expected
     assert not any(name in final_plan(result) for name in ("EvalPython", "MapIn", "Cartesian", "NestedLoop"))
 
 
+def test_an_interval_ends_at_its_expiry_or_at_the_next_entry(spark):
+    changes = [("block", 1, None), ("allow", 5, 7), ("block", 9, 99), ("remove", 12, None), ("block", 20, None)]
+    rows = [("a.test", *change) for change in changes] + [("b.test", "block", 3, 3)]
+    entries = spark.createDataFrame(rows, "pattern string, action string, listed_at long, expires_at long")
+    intervals = validity_intervals(entries).selectExpr("bigint(valid_from)", "bigint(valid_to)", "action")
+    assert sorted(intervals.collect()) == [(1, 5, "block"), (5, 7, "allow"), (9, 12, "block"), (20, None, "block")]
+
+
+def test_one_host_with_a_hundred_thousand_entries_and_captures_in_one_second(spark):
+    number = F.col("id")
+    action = F.when(number % 2 == 0, "block").otherwise("allow").alias("action")
+    entries = spark.range(100_000).select(
+        F.lit("a.test").alias("pattern"),
+        action,
+        F.timestamp_micros(2 * number).alias("listed_at"),
+        F.lit(None).alias("expires_at"),
+    )
+    fetched_at = F.timestamp_micros(2 * number + 1).alias("fetched_at")
+    captures = spark.range(100_000).select(F.concat(F.lit("https://a.test/"), number).alias("url"), fetched_at, action)
+    assert with_list_verdicts(captures, entries).where("verdict = action").count() == 100_000
+
+
 def test_odd_captures_and_entries(spark):
     entries = [
         *[("Bad.Test.", "block", 10, 20)] * 2,
