@@ -1,8 +1,10 @@
 """Scoring requests that come as JSON text files instead of a table.
 
 A request's id is a struct of its ``file_name`` and ``line_no``, so equal bodies stay separate requests.
+A body that is not UTF-8 has a null payload, so it is refused as malformed and affects no other.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from arrears.operators.joins import join_lookup
 from arrears.sources.tables import store
 from arrears.sources.workspace import new_folder
 
+_ESCAPED_NAME = "_metadata.file_name"
+
 
 def read_request_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One request per ``.json`` file and per line of each ``.jsonl`` file in a folder."""
@@ -17,9 +21,15 @@ def read_request_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_request_bodies(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
-    """One request per file that has any content, with ``line_no`` 1."""
+    """One request per file, empty ones too, with ``line_no`` 1."""
     bodies = spark.read.text(path, wholetext=True, pathGlobFilter=names)
-    return _as_requests(bodies, _file_name(), F.lit(1))
+
+    # Spark lists a file of no bytes but never scans it. Neither side of this comparison opens a file.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(bodies.inputFiles(), pa.string())}))
+    scanned = spark.read.load(path, "binaryFile", pathGlobFilter=names).select(_ESCAPED_NAME)
+    empty = listed.select(F.substring_index("uri", "/", -1).alias("name")).exceptAll(scanned)
+    blanks = _as_requests(empty.withColumn("value", F.lit("")), _file_name("name"), F.lit(1))
+    return _as_requests(bodies, _file_name(), F.lit(1)).union(blanks)
 
 
 def read_request_lines(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
@@ -38,10 +48,10 @@ def read_request_lines(spark: SparkSession, path: str, names: str = "*") -> Data
     return _as_requests(numbered, F.col("split.file_name"), F.col("row") + F.col("shift"))
 
 
-def _file_name() -> Column:
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def _file_name(escaped: str = _ESCAPED_NAME) -> Column:
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
 def _as_requests(texts: DataFrame, file_name: Column, line_no: Column) -> DataFrame:
     request_id = F.struct(file_name.alias("file_name"), line_no.cast("bigint").alias("line_no"))
-    return texts.select(request_id.alias("request_id"), F.col("value").alias("payload"))
+    return texts.select(request_id.alias("request_id"), F.try_validate_utf8("value").alias("payload"))
