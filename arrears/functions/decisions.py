@@ -23,6 +23,10 @@ class Thresholds:
     threshold_high_recall: float
     high_recall_target: float = HIGH_RECALL_TARGET
 
+    def by_name(self) -> dict[str, float]:
+        """Each threshold under the name of its operating point."""
+        return {"f1": self.threshold_f1, "high_recall": self.threshold_high_recall}
+
     def flags(self, probability: Column) -> dict[str, Column]:
         """The two 0/1 predictions. A probability equal to a threshold is flagged; null stays null."""
         return {

@@ -8,6 +8,7 @@ from arrears.functions.decisions import PROBABILITY, SERVICE_THRESHOLDS
 from arrears.model.bundle import Bundle
 from arrears.model.explanations import node_weights, with_explanations
 from arrears.model.trees import TreeEnsemble
+from arrears.operators.parity import decision_parity
 from arrears.operators.ranking import pooled_quality
 from arrears.operators.thresholds import quality_at
 from arrears.plans.requests import read_requests
@@ -17,11 +18,19 @@ from arrears.serving.scorer import Scorer, store_answers
 from arrears.sources.tables import read_history, read_table, spread, store
 from arrears.sources.workspace import new_folder
 
-__all__ = ["deployed_model_applicants", "deployed_model_backtest", "deployed_model_requests", "explain_decisions"]
+__all__ = [
+    "decisions_by_age",
+    "deployed_model_applicants",
+    "deployed_model_backtest",
+    "deployed_model_requests",
+    "explain_decisions",
+]
 
 # Probabilities closer than this many decimals tie, so the order in which leaves are added does not matter.
 _RANKING_DECIMALS = 10
 
+_YOUNGEST_BAND, _OLDEST_BAND = 20, 60
+
 
 def deployed_model(spark: SparkSession, data_dir: str) -> TreeEnsemble:
     """The handed-over trees."""
@@ -46,14 +55,20 @@ def deployed_model_applicants(spark: SparkSession, data_dir: str, output_dir: st
 
 def deployed_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the service's thresholds catches among the labelled applicants, and the ranking quality."""
-    scorer = deployed_scorer(spark, data_dir)
-    applications = spread(read_table(spark, data_dir, "application_train"))
-    decided = scorer.with_decisions(scorer.features_of(applications, read_history(spark, data_dir), unique_ids=True))
-    labelled = decided.select(F.col(TARGET).alias("label"), F.col(PROBABILITY).alias("score"))
-    scores = store(labelled, new_folder(spark, "backtest-scores"))
-    points = {"f1": SERVICE_THRESHOLDS.threshold_f1, "high_recall": SERVICE_THRESHOLDS.threshold_high_recall}
+    scores = store(_scored_applicants(spark, data_dir).select("label", "score"), new_folder(spark, "backtest-scores"))
     ranking = pooled_quality(scores.withColumn("score", round_half_away(F.col("score"), _RANKING_DECIMALS)))
-    return quality_at(scores, points, "operating_point").withColumns(ranking)
+    return quality_at(scores, SERVICE_THRESHOLDS.by_name(), "operating_point").withColumns(ranking)
+
+
+def decisions_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval and error rates of the labelled applicants in each ``age_band``, for a fair-lending review.
+
+    A band is a decade of age, from 20 (all under 30) to 60 (all from 60); it is null without a birth in the past.
+    """
+    age = F.col("age_years")
+    decade = F.least(F.greatest(10 * F.floor(age / 10), F.lit(_YOUNGEST_BAND)), F.lit(_OLDEST_BAND))
+    scores = _scored_applicants(spark, data_dir).withColumn("age_band", F.when(age > 0, decade))
+    return decision_parity(scores, "age_band", SERVICE_THRESHOLDS.by_name())
 
 
 def explain_decisions(
@@ -73,3 +88,10 @@ def explain_decisions(
     features = spread(store(features, new_folder(spark, "new-features")))
     explained = with_explanations(scorer.with_decisions(features), model, spark.read.parquet(weights_path))
     return store(explained.select(APPLICANT, PROBABILITY, "base_value", "contributions"), f"{output_dir}/explanations")
+
+
+def _scored_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    scorer = deployed_scorer(spark, data_dir)
+    applications = spread(read_table(spark, data_dir, "application_train"))
+    decided = scorer.with_decisions(scorer.features_of(applications, read_history(spark, data_dir), unique_ids=True))
+    return decided.select(F.col(TARGET).alias("label"), F.col(PROBABILITY).alias("score"), "age_years")

@@ -135,8 +135,7 @@ def baseline_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_swap_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which decisions change at the service's thresholds if the model replaces its baseline, and how they ended."""
-    points = {"f1": SERVICE_THRESHOLDS.threshold_f1, "high_recall": SERVICE_THRESHOLDS.threshold_high_recall}
-    return swap_sets(_scored_by_both(spark, data_dir), points)
+    return swap_sets(_scored_by_both(spark, data_dir), SERVICE_THRESHOLDS.by_name())
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
