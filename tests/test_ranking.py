@@ -7,11 +7,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from arrears.operators.ranking import fold_summary, labelled_scores, rank_quality, score_bands
+from arrears.operators.ranking import fold_summary, labelled_scores, log_loss, rank_quality, score_bands
 from arrears.operators.ranking_estimate import estimate_rank_quality
+from arrears.operators.staged_ranking import staged_quality
 from arrears.plans.evaluation import approx_ranking_metrics, approx_score_quantiles, fold_metrics, ranking_metrics
 from tests.samples import NAN, table
-from tests.support import average_precision, keyed, records, roc_auc
+from tests.support import assert_same_rows, average_precision, keyed, records, roc_auc
 
 SCHEMA = "segment string, label bigint, score double"
 ODD_SCORES = st.one_of(st.sampled_from([0.0, -0.0, 0.1, 1.0, math.inf, -math.inf]), st.floats(allow_nan=False))
@@ -87,3 +88,14 @@ def test_a_tie_stays_in_one_band(spark):
     bands = score_bands(table(spark, SCHEMA, rows), n_bands=4).select("band", "n_rows", "lift", "recall", "separation")
     assert sorted(bands.collect()) == [(1, 3, 4 / 3, 1.0, 0.5), (4, 1, 0.0, 1.0, 0.0)]
     assert score_bands(table(spark, SCHEMA, [])).isEmpty()
+
+
+@pytest.mark.parametrize(("bounds", "default_rate"), [([], 0.3), ([-1.0, 0.0, 0.25, 9.0], 0.3), ([0.0], 0), ([], 1)])
+def test_staged_metrics_equal_those_of_each_stage_alone(spark, bounds, default_rate):
+    random = np.random.default_rng(2)
+    rows = [(int(random.random() < default_rate), 0.0, float(round(x)), x) for x in random.normal(size=300).tolist()]
+    rows = table(spark, "label int, flat double, tied double, fine double", rows).repartition(3)
+    scores = rows.selectExpr("label", "posexplode(array(flat, tied, fine)) AS (stage, margin)")
+    alone = rank_quality(scores.selectExpr("*", "1 / (1 + exp(-margin)) AS score"), ["stage"], [log_loss()])
+    staged = staged_quality(rows, lambda batch: [column.to_numpy() for column in batch.columns[1:]], bounds)
+    assert_same_rows(staged, alone.select(*staged.columns))
