@@ -12,7 +12,7 @@ from arrears.functions.columns import literal
 from arrears.model.shapley import add_contributions, count_visits, expected_value
 from arrears.model.trees import TreeEnsemble
 
-_ROWS_AT_ONCE = 2048
+_ROWS_AT_ONCE = 2**14
 
 
 def node_weights(model: TreeEnsemble, features: DataFrame) -> DataFrame:
@@ -20,15 +20,16 @@ def node_weights(model: TreeEnsemble, features: DataFrame) -> DataFrame:
     prepare = model.on_executors(features.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = None
         for batch in batches:
             trees, rows = prepare(*batch.columns)
-            counts = [
-                (tree_no, number, n, visits[number // 2])
-                for tree_no, visits in enumerate(count_visits(tree, rows) for tree in trees)
-                for number, n in visits.items()
-                if number > 1
-            ]
-            yield pa.record_batch(list(np.array(counts, np.int64).reshape(-1, 4).T), ["tree_no", "node_no", "n", "of"])
+            visits = [count_visits(tree, rows) for tree in trees]
+            nodes = [(tree_no, number) for tree_no, own in enumerate(visits) for number in own if number > 1]
+            counts = np.array([[visits[tree_no][number >> up] for tree_no, number in nodes] for up in (0, 1)], np.int64)
+            totals = counts if totals is None else totals + counts
+        if totals is not None:
+            columns = [*np.array(nodes, np.int64).reshape(-1, 2).T, *totals]
+            yield pa.record_batch(columns, ["tree_no", "node_no", "n", "of"])
 
     visits = features.select(*model.manifest.values(features)).toDF("numeric", "categorical")
     visits = visits.mapInArrow(count, "tree_no long, node_no long, n long, of long")

@@ -4,10 +4,14 @@ In the game, a split on a known feature follows the row, and any other split tak
 Let every feature be known with probability t. A leaf is then reached with a product of one linear factor per
 feature, and a Shapley value is the integral over t of the derivative by that feature (Owen, 1972). The
 integrand is a polynomial of low degree, so Gauss-Legendre quadrature is exact.
+
+What a leaf gives a row depends only on the row's answers at the splits above that leaf. Rows with the same
+answers are of one kind, and the integrals are taken once per kind.
 """
 
 import sys
 from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 from numpy.polynomial.legendre import leggauss
@@ -18,6 +22,17 @@ from arrears.model.traversal import RowBatch, Tree
 # Tasks carry this module with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Up to this many kinds are all worked out, as that is cheaper than finding those that occur.
+_FEW_KINDS = 128
+
+
+class _Path(NamedTuple):
+    """The way to a node. Its features have ``weights``; the arrays have a column for each kind of row."""
+
+    weights: dict[str, float]
+    followed: np.ndarray
+    chance: np.ndarray
+
 
 def count_visits(tree: Tree, rows: RowBatch) -> dict[int, int]:
     """How many of the rows reach each node."""
@@ -41,24 +56,51 @@ def add_contributions(tree: Tree, rows: RowBatch, contributions: Mapping[str, np
     points, widths = leggauss(max(tree).bit_length() // 2 or 1)
     known = (points[:, None] + 1) / 2
 
-    def visit(number: int, chance: np.ndarray, above: dict[str, tuple]) -> np.ndarray:
-        """The leaves under a node, each times its chance. ``above`` sums up the splits on each feature so far."""
-        node = tree[number]
-        if "leaf_value" in node:
-            return chance * node["leaf_value"]
-        feature, left, total = node["feature_name"], rows.goes_left(node), 0.0
-        followed_before, weight_before, inverse_before, slope_before = above.get(feature, (True, 1.0, 1.0, 0.0))
+    def visit(number: int, kinds: np.ndarray, path: _Path, owed: np.ndarray) -> None:
+        """``owed`` is what leaves further up give each feature and kind. It is paid to the rows where a path ends."""
+        feature, (weights, followed, chance) = tree[number]["feature_name"], path
+        if feature not in weights:
+            weights, blank = weights | {feature: 1.0}, np.zeros((1, owed.shape[1]), bool)
+            followed, owed = np.concatenate([followed, ~blank]), np.concatenate([owed, blank])
+        kinds, parents, left = _divided(kinds, owed.shape[1], rows.goes_left(tree[number]))
+        followed, chance, owed = (table.take(parents, axis=1) for table in (followed, chance, owed))
+        place, splits = list(weights).index(feature), {}
+        # The feature's factor is replaced below. Where it is zero, so is the chance.
+        factor = known * followed[place] + (1 - known) * weights[feature]
+        np.divide(chance, factor, out=chance, where=factor > 0)
+
         for child, takes in ((2 * number, left), (2 * number + 1, ~left)):
-            followed, weight = followed_before & takes, weight_before * tree[child]["weight"]
-            # Each table has a column for rows that have left the path on this feature, and one for the others.
-            factors = known * [0, 1] + (1 - known) * weight
-            inverses = np.divide(1, factors, out=np.zeros_like(factors), where=factors > 0)
-            tables = np.stack([factors, inverses, inverses * [-weight, 1 - weight]])
-            factor, inverse, slope = tables.take(followed.view(np.uint8), axis=2)
-            path = above | {feature: (followed, weight, inverse, slope)}
-            below = visit(child, chance * inverse_before * factor, path)
-            contributions[feature][:] += (below * (slope - slope_before)).sum(axis=0)
-            total = total + below
-        return total
-
-    visit(1, widths[:, None] / 2, {})
+            own, weight = followed.copy(), weights[feature] * tree[child]["weight"]
+            own[place] &= takes
+            below = _Path(weights | {feature: weight}, own, chance * (known * own[place] + (1 - known) * weight))
+            if "leaf_value" in tree[child]:
+                owed += tree[child]["leaf_value"] * _integrals(below, known)
+            else:
+                splits[child] = below
+        for child, below in splits.items():
+            visit(child, kinds, below, owed)
+            owed = np.zeros_like(owed)
+        if not splits:
+            for name, values in zip(weights, owed, strict=True):
+                np.add(contributions[name], values.take(kinds, mode="clip"), out=contributions[name])
+
+    if "leaf_value" not in tree[1]:
+        visit(1, np.zeros(rows.size, np.intp), _Path({}, np.ones((0, 1), bool), widths[:, None] / 2), np.zeros((0, 1)))
+
+
+def _divided(kinds: np.ndarray, n_kinds: int, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows' kinds after one more split, and for each new kind its earlier kind and whether it goes left."""
+    kinds, kept = kinds + kinds + left, np.arange(2 * n_kinds)
+    if len(kept) > _FEW_KINDS:
+        occurs = np.zeros(len(kept), bool)
+        occurs[kinds] = True
+        kinds, kept = (np.cumsum(occurs) - 1).take(kinds, mode="clip"), kept[occurs]
+    return kinds, kept // 2, kept % 2 == 1
+
+
+def _integrals(path: _Path, known: np.ndarray) -> np.ndarray:
+    """By feature and kind, the integral of the derivative of the chance of reaching the end of a path."""
+    weights = np.array(list(path.weights.values()))
+    slopes = (1 - weights) / (known + (1 - known) * weights)
+    if_followed = (slopes[:, :, None] * path.chance[:, None]).sum(axis=0)
+    return np.where(path.followed, if_followed, (path.chance / (known - 1)).sum(axis=0))

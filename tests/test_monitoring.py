@@ -2,14 +2,18 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from arrears.features.manifest import FeatureManifest
 from arrears.model.explanations import node_weights, with_explanations
+from arrears.model.shapley import add_contributions, expected_value
+from arrears.model.traversal import RowBatch
 from arrears.model.trees import TreeEnsemble
 from arrears.operators.calibration import fit_calibration, with_calibrated_probability
 from arrears.plans.deployed import deployed_model_applicants, explain_decisions
@@ -132,3 +136,26 @@ def test_explanations_add_up_to_the_deployed_probabilities(spark, rough_dir):
     for row in records(explained):
         margin = row["base_value"] + sum(entry["contribution"] for entry in row["contributions"])
         assert 1 / (1 + math.exp(-margin)) == pytest.approx(row["default_probability"], rel=1e-9)
+
+
+def test_a_deep_tree_is_worked_out_per_kind_of_row_and_not_per_row():
+    names, size = [f"x{level}" for level in range(10)], 50_000
+    tree = {2**10: {"leaf_value": 1.0, "weight": 0.8}}
+    for level, name in enumerate(names):
+        tree[2**level] = {"feature_name": name, "threshold": 0.8, "missing_left": True, "weight": 0.8}
+        tree[2 * 2**level + 1] = {"leaf_value": -level / 10, "weight": 0.2}
+
+    def explained(values):
+        numeric = pa.FixedSizeListArray.from_arrays(values.ravel(), len(names))
+        rows, shares = RowBatch(numeric, None, names, {}, False), np.zeros(values.T.shape)
+        tracemalloc.start()
+        add_contributions(tree, rows, dict(zip(names, shares, strict=True)))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert np.allclose(expected_value(tree) + shares.sum(axis=0), next(rows.margins([tree])), rtol=0, atol=1e-12)
+        return shares, peak
+
+    values = np.random.default_rng(0).random((size, len(names)))
+    shares, peak = explained(values)
+    assert peak < 200 * size
+    assert np.array_equal(shares[:, 7:10], explained(values[7:10])[0])
