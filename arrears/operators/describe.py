@@ -14,37 +14,17 @@ _COLUMN_SCHEMA = "column_no int, table_name string, column_name string, position
 
 def describe_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table and column, from one scan: its kind, its gaps, and its range or total length."""
-    columns, cells = [], []
+    columns, figures = [], []
     for name, table in tables.items():
-        sizes = F.expr(f"array({', '.join(map(_size, table.schema))})")
-        numbered = table.select(F.posexplode_outer(sizes).alias("column_no", "size"))
-        cells.append(numbered.withColumn("column_no", F.col("column_no") + len(columns)))
+        # The figures of all columns are kept side by side; a row for every cell would cost more than reading it.
+        own = ", ".join(_figures(field, number) for number, field in enumerate(table.schema, start=len(columns)))
+        figures.append(table.agg(F.expr(f"array({own})").alias("figures")).select(F.inline("figures")))
         for position, field in enumerate(table.schema, start=1):
             identity = {"table_name": name, "column_name": field.name, "position": position, "kind": _kind(field)}
             columns.append({"column_no": len(columns), **identity})
 
-    by_column = reduce(DataFrame.union, cells).groupBy("column_no")
-    figures = by_column.agg(
-        F.count("*").alias("n_rows"),
-        (F.count("*") - F.count("size")).alias("n_missing"),
-        F.min("size").alias("smallest"),
-        F.max("size").alias("largest"),
-        F.sum("size").alias("total"),
-    )
-    is_numeric, is_text = F.col("kind") == "numeric", F.col("kind") == "text"
-    return (
-        table_of(spark, columns, _COLUMN_SCHEMA)
-        .join(figures, "column_no", "left")
-        .fillna(0, ["n_rows", "n_missing"])
-        .withColumns(
-            {
-                "min_number": F.when(is_numeric, F.col("smallest")),
-                "max_number": F.when(is_numeric, F.col("largest")),
-                "text_length": F.when(is_text, F.col("total")).cast("bigint"),
-            }
-        )
-        .drop("column_no", "smallest", "largest", "total")
-    )
+    described = table_of(spark, columns, _COLUMN_SCHEMA).join(reduce(DataFrame.union, figures), "column_no")
+    return described.drop("column_no")
 
 
 def _kind(field: StructField) -> str:
@@ -53,7 +33,12 @@ def _kind(field: StructField) -> str:
     return "boolean" if isinstance(field.dataType, BooleanType) else "text"
 
 
-def _size(field: StructField) -> str:
-    """SQL for one number per cell: the length of a text, otherwise the value itself."""
-    name = quoted(field.name)
-    return f"double(length({name}))" if _kind(field) == "text" else f"double({name})"
+def _figures(field: StructField, column_no: int) -> str:
+    """SQL for the aggregates of one column."""
+    name, kind = quoted(field.name), _kind(field)
+    smallest, largest = (f"min({name})", f"max({name})") if kind == "numeric" else ("NULL", "NULL")
+    length = f"sum(length({name}))" if kind == "text" else "NULL"
+    return (
+        f"struct({column_no} AS column_no, count(*) AS n_rows, count(*) - count({name}) AS n_missing,"
+        f" double({smallest}) AS min_number, double({largest}) AS max_number, bigint({length}) AS text_length)"
+    )

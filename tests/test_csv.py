@@ -15,7 +15,7 @@ from arrears.operators.csv_records import infer_column_types, parse_file
 from arrears.operators.describe import describe_tables
 from arrears.plans.ingest import parse_application_csv
 from arrears.sources.csv_files import DamagedCsvError, admit_csv_files
-from arrears.sources.csv_folder import read_csv, read_csv_folder, write_csv_folder
+from arrears.sources.csv_folder import _spellings, read_csv, read_csv_folder, write_csv_folder
 from tests.samples import NAN, table
 from tests.support import keyed, records, session_settings
 
@@ -184,3 +184,12 @@ def test_absent_files_are_named(spark, tmp_path):
         (tmp_path / f"{name}.csv").write_text("id\n1\n")
     with pytest.raises(FileNotFoundError, match="lacks bureau_balance.csv, installments_payments.csv"):
         read_csv_folder(spark, str(tmp_path))
+
+
+def test_types_come_from_all_values_by_way_of_a_few_spellings(spark, tmp_path):
+    lines = ["fits,too_big,gap,near_gap,late_text", *[",".join([str(n)] * 5) for n in range(3000)]]
+    (tmp_path / "t.csv").write_text("\n".join([*lines, f"{2**63 - 1},{2**63},1.#IND,2.#IND,7x"]))
+    loaded = read_csv(spark, str(tmp_path / "t.csv"))
+    assert [kind for _, kind in loaded.dtypes] == ["bigint", "double", "bigint", "string", "string"]
+    assert loaded.where("gap IS NULL").collect() == [(2**63 - 1, 2.0**63, None, "2.#IND", "7x")]
+    assert _spellings(spark.range(0, 3000, 1, 1).selectExpr("array(string(id)) AS fields")).count() == 4
