@@ -28,9 +28,12 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every 400-byte string that occurs twice, recount ``n_chars``, and drop texts that this leaves blank."""
+    """Cut every 400-byte string that occurs twice, and every 50-word passage that an earlier document holds.
+
+    Recounts ``n_chars``, and drops texts that this leaves blank.
+    """
     other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
-    cut = remove_repeated_bytes(docs.select(other_columns, "doc_id", "text"), whole_characters=True)
+    cut = remove_repeated_bytes(docs.select(other_columns, "doc_id", "text"), whole_characters=True, min_words=50)
     text = F.when(F.col("text").isNotNull(), F.col("kept_bytes").cast("string"))
     row = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long"))
     return cut.where((F.col("n_removed") == 0) | text.rlike(r"\S")).select(row.alias("row")).select("row.*")

@@ -48,3 +48,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_odd_and_empty_tables_run_through(spark, tmp_path, rows, survivors):
     packed = {row["doc_id"] for row in records(corpus_pipeline.run(spark, lay_out(spark, tmp_path, rows)))}
     assert survivors <= packed <= {doc_id for doc_id, _ in rows} - {1, 2, 3, 10, 11, 13, 2**62}
+
+
+def test_a_long_passage_of_short_words_stays_only_in_its_first_document(spark, tmp_path):
+    passage = " ".join(f"w{n}" for n in range(60))
+    assert len(passage) < 400
+    texts = {n: f"{prose(n, 80)} {passage} {prose(n + 10, 80)}" for n in (1, 2, 3)}
+    folder = lay_out(spark, tmp_path, texts.items())
+    cut = corpus_pipeline.cut_repeated_strings(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    expected = {n: text if n == 1 else text.replace(passage, "") for n, text in texts.items()}
+    assert {row["doc_id"]: row["text"] for row in records(cut)} == expected

@@ -1,6 +1,7 @@
 """Word-level and byte-level removal of repeats, against brute force."""
 
 import random
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
@@ -123,3 +124,20 @@ def test_every_window_has_one_anchor_and_equal_windows_have_the_same():
             starts.append(window)
             assert chosen.setdefault(symbols[window : window + 9].tobytes(), position - window) == position - window
     assert starts == [start for first, end in zip(offsets, offsets[1:]) for start in range(first, end - 8)]
+
+
+@pytest.mark.parametrize("block_size", [4096, 3])
+def test_bytes_and_words_together_remove_what_either_finds(spark, block_size):
+    texts = [text for _, text in tangled_rows(5)] + ["p q r s t u v w x y"] * 2
+    strings, seen, expected = Counter(own for text in texts for own in brute_force.windows(text, 24)), set(), {}
+    for doc_id, text in enumerate(texts):
+        passages = brute_force.windows(words := brute_force.words(text), 10)
+        cut = brute_force.covered(len(words), [n for n, own in enumerate(passages) if own in seen], 10)
+        # Words have one letter, and a space goes if the words on both its sides do.
+        by_words = [cut[n // 2] and cut[(n + 1) // 2] for n in range(len(text))]
+        starts = [n for n, own in enumerate(brute_force.windows(text, 24)) if strings[own] > 1]
+        flags = zip(text, by_words, brute_force.covered(len(text), starts, 24), strict=True)
+        expected[doc_id] = "".join(letter for letter, *gone in flags if not any(gone)).encode()
+        seen.update(passages)
+    cut = remove_repeated_bytes(documents(spark, list(enumerate(texts))), 24, block_size=block_size, min_words=10)
+    assert {row["doc_id"]: row["kept_bytes"] for row in records(cut)} == expected
