@@ -1,9 +1,12 @@
 """The shortcuts that keep a fit cheap, each against the plain way to the same result."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
 from arrears.model.blocks import Block
+from arrears.model.leaf_values import newton_leaf_values
 
 
 def random_block(n_rows):
@@ -21,3 +24,19 @@ def test_rows_are_routed_with_one_bit_each(n_rows):
         assert np.array_equal(block.router(7)(split), np.packbits(left[number]))
     expected = np.select([left[1] & left[2], left[1] & left[5], left[1], left[3]], [0, 1, 2, 3], 4)
     assert np.array_equal(list(block.leaves([shape, {}], 7)), [expected, np.zeros(n_rows)])
+
+
+@pytest.mark.parametrize(("n_trees", "n_rows", "n_tables"), [(1, 500, 1), (6, 500, 10), (25, 500, 117), (6, 20, 21)])
+def test_leaf_values_count_three_trees_in_one_table(monkeypatch, n_trees, n_rows, n_tables):
+    block, calls, bincount = random_block(n_rows), [], np.bincount
+    shapes = [{1: (tree % 3, tuple(range(tree + 3))), 3: (tree % 2, tuple(range(28)))} for tree in range(n_trees)]
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "bincount", lambda *given: calls.append(1) or bincount(*given))
+        values = newton_leaf_values(SimpleNamespace(summed=lambda count: dict(count(block))), shapes, 0, 0.5)
+    assert len(calls) == n_tables + n_trees
+
+    residual, curvature = block.newton_terms()
+    for own, leaves in zip(values, block.leaves(shapes, 0), strict=True):
+        steps = 0.5 * np.bincount(leaves, residual, 3) / (np.bincount(leaves, curvature, 3) + 1)
+        assert own == pytest.approx(steps)
+        residual = residual - curvature * steps[leaves]
