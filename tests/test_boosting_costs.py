@@ -4,9 +4,14 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from arrears.model.blocks import Block
+from arrears.model.boosting import Booster, BoostingSettings
+from arrears.model.histograms import PairedBins
 from arrears.model.leaf_values import newton_leaf_values
+from arrears.model.training_set import TrainingSet
+from tests.samples import planted_signal
 
 
 def random_block(n_rows):
@@ -40,3 +45,16 @@ def test_leaf_values_count_three_trees_in_one_table(monkeypatch, n_trees, n_rows
         steps = 0.5 * np.bincount(leaves, residual, 3) / (np.bincount(leaves, curvature, 3) + 1)
         assert own == pytest.approx(steps)
         residual = residual - curvature * steps[leaves]
+
+
+def planted_booster(spark, **settings):
+    rows = planted_signal(spark)
+    return Booster(TrainingSet.of_features(rows, rows, folds=False), BoostingSettings(**settings))
+
+
+def test_the_counting_code_is_not_pickled_for_every_scan(spark, monkeypatch):
+    booster, seen = planted_booster(spark, final_rounds=25, max_leaves=8), []
+    override = cloudpickle.Pickler.reducer_override
+    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", lambda own, it: seen.append(it) or override(own, it))
+    booster.fit_final()
+    assert seen and sum(item is PairedBins for item in seen) <= 1
