@@ -1,12 +1,13 @@
 """The shortcuts that keep a fit cheap, each against the plain way to the same result."""
 
+from threading import get_ident
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark import cloudpickle
 
-from arrears.model.blocks import Block
+from arrears.model.blocks import Block, BlockTable
 from arrears.model.boosting import Booster, BoostingSettings
 from arrears.model.histograms import PairedBins
 from arrears.model.leaf_values import newton_leaf_values
@@ -58,3 +59,17 @@ def test_the_counting_code_is_not_pickled_for_every_scan(spark, monkeypatch):
     monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", lambda own, it: seen.append(it) or override(own, it))
     booster.fit_final()
     assert seen and sum(item is PairedBins for item in seen) <= 1
+
+
+def test_free_cores_share_the_trees_without_changing_them(spark, monkeypatch):
+    monkeypatch.setattr("arrears.model.blocks._MAX_BLOCK_ROWS", 400)
+    booster, scans, summed = planted_booster(spark, final_rounds=25, max_leaves=8), [], BlockTable.summed
+    monkeypatch.setattr(BlockTable, "summed", lambda *given: scans.append(get_ident()) or summed(*given))
+
+    def fit_on(cores):
+        scans.clear()
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return booster.fit_final(), len(set(scans))
+
+    (alone, few_threads), (shared, more_threads) = fit_on(4), fit_on(64)
+    assert alone == shared and few_threads == 1 < more_threads
