@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 
 from arrears.model.blocks import Block, BlockTable
 from arrears.model.boosting import Booster, BoostingSettings
+from arrears.model.growth import _stacked_by_bin
 from arrears.model.histograms import PairedBins
 from arrears.model.leaf_values import newton_leaf_values
 from arrears.model.training_set import TrainingSet
@@ -73,3 +74,9 @@ def test_free_cores_share_the_trees_without_changing_them(spark, monkeypatch):
 
     (alone, few_threads), (shared, more_threads) = fit_on(4), fit_on(64)
     assert alone == shared and few_threads == 1 < more_threads
+
+
+def test_the_split_search_keeps_the_sums_of_a_bin_together():
+    histograms = list(np.random.default_rng(6).random((5, 3, 7, 32)))
+    sums = _stacked_by_bin(histograms)
+    assert np.array_equal(sums, np.stack(histograms, axis=1)) and sums[..., 9].flags.c_contiguous
