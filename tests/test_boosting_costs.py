@@ -80,3 +80,19 @@ def test_the_split_search_keeps_the_sums_of_a_bin_together():
     histograms = list(np.random.default_rng(6).random((5, 3, 7, 32)))
     sums = _stacked_by_bin(histograms)
     assert np.array_equal(sums, np.stack(histograms, axis=1)) and sums[..., 9].flags.c_contiguous
+
+
+@pytest.mark.parametrize(("bins", "n_rows"), [(128, 300), (128, 21_000), (129, 300), (129, 21_000)])
+def test_words_of_cells_hold_any_number_of_bins(bins, n_rows):
+    random = np.random.default_rng(8)
+    codes, weights = random.integers(8 * bins, size=(11, n_rows), dtype=np.uint16), random.integers(9, size=n_rows)
+    expected = [np.bincount(own // 8, weights, bins) for own in codes]
+    assert np.array_equal(PairedBins(codes, bins, shift=0).sums(np.arange(n_rows), weights), expected)
+
+
+def test_eight_slots_are_counted_in_one_sweep(monkeypatch):
+    paired, calls, add_at = PairedBins(np.zeros((16, 2000), np.uint8), 32, shift=0), [], np.add.at
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "add", SimpleNamespace(at=lambda *given: calls.append(1) or add_at(*given)))
+        sums = paired.sums(np.arange(2000), np.ones(2000))
+    assert len(calls) == 2 and sums[:, 0].tolist() == [2000] * 16
