@@ -16,7 +16,7 @@ from arrears.features.history import (
     profile_blocks,
     profile_columns,
 )
-from arrears.functions.columns import select_named
+from arrears.functions.columns import nan_to_null, select_named
 from arrears.operators.joins import join_lookup, join_unique
 from arrears.schema import APPLICANT, TARGET, History
 
@@ -42,10 +42,12 @@ def feature_table(
 
 def with_profile_blocks(applications: DataFrame, blocks: Sequence[DataFrame]) -> DataFrame:
     """The feature table of applications with unique ids, from their separate profiles."""
-    joined = join_unique(applications, blocks, APPLICANT)
+    # Cleaning and deriving come first. As part of the last join, they make its code too long for the JVM to compile.
+    extended = with_application_features(applications)
+    joined = join_unique(extended, map(nan_to_null, blocks), APPLICANT)
     # The join has moved the id to the front.
-    own = applications.columns
-    return with_application_features(select_named(joined, own + joined.columns[len(own) :]))
+    own, profiles = applications.columns, joined.columns[len(extended.columns) :]
+    return select_named(joined, own + profiles + extended.columns[len(own) :])
 
 
 def history_profiles(history: History, statuses: Statuses) -> DataFrame:

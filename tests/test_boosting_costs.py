@@ -1,5 +1,6 @@
 """The shortcuts that keep a fit cheap, each against the plain way to the same result."""
 
+import re
 from threading import get_ident
 from types import SimpleNamespace
 
@@ -7,13 +8,16 @@ import numpy as np
 import pytest
 from pyspark import cloudpickle
 
+from arrears.features.table import feature_table
 from arrears.model.blocks import Block, BlockTable
 from arrears.model.boosting import Booster, BoostingSettings
 from arrears.model.growth import _stacked_by_bin
 from arrears.model.histograms import PairedBins
 from arrears.model.leaf_values import newton_leaf_values
 from arrears.model.training_set import TrainingSet
+from arrears.sources.tables import read_history, read_table
 from tests.samples import planted_signal
+from tests.support import session_settings
 
 
 def random_block(n_rows):
@@ -96,3 +100,11 @@ def test_eight_slots_are_counted_in_one_sweep(monkeypatch):
         patch.setattr(np, "add", SimpleNamespace(at=lambda *given: calls.append(1) or add_at(*given)))
         sums = paired.sums(np.arange(2000), np.ones(2000))
     assert len(calls) == 2 and sums[:, 0].tolist() == [2000] * 16
+
+
+def test_the_joins_of_the_training_table_are_short_enough_to_be_compiled(spark, tiny_dir, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        applications = read_table(spark, tiny_dir, "application_train")
+        feature_table(applications, read_history(spark, tiny_dir), unique_ids=True).explain("codegen")
+    # The JVM only interprets a method of more bytes than this.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
