@@ -1,6 +1,8 @@
 """The shortcuts that keep a fit cheap, each against the plain way to the same result."""
 
+import platform
 import re
+import resource
 from threading import get_ident
 from types import SimpleNamespace
 
@@ -108,3 +110,16 @@ def test_the_joins_of_the_training_table_are_short_enough_to_be_compiled(spark,
         feature_table(applications, read_history(spark, tiny_dir), unique_ids=True).explain("codegen")
     # The JVM only interprets a method of more bytes than this.
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
+def test_a_scan_reuses_the_memory_that_it_has_freed(spark):
+    def page_faults(_):
+        for attempt in range(4):
+            before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+            buffers = [np.ones(2**17) for _ in range(24)]
+            buffers.clear()
+            yield attempt, resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before
+
+    rows = BlockTable(spark, spark.sparkContext.parallelize([vars(random_block(1))], 1), 1)
+    fewest = min(rows.summed(page_faults).values())
+    assert fewest < 500 or platform.libc_ver()[0] != "glibc"
