@@ -14,7 +14,7 @@ from arrears.features.table import feature_table
 from arrears.model.blocks import Block, BlockTable
 from arrears.model.boosting import Booster, BoostingSettings
 from arrears.model.growth import _stacked_by_bin
-from arrears.model.histograms import PairedBins
+from arrears.model.histograms import PairedBins, _rows_in
 from arrears.model.leaf_values import newton_leaf_values
 from arrears.model.training_set import TrainingSet
 from arrears.sources.tables import read_history, read_table
@@ -123,3 +123,9 @@ def test_a_scan_reuses_the_memory_that_it_has_freed(spark):
     rows = BlockTable(spark, spark.sparkContext.parallelize([vars(random_block(1))], 1), 1)
     fewest = min(rows.summed(page_faults).values())
     assert fewest < 500 or platform.libc_ver()[0] != "glibc"
+
+
+@pytest.mark.parametrize("share", [0, 0.01, 0.5, 1])
+def test_the_rows_of_a_node_are_listed_from_its_filled_bytes(share):
+    reached = np.random.default_rng(9).random(1003) < share
+    assert np.array_equal(_rows_in(np.packbits(reached)), np.flatnonzero(reached))
