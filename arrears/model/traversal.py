@@ -47,7 +47,9 @@ class RowBatch:
         for position, (name, known) in enumerate(vocabularies.items()):
             values = pc.list_element(categorical, position)
             unknown = pc.if_else(pc.or_(values.is_null(), unknown_is_missing), _MISSING, _OTHER)
-            self._columns[name] = pc.coalesce(pc.index_in(values, pa.array(known, values.type)), unknown).to_numpy()
+            codes = pc.coalesce(pc.index_in(values, pa.array(known, values.type)), unknown).to_numpy()
+            # Every split on the feature uses the codes as indices, and would otherwise widen and wrap them again.
+            self._columns[name] = codes.astype(np.intp) % (len(known) + 2)
 
     def margins(self, trees: Sequence[Tree], start: np.ndarray | float = 0.0) -> Iterator[np.ndarray]:
         """The sum of ``start`` and the leaf values reached so far, after each tree."""

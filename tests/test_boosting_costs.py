@@ -7,6 +7,7 @@ from threading import get_ident
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
@@ -17,6 +18,7 @@ from arrears.model.growth import _stacked_by_bin
 from arrears.model.histograms import PairedBins, _rows_in
 from arrears.model.leaf_values import newton_leaf_values
 from arrears.model.training_set import TrainingSet
+from arrears.model.traversal import RowBatch
 from arrears.sources.tables import read_history, read_table
 from tests.samples import planted_signal
 from tests.support import session_settings
@@ -129,3 +131,11 @@ def test_a_scan_reuses_the_memory_that_it_has_freed(spark):
 def test_the_rows_of_a_node_are_listed_from_its_filled_bytes(share):
     reached = np.random.default_rng(9).random(1003) < share
     assert np.array_equal(_rows_in(np.packbits(reached)), np.flatnonzero(reached))
+
+
+def test_categories_become_plain_indices_once_per_batch():
+    numeric, categorical = pa.array([[]] * 4, pa.list_(pa.float64())), pa.array([["a"], ["b"], ["new"], [None]])
+    rows = RowBatch(numeric, categorical, [], {"kind": ["a", "b"]}, unknown_is_missing=False)
+    split = {"feature_name": "kind", "categories": ["b"], "missing_left": True}
+    assert rows.goes_left(split).tolist() == [False, True, False, True]
+    assert rows._columns["kind"].dtype == np.intp and rows._columns["kind"].min() == 0
