@@ -13,6 +13,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 10
 
+_MAX_FUSED_COLUMNS = 40
+
 
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Start ``job`` for each item in order and return the results in that order.
@@ -36,3 +38,11 @@ def session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSessi
     for name, value in [*(spark.conf.getAll.items() - own.conf.getAll.items()), *settings.items()]:
         own.conf.set(name, value)
     return own
+
+
+def wide_row_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session in which the steps on rows of many columns are not fused into one generated method.
+
+    The JVM compiles so long a method late, and interprets it for millions of rows until then.
+    """
+    return session_with(spark, {"spark.sql.codegen.maxFields": _MAX_FUSED_COLUMNS})

@@ -8,6 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrears.concurrency import wide_row_session
 from arrears.functions.decisions import DECISION_COLUMNS, PROBABILITY, SERVICE_THRESHOLDS
 from arrears.model.boosting import PRODUCTION_RUN, Booster, BoostingSettings
 from arrears.model.bundle import Bundle
@@ -38,7 +39,7 @@ def publish_bundle(
 ) -> str:
     """Fit the final model, save it with the service's thresholds, and return the bundle's folder."""
     bundle_dir = bundle_dir or new_folder(spark, "bundle")
-    _publish(read_training_set(spark, data_dir, folds=False), bundle_dir, settings)
+    _publish(read_training_set(wide_row_session(spark), data_dir, folds=False), bundle_dir, settings)
     return bundle_dir
 
 
@@ -106,8 +107,8 @@ def decide_new_applicants(spark: SparkSession, data_dir: str, scorer: Scorer, ou
 def scoring_parity(spark: SparkSession, data_dir: str, bundle_dir: str | None = None) -> DataFrame:
     """Check a deployment: each new applicant must score the same from the table and through a JSON request."""
     bundle_dir = bundle_dir or publish_bundle(spark, data_dir)
-    scorer = Scorer.load(spark, bundle_dir)
-    features = scorer.features_of(spread(read_table(spark, data_dir, "application_new")), read_history(spark, data_dir))
+    scorer, wide = Scorer.load(spark, bundle_dir), wide_row_session(spark)
+    features = scorer.features_of(spread(read_table(wide, data_dir, "application_new")), read_history(wide, data_dir))
     exported = scorer.with_decisions(features).select(
         F.monotonically_increasing_id().alias("request_id"),
         APPLICANT,
@@ -115,7 +116,8 @@ def scoring_parity(spark: SparkSession, data_dir: str, bundle_dir: str | None =
         scorer.manifest.payload(features).alias("payload"),
     )
     # Storing the requests fixes their generated ids before the two sides are matched by them.
-    requests = store(exported, new_folder(spark, "parity-requests"))
+    folder = new_folder(spark, "parity-requests")
+    requests = spark.read.schema(store(exported, folder).schema).parquet(folder)
     answers = Scorer.load(spark, bundle_dir).answer(requests.select("request_id", "payload"))
     expected, answered = F.col("table_probability"), F.col(PROBABILITY)
     agrees = F.coalesce(F.abs(expected - answered) <= _PARITY_TOLERANCE * expected, F.lit(False))
